@@ -80,6 +80,21 @@ class CostStore:
         if stale:
             self.empty_days(stale)
 
+    def replace_listed_days(self, rows: DataFrame, days: list[dt.date], written_days: list[dt.date]) -> None:
+        """Replace exactly ``days`` with ``rows``; listed days without rows are emptied."""
+        if written_days:
+            self._writer(rows).parquet(self.table_path)
+        stored = set(self.stored_days_in(days))
+        stale = [d for d in days if d not in set(written_days) and d in stored]
+        if stale:
+            self.empty_days(stale)
+
+    def stored_days_in(self, days: list[dt.date]) -> list[dt.date]:
+        if not days:
+            return []
+        df = self.read_costs().where(F.col(PARTITION).isin(days))
+        return [r[0] for r in df.select(PARTITION).distinct().collect()]
+
     def empty_days(self, days: list[dt.date]) -> None:
         """Overwrite the given day partitions with no rows."""
         for day in days:
