@@ -34,23 +34,31 @@ def history_duplicates(history_with_day: DataFrame) -> DataFrame:
 
     ``conflicting_statements`` counts statement ids whose rows are not all
     identical; rows are compared through two independent whole-row hashes.
+    Rows are first combined per statement and day (copies collapse on the
+    map side), then per statement over those few rows, so only one shuffle
+    carries data proportional to the history.
     """
     columns = [c for c in history_with_day.columns if c != "billing_date"]
     rows = history_with_day.select(
         "billing_date",
         "statement_id",
         row_fingerprint(columns).alias("h1"),
-        F.hash(*[F.to_json(F.struct(*columns))]).alias("h2"),
+        F.hash(F.to_json(F.struct(*columns))).alias("h2"),
     )
-    per_statement = rows.groupBy("statement_id").agg(
-        ((F.min("h1") != F.max("h1")) | (F.min("h2") != F.max("h2"))).alias("conflict")
+    per_day = rows.groupBy("statement_id", "billing_date").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.struct("h1", "h2")).alias("lo"),
+        F.max(F.struct("h1", "h2")).alias("hi"),
     )
-    per_day_statement = rows.groupBy("billing_date", "statement_id").agg(F.count(F.lit(1)).alias("n"))
-    joined = per_day_statement.join(per_statement, "statement_id", "left")
-    return joined.groupBy("billing_date").agg(
-        F.sum("n").cast("bigint").alias("rows"),
-        F.count_distinct("statement_id").cast("bigint").alias("distinct_statements"),
-        (F.sum("n") - F.count_distinct("statement_id")).cast("bigint").alias("repeated_rows"),
+    per_statement = per_day.groupBy("statement_id").agg(
+        (F.min("lo") != F.max("hi")).alias("conflict"),
+        F.collect_list(F.struct("billing_date", "n")).alias("days"),
+    )
+    exploded = per_statement.select("conflict", F.explode("days").alias("d"))
+    return exploded.groupBy(F.col("d.billing_date").alias("billing_date")).agg(
+        F.sum("d.n").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_statements"),
+        (F.sum("d.n") - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
         F.count_if(F.col("conflict")).cast("bigint").alias("conflicting_statements"),
     )
 
@@ -78,8 +86,8 @@ def late_history(prepared: DataFrame, delay: dt.timedelta = ALLOCATION_DELAY) ->
     """Statements that arrived (``update_time``) after their day was allocated.
 
     A day is allocated at the start of the next day plus ``delay``. The
-    output says how late each such statement was and how much of the pool's
-    metrics it carried, which were left out of that day's shares.
+    output says how late each such statement was and carries the metrics
+    that were left out of that day's shares.
     """
     stmts = counted_statements(prepared)
     cutoff = F.timestamp_seconds(

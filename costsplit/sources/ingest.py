@@ -6,10 +6,12 @@ does not fit its declared type. Rows equal in every column are kept once.
 The valid rows are written partitioned by day; rewriting the same files
 gives the same table.
 
-Deduplication needs one shuffle. The rows are hash-partitioned by day and a
-hash bucket of the row's natural id, which co-locates every copy of a row
-(copies share both) and also means each write task holds only a few days, so
-the partitioned write produces a bounded number of files per day.
+Deduplication needs one shuffle. The rows are range-partitioned by day and
+the row's natural id: every copy of a row shares both, so copies meet in one
+task, and that partitioning already satisfies the deduplication, which adds
+no second shuffle. Each task then holds a contiguous slice of days, so the
+partitioned write produces few files per day, of even size, and a day with
+far more rows than the others is split across many tasks by id.
 """
 
 from __future__ import annotations
@@ -89,20 +91,16 @@ def validate(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
-def deduplicate(valid: DataFrame, name: str, buckets_per_day: int) -> DataFrame:
+def deduplicate(valid: DataFrame, name: str, partitions: int | None = None) -> DataFrame:
     """Keep one of each set of rows equal in every column."""
     spec = SPECS[name]
     schema = schemas.INPUTS[name]
-    bucket = F.pmod(F.xxhash64(F.col(spec.id_column)), F.lit(buckets_per_day)).alias("_bucket")
-    extra = _dedupe_key(schema)
-    keyed = valid.select("*", bucket, *extra)
-    comparable = [
-        c
-        for c in keyed.columns
-        if not isinstance(keyed.schema[c].dataType, T.MapType)
-    ]
-    deduped = keyed.repartition(spec.day_column, "_bucket").dropDuplicates(comparable)
-    return deduped.drop("_bucket", *[c for c in keyed.columns if c.startswith("_k_")])
+    keyed = valid.select("*", *_dedupe_key(schema))
+    comparable = [c for c in keyed.columns if not isinstance(keyed.schema[c].dataType, T.MapType)]
+    keys = [spec.day_column, spec.id_column]
+    ranged = keyed.repartitionByRange(partitions, *keys) if partitions else keyed.repartitionByRange(*keys)
+    deduped = ranged.dropDuplicates(comparable)
+    return deduped.drop(*[c for c in keyed.columns if c.startswith("_k_")])
 
 
 def output_schema(name: str) -> T.StructType:
@@ -118,17 +116,19 @@ def ingest(
     raw: DataFrame,
     name: str,
     out_dir: str,
-    buckets_per_day: int = 8,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Validate, quarantine, deduplicate and write ``raw`` rows of input ``name``.
 
     Writes ``<out_dir>/<name>`` partitioned by day and
     ``<out_dir>/<name>_quarantine``; returns the stored valid rows.
+    ``partitions`` sets the number of write tasks (default: the session's
+    shuffle partitions).
     """
     spec = SPECS[name]
     valid, quarantine = validate(raw, name)
     table = f"{out_dir}/{name}"
-    deduplicate(valid, name, buckets_per_day).write.mode("overwrite").partitionBy(spec.day_column).parquet(table)
+    deduplicate(valid, name, partitions).write.mode("overwrite").partitionBy(spec.day_column).parquet(table)
     quarantine.write.mode("overwrite").parquet(f"{table}_quarantine")
     return read_ingested(spark, out_dir, name)
 
