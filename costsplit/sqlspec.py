@@ -14,7 +14,8 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "operators"
 
-# Results each statement refers to by name.
+# Results each statement refers to by name. Names that are not keys here
+# (``statement_costs``) are helpers used only as dependencies.
 DEPENDS: dict[str, list[str]] = {
     "user_shares": [],
     "usage_allocated": ["cost_agg_day"],
@@ -88,6 +89,11 @@ DEPENDS: dict[str, list[str]] = {
     "history_duplicates_report": [],
     "cost_agg_day": [],
     "user_directory_load": [],
+    "query_cost_detail": ["price_calendar", "statement_costs"],
+    "failed_query_cost": ["price_calendar", "statement_costs"],
+    "approx_heavy_users": [],
+    "department_spend_forecast": ["cost_agg_day", "user_directory_load", "cost_detail"],
+    "missed_late_history": [],
 }
 
 # Results that are the same rows as another one.
