@@ -14,12 +14,12 @@ from costsplit.operators.allocation import counted_statements
 QUANTILES = [0.5, 0.9, 0.99]
 
 
-def duration_quantiles(prepared: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def duration_quantiles(prepared: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate p50, p90 and p99 of statement duration per warehouse and day.
 
     ``percentile_approx`` keeps a mergeable summary per group, so a hot
-    warehouse-day is combined on the map side; with ``accuracy`` 10,000 the
-    rank error is at most 0.01% of the group.
+    warehouse-day is combined on the map side; with ``accuracy`` 1,000 the
+    rank error is at most 0.1% of the group while each summary stays small.
     """
     stmts = counted_statements(prepared)
     q = F.percentile_approx("total_duration_ms", QUANTILES, accuracy)

@@ -106,19 +106,30 @@ def department_monthly_spend(costs: DataFrame, user_info: DataFrame, entity: str
     )
 
 
+def budget_months(intervals: DataFrame) -> DataFrame:
+    """Each budget once per month whose first day its interval contains.
+
+    Turning the interval into its month starts makes the report an
+    equi-join on the month instead of a range condition.
+    """
+    start = F.col("effective_start_date")
+    first = F.when(F.dayofmonth(start) == 1, start).otherwise(F.add_months(F.trunc(start, "month"), 1))
+    return (
+        intervals.withColumn("first_month", first)
+        .where(F.col("first_month") <= F.col("effective_end_date"))
+        .select(
+            "department",
+            "currency_code",
+            F.explode(F.sequence("first_month", "effective_end_date", F.expr("INTERVAL 1 MONTH"))).alias("month"),
+            "dbu_cost_limit",
+            "cloud_cost_limit",
+        )
+    )
+
+
 def budget_report(spend: DataFrame, intervals: DataFrame) -> DataFrame:
     """Each month's spend beside every budget in force on the month's first day."""
-    b = intervals.select(
-        "department",
-        "currency_code",
-        F.col("effective_start_date").alias("b_start"),
-        F.col("effective_end_date").alias("b_end"),
-        "dbu_cost_limit",
-        "cloud_cost_limit",
-    )
-    joined = spend.join(b, ["department", "currency_code"], "inner").where(
-        F.col("month").between(F.col("b_start"), F.col("b_end"))
-    )
+    joined = spend.join(budget_months(intervals), ["department", "currency_code", "month"], "inner")
     return joined.select(
         "department",
         "month",

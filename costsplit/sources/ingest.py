@@ -42,11 +42,19 @@ SPECS = {
 }
 
 
-def align(raw: DataFrame, schema: T.StructType, required: list[str]) -> tuple[DataFrame, Column]:
-    """Project ``raw`` onto ``schema`` by name and build the list of problems per row."""
+def align(raw: DataFrame, schema: T.StructType, required: list[str]) -> tuple[DataFrame, Column, Column]:
+    """Project ``raw`` onto ``schema`` by name.
+
+    Returns the aligned rows, the list of problems per row, and a predicate
+    that is true for invalid rows. For columns whose type already matches,
+    the predicate is a plain disjunction of ``IS NULL`` tests, which Spark
+    pushes into the Parquet reader, so finding the few invalid rows skips
+    row groups whose statistics show no NULLs.
+    """
     present = {f.name: f.dataType for f in raw.schema.fields}
     cols = []
     problems = []
+    invalid = F.lit(False)
     for field in schema.fields:
         if field.name not in present:
             value = F.lit(None).cast(field.dataType)
@@ -54,17 +62,15 @@ def align(raw: DataFrame, schema: T.StructType, required: list[str]) -> tuple[Da
             value = F.col(field.name)
         else:
             value = F.col(field.name).try_cast(field.dataType)
-            problems.append(
-                F.when(
-                    F.col(field.name).isNotNull() & value.isNull(),
-                    F.lit(f"{field.name} does not fit {field.dataType.simpleString()}"),
-                )
-            )
+            misfit = F.col(field.name).isNotNull() & value.isNull()
+            problems.append(F.when(misfit, F.lit(f"{field.name} does not fit {field.dataType.simpleString()}")))
+            invalid = invalid | misfit
         cols.append(value.alias(field.name))
     aligned = raw.select(*cols, F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("_raw"))
     for c in required:
         problems.append(F.when(F.col(c).isNull(), F.lit(f"missing {c}")))
-    return aligned, F.array_compact(F.array(*problems))
+        invalid = invalid | F.col(c).isNull()
+    return aligned, F.array_compact(F.array(*problems)), invalid
 
 
 def _dedupe_key(schema: T.StructType) -> list[Column]:
@@ -80,12 +86,11 @@ def validate(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """Split raw rows into valid rows (declared schema, plus the day for history) and quarantine."""
     spec = SPECS[name]
     schema = schemas.INPUTS[name]
-    aligned, problems = align(raw, schema, schemas.REQUIRED[name])
-    checked = aligned.withColumn("_problems", problems)
-    quarantine = checked.where(F.size("_problems") > 0).select(
-        F.col("_raw").alias("record"), F.array_join("_problems", "; ").alias("reason")
+    aligned, problems, invalid = align(raw, schema, schemas.REQUIRED[name])
+    quarantine = aligned.where(invalid).select(
+        F.col("_raw").alias("record"), F.array_join(problems, "; ").alias("reason")
     )
-    valid = checked.where(F.size("_problems") == 0).select(*[f.name for f in schema.fields])
+    valid = aligned.where(~invalid).select(*[f.name for f in schema.fields])
     if spec.derive_day:
         valid = valid.withColumn(spec.day_column, utc_date("end_time"))
     return valid, quarantine
