@@ -140,7 +140,7 @@ def budget_report(spend: DataFrame, intervals: DataFrame) -> DataFrame:
         "cloud_cost_limit",
         (F.col("total_dbu_cost") > F.col("dbu_cost_limit")).alias("dbu_cost_over_budget"),
         (F.col("total_cloud_cost") > F.col("cloud_cost_limit")).alias("cloud_cost_over_budget"),
-    ).orderBy("department", "month")
+    ).orderBy("department", "month", "currency_code", "dbu_cost_limit", "cloud_cost_limit")
 
 
 def alert_month(as_of: dt.date | str) -> dt.date:
@@ -150,7 +150,9 @@ def alert_month(as_of: dt.date | str) -> dt.date:
 
 
 def budget_current_month(report: DataFrame, as_of: dt.date | str) -> DataFrame:
-    return report.where(F.col("month") == F.lit(alert_month(as_of))).orderBy("department")
+    return report.where(F.col("month") == F.lit(alert_month(as_of))).orderBy(
+        "department", "currency_code", "dbu_cost_limit", "cloud_cost_limit"
+    )
 
 
 def violation_counts(current: DataFrame) -> DataFrame:
