@@ -7,7 +7,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costsplit.operators.allocation import counted_statements
+from costsplit.functions.dates import utc_date
+from costsplit.operators.allocation import cost_agg_day, counted_statements
+from costsplit.operators.prepare import history_prepared
+from costsplit.sources.readers import Inputs
 from costsplit.sources.schemas import (
     BUDGET_KEY,
     BUDGET_REQUIRED,
@@ -90,9 +93,7 @@ def late_history(prepared: DataFrame, delay: dt.timedelta = ALLOCATION_DELAY) ->
     that were left out of that day's shares.
     """
     stmts = counted_statements(prepared)
-    cutoff = F.timestamp_seconds(
-        (F.unix_date("billing_date").cast("long") + 1) * 86400 + F.lit(int(delay.total_seconds()))
-    )
+    cutoff = allocation_cutoff(F.col("end_time"), delay)
     late = stmts.where(F.col("update_time") > cutoff)
     return late.select(
         "statement_id",
@@ -110,6 +111,55 @@ def late_history(prepared: DataFrame, delay: dt.timedelta = ALLOCATION_DELAY) ->
     )
 
 
+def allocation_cutoff(end_time: Column, delay: dt.timedelta = ALLOCATION_DELAY) -> Column:
+    """The instant a statement's billing day was allocated by the scheduled job."""
+    day = utc_date(end_time)
+    return F.timestamp_seconds((F.unix_date(day).cast("long") + 1) * 86400 + F.lit(int(delay.total_seconds())))
+
+
+def late_history_recharge(
+    inputs: Inputs,
+    as_of,
+    weights=None,
+    delay: dt.timedelta = ALLOCATION_DELAY,
+) -> DataFrame:
+    """What reprocessing would change in pools that received late statements.
+
+    ``charged`` is the allocation the scheduled job made from the statements
+    that had arrived by its run (``update_time`` at or before the cutoff, or
+    unknown); ``restated`` is the allocation from the full history. One row
+    per user, pool, cloud and currency of a pool with late statements, with
+    both amounts (0 where a side has no row) and the change.
+    """
+    history = inputs.query_history
+    on_time = history.where(
+        F.col("update_time").isNull() | (F.col("update_time") <= allocation_cutoff(F.col("end_time"), delay))
+    )
+    charged = cost_agg_day(Inputs(on_time, inputs.billing_usage, inputs.list_prices, inputs.cloud_infra_cost),
+                           as_of, weights)
+    restated = cost_agg_day(inputs, as_of, weights)
+    late_pools = late_history(history_prepared(history, as_of), delay).select(*POOL).distinct()
+    key = ["user_name", "user_id", "cloud", *POOL, "currency_code"]
+    c = charged.join(late_pools, POOL, "left_semi").select(
+        *key, F.col("dbu_cost").alias("charged_dbu_cost"), F.col("cloud_cost").alias("charged_cloud_cost")
+    )
+    r = restated.join(late_pools, POOL, "left_semi").select(
+        *key, F.col("dbu_cost").alias("restated_dbu_cost"), F.col("cloud_cost").alias("restated_cloud_cost")
+    )
+    zero = F.lit(0).cast("decimal(38,2)")
+    both = c.join(r, key, "full_outer")
+    charged_cost = F.coalesce(F.col("charged_dbu_cost"), zero)
+    restated_cost = F.coalesce(F.col("restated_dbu_cost"), zero)
+    return both.select(
+        *key,
+        charged_cost.alias("charged_dbu_cost"),
+        restated_cost.alias("restated_dbu_cost"),
+        (restated_cost - charged_cost).cast("decimal(38,2)").alias("dbu_cost_change"),
+        "charged_cloud_cost",
+        "restated_cloud_cost",
+    )
+
+
 def _nulls(columns: list[str]) -> Column:
     cond = F.lit(False)
     for c in columns:

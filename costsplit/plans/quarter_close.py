@@ -368,6 +368,10 @@ def missed_late_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_history(_prepared(spark, data_dir))
 
 
+def late_history_recharge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_history_recharge(_inputs(spark, data_dir), AS_OF, WEIGHTS)
+
+
 def metrics_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.metrics_normalized(_prepared(spark, data_dir), WEIGHTS)
 

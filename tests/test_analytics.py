@@ -99,3 +99,21 @@ def test_forecast_matches_least_squares(detail):
         forecast = sum(ys) + sum(intercept + slope * d for d in range(16, 32))
         assert out[key].slope == pytest.approx(slope, rel=1e-9, abs=1e-9)
         assert out[key].forecast_total == pytest.approx(forecast, rel=1e-9, abs=1e-6)
+
+
+def test_late_history_recharge_moves_cost_within_pools(spark, sf001):
+    rows = qc.late_history_recharge(spark, sf001).collect()
+    assert rows
+    per_pool = defaultdict(lambda: [0, 0, 0])
+    for r in rows:
+        key = (r.account_id, r.workspace_id, r.warehouse_id, r.billing_date, r.cloud, r.currency_code)
+        per_pool[key][0] += r.charged_dbu_cost
+        per_pool[key][1] += r.restated_dbu_cost
+        per_pool[key][2] += 1
+        assert r.dbu_cost_change == r.restated_dbu_cost - r.charged_dbu_cost
+    late = {(r.account_id, r.workspace_id, r.warehouse_id, r.billing_date)
+            for r in qc.missed_late_history(spark, sf001).collect()}
+    assert {k[:4] for k in per_pool} <= late
+    for charged, restated, users in per_pool.values():
+        if charged != 0:
+            assert abs(charged - restated) <= 0.01 * users
