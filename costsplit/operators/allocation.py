@@ -14,8 +14,12 @@ Because the pool maximum is constant within a pool,
 so user and pool scores need only per-(pool, user) sums and maxima. The plan
 therefore aggregates statements first (partial aggregation on the map side,
 so a heavy user or a hot warehouse is combined before any shuffle) and runs
-the pool window over those much smaller rows. Integer sums are exact, so the
-result does not depend on partitioning or row order.
+the pool window over those much smaller rows: a window partition holds one
+row per user of the pool, so its size is bounded by the number of users,
+however many statements a busy warehouse runs. The window keeps the history
+to a single scan; joining separately aggregated pool totals back would need
+the per-user aggregate twice. Integer sums are exact, so the result does not
+depend on partitioning or row order.
 """
 
 from __future__ import annotations
@@ -177,38 +181,40 @@ def pool_reconciliation(
 ) -> DataFrame:
     """Each pool's priced bill beside what was allocated to its users.
 
-    Covers every usage day, including days not yet allocated, so bills
-    without statements show a full residual.
+    Covers every usage day the price calendar covers, including days not yet
+    allocated, so bills without statements show a full residual. Shares are
+    joined onto the bills once and summed per bill row, which gives both the
+    allocated amounts and whether the pool had statements.
     """
     weights = validate_weights(weights)
     usage = prepare.usage_daily(inputs.billing_usage)
     calendar = pricing.price_calendar(inputs.list_prices, as_of)
-    priced = pricing.usage_priced(usage, calendar, unit)
-    bill = priced.groupBy(*POOL, "cloud", "currency_code").agg(
-        F.sum("usage_quantity").cast("decimal(20,4)").alias("billed_dbu"),
-        F.round(F.sum("usage_quantity_cost"), 2).cast("decimal(38,2)").alias("billed_dbu_cost"),
-    )
-    costs = cost_agg_day(inputs, as_of, weights, unit=unit)
-    allocated = costs.groupBy(*POOL, "cloud", "currency_code").agg(
-        F.sum("dbu").alias("allocated_dbu"), F.sum("dbu_cost").alias("allocated_dbu_cost")
+    bill = pool_bill(pricing.usage_priced(usage, calendar, unit))
+    shares = user_shares(prepare.history_prepared(inputs.query_history, as_of), weights)
+    pct = F.col("dbu_contribution_percent")
+    rows = bill.join(shares.select(*POOL, "dbu_contribution_percent"), POOL, "left")
+    per_bill = rows.groupBy(*POOL, "cloud", "currency_code").agg(
+        F.max("quantity").alias("quantity"),
+        F.max("amount").alias("amount"),
+        F.sum(money_share(pct, F.col("quantity"), "decimal(20,6)")).alias("allocated_dbu"),
+        F.sum(money_share(pct, F.col("amount"), "decimal(20,6)")).alias("allocated_dbu_cost"),
+        F.count(pct).alias("users"),
     )
-    prepared = prepare.history_prepared(inputs.query_history, as_of)
-    pools = counted_statements(prepared).select(*POOL).distinct().withColumn("has_statements", F.lit(True))
     zero = F.lit(0).cast("decimal(38,2)")
-    out = bill.join(allocated, [*POOL, "cloud", "currency_code"], "left").join(pools, POOL, "left")
+    billed_cost = F.round(F.col("amount"), 2).cast("decimal(38,2)")
     a_dbu = F.coalesce(F.col("allocated_dbu"), zero).cast("decimal(38,2)")
     a_cost = F.coalesce(F.col("allocated_dbu_cost"), zero).cast("decimal(38,2)")
-    return out.select(
+    return per_bill.select(
         "account_id",
         "workspace_id",
         "warehouse_id",
         "billing_date",
         "cloud",
         "currency_code",
-        "billed_dbu",
-        "billed_dbu_cost",
+        F.col("quantity").cast("decimal(20,4)").alias("billed_dbu"),
+        billed_cost.alias("billed_dbu_cost"),
         a_dbu.alias("allocated_dbu"),
         a_cost.alias("allocated_dbu_cost"),
-        (F.col("billed_dbu_cost") - a_cost).cast("decimal(38,2)").alias("residual_dbu_cost"),
-        F.coalesce(F.col("has_statements"), F.lit(False)).alias("has_statements"),
+        (billed_cost - a_cost).cast("decimal(38,2)").alias("residual_dbu_cost"),
+        (F.col("users") > 0).alias("has_statements"),
     )

@@ -37,18 +37,17 @@ def duration_quantiles(prepared: DataFrame, accuracy: int = 1_000) -> DataFrame:
 def heavy_users(prepared: DataFrame, min_share: float = 0.05) -> DataFrame:
     """Users running at least ``min_share`` of a warehouse's statements in a month.
 
-    Counts per user and per warehouse-month are both partial aggregations, and
-    the totals side has one row per warehouse-month, so no group is ever
-    gathered into a single task. The shares are exact.
+    Statements are counted per user with map-side partial aggregation; the
+    warehouse-month total is then a window over those counts, whose
+    partitions hold one row per user, so the history is scanned once and no
+    partition grows with the number of statements. The shares are exact.
     """
     stmts = counted_statements(prepared).select(
         "warehouse_id", month_start("billing_date").alias("month"), "executed_by"
     )
     per_user = stmts.groupBy("warehouse_id", "month", "executed_by").agg(F.count(F.lit(1)).alias("n"))
-    totals = stmts.groupBy("warehouse_id", "month").agg(F.count(F.lit(1)).alias("total"))
-    shares = per_user.join(totals, ["warehouse_id", "month"], "inner").select(
-        "warehouse_id", "month", "executed_by", (F.col("n") / F.col("total")).alias("share")
-    )
+    total = F.sum("n").over(Window.partitionBy("warehouse_id", "month"))
+    shares = per_user.select("warehouse_id", "month", "executed_by", (F.col("n") / total).alias("share"))
     return shares.where(F.col("share") >= F.lit(min_share))
 
 
