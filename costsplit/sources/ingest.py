@@ -42,17 +42,18 @@ SPECS = {
 }
 
 
-def align(raw: DataFrame, schema: T.StructType, required: list[str]) -> tuple[DataFrame, Column, Column]:
-    """Project ``raw`` onto ``schema`` by name.
-
-    Returns the aligned rows, the list of problems per row, and a predicate
-    that is true for invalid rows. For columns whose type already matches,
-    the predicate is a plain disjunction of ``IS NULL`` tests, which Spark
-    pushes into the Parquet reader, so finding the few invalid rows skips
-    row groups whose statistics show no NULLs.
+def align(raw: DataFrame, schema: T.StructType, required: list[str]) -> DataFrame:
+    """Project ``raw`` onto ``schema`` by name, with each row's problems.
+
+    Adds ``_raw`` (the row as read, as JSON), ``_problems`` (reasons) and
+    ``_invalid``. Problems are computed from the raw values in the same
+    projection as the casts. For columns whose type already matches,
+    ``_invalid`` is a plain disjunction of ``IS NULL`` tests, which Spark
+    pushes into the Parquet reader when filtering on it, so finding the few
+    invalid rows skips row groups whose statistics show no NULLs.
     """
     present = {f.name: f.dataType for f in raw.schema.fields}
-    cols = []
+    values: dict[str, Column] = {}
     problems = []
     invalid = F.lit(False)
     for field in schema.fields:
@@ -65,12 +66,16 @@ def align(raw: DataFrame, schema: T.StructType, required: list[str]) -> tuple[Da
             misfit = F.col(field.name).isNotNull() & value.isNull()
             problems.append(F.when(misfit, F.lit(f"{field.name} does not fit {field.dataType.simpleString()}")))
             invalid = invalid | misfit
-        cols.append(value.alias(field.name))
-    aligned = raw.select(*cols, F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("_raw"))
+        values[field.name] = value
     for c in required:
-        problems.append(F.when(F.col(c).isNull(), F.lit(f"missing {c}")))
-        invalid = invalid | F.col(c).isNull()
-    return aligned, F.array_compact(F.array(*problems)), invalid
+        problems.append(F.when(values[c].isNull(), F.lit(f"missing {c}")))
+        invalid = invalid | values[c].isNull()
+    return raw.select(
+        *[values[f.name].alias(f.name) for f in schema.fields],
+        F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("_raw"),
+        F.array_compact(F.array(*problems)).alias("_problems"),
+        invalid.alias("_invalid"),
+    )
 
 
 def _dedupe_key(schema: T.StructType) -> list[Column]:
@@ -86,11 +91,11 @@ def validate(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """Split raw rows into valid rows (declared schema, plus the day for history) and quarantine."""
     spec = SPECS[name]
     schema = schemas.INPUTS[name]
-    aligned, problems, invalid = align(raw, schema, schemas.REQUIRED[name])
-    quarantine = aligned.where(invalid).select(
-        F.col("_raw").alias("record"), F.array_join(problems, "; ").alias("reason")
+    aligned = align(raw, schema, schemas.REQUIRED[name])
+    quarantine = aligned.where(F.col("_invalid")).select(
+        F.col("_raw").alias("record"), F.array_join("_problems", "; ").alias("reason")
     )
-    valid = aligned.where(~invalid).select(*[f.name for f in schema.fields])
+    valid = aligned.where(~F.col("_invalid")).select(*[f.name for f in schema.fields])
     if spec.derive_day:
         valid = valid.withColumn(spec.day_column, utc_date("end_time"))
     return valid, quarantine
