@@ -117,3 +117,15 @@ def test_plan_pushes_filters_and_stays_in_the_jvm(inputs):
     assert "GreaterThanOrEqual(end_time,2025-03-01" in plan
     assert plan.count("query_history") == 1
     assert "compute:struct<warehouse_id:string>" in plan
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, inputs, costs):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        shifted = allocation.cost_agg_day(inputs, AS_OF).collect()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        ahead = allocation.cost_agg_day(inputs, AS_OF).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert Counter(map(tuple, shifted)) == Counter(map(tuple, costs)) == Counter(map(tuple, ahead))
