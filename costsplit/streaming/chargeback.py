@@ -35,7 +35,7 @@ from costsplit.operators.allocation import cost_agg_day
 from costsplit.plans.store import CostStore
 from costsplit.sources import schemas
 from costsplit.sources.readers import Inputs, path_exists
-from costsplit.streaming.ingest import read_stream
+from costsplit.streaming.ingest import read_stream, state_partitions
 
 # Source table, its struct column in the tagged stream, and the column giving its day.
 SOURCES = {
@@ -130,6 +130,7 @@ def start_chargeback(
     on_update: Callable[[SparkSession], None] | None = None,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the streaming allocation into ``store``.
 
@@ -160,4 +161,5 @@ def start_chargeback(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()

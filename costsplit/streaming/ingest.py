@@ -18,6 +18,8 @@ shared storage.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,27 @@ class StreamPaths:
         return f"{self.output}_quarantine"
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start streaming queries with ``partitions`` state partitions.
+
+    A streaming query copies the session's settings when it starts and
+    keeps its number of state partitions in its checkpoint from the first
+    start on, so this only needs to hold around ``start()``. Size it to the
+    state (and the cluster), not to one micro-batch.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def read_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Files of input ``name`` arriving in ``source``, oldest first, under the declared schema."""
     return (
@@ -64,6 +87,7 @@ def start_history_ingest(
     paths: StreamPaths,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the ingest and quarantine queries; returns both handles."""
     raw = read_stream(spark, paths.source, "query_history", max_files_per_trigger)
@@ -82,7 +106,8 @@ def start_history_ingest(
     )
     if available_now:
         out, bad = out.trigger(availableNow=True), bad.trigger(availableNow=True)
-    return [out.start(paths.output), bad.start(paths.quarantine)]
+    with state_partitions(spark, partitions):
+        return [out.start(paths.output), bad.start(paths.quarantine)]
 
 
 def read_history_output(spark: SparkSession, paths: StreamPaths) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from costsplit.operators.prepare import usage_daily
 from costsplit.sources.readers import path_exists
-from costsplit.streaming.ingest import StreamPaths, read_stream
+from costsplit.streaming.ingest import StreamPaths, read_stream, state_partitions
 
 GROUP = ["account_id", "warehouse_id", "workspace_id", "sku_name", "cloud", "usage_unit", "billing_date"]
 
@@ -56,6 +56,7 @@ def start_usage_daily(
     paths: StreamPaths,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the streaming aggregation that maintains ``paths.output``."""
     records = read_stream(spark, paths.source, "billing_usage", max_files_per_trigger)
@@ -71,4 +72,5 @@ def start_usage_daily(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()
