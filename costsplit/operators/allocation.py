@@ -60,6 +60,11 @@ def _percent(user_score: Column, pool_score: Column) -> Column:
     return round_percent(raw)
 
 
+def share_percent(weights: Mapping[str, float], user_sums: str, pool_sums: str, pool_maxima: str) -> Column:
+    """A user's rounded percent of a pool from per-user sums and pool sums and maxima columns."""
+    return _percent(_score(weights, user_sums, pool_maxima), _score(weights, pool_sums, pool_maxima))
+
+
 def user_shares(prepared: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
     """Each user's score and percent of each pool.
 

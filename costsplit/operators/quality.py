@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costsplit.functions.dates import utc_date
-from costsplit.operators.allocation import cost_agg_day, counted_statements
+from costsplit.functions.money import money_share
+from costsplit.functions.weights import validate_weights
+from costsplit.operators.allocation import bill_inputs, counted_statements, pool_bill, share_percent
 from costsplit.operators.prepare import history_prepared
 from costsplit.sources.readers import Inputs
 from costsplit.sources.schemas import (
@@ -129,34 +131,55 @@ def late_history_recharge(
     that had arrived by its run (``update_time`` at or before the cutoff, or
     unknown); ``restated`` is the allocation from the full history. One row
     per user, pool, cloud and currency of a pool with late statements, with
-    both amounts (0 where a side has no row) and the change.
+    both amounts (0 where the scheduled run charged nothing) and the change.
+
+    Both allocations come from one scan: the per-(pool, user) aggregation
+    keeps the sums and maxima of all statements and of the on-time ones side
+    by side, and one pool window yields both sets of shares.
     """
-    history = inputs.query_history
-    on_time = history.where(
-        F.col("update_time").isNull() | (F.col("update_time") <= allocation_cutoff(F.col("end_time"), delay))
+    weights = validate_weights(weights)
+    stmts = counted_statements(history_prepared(inputs.query_history, as_of))
+    on_time = F.col("update_time").isNull() | (F.col("update_time") <= allocation_cutoff(F.col("end_time"), delay))
+    per_user = stmts.groupBy(*POOL, "executed_by", "executed_by_user_id").agg(
+        *[F.sum(m).alias(f"s_{m}") for m in weights],
+        *[F.max(m).alias(f"x_{m}") for m in weights],
+        *[F.sum(F.when(on_time, F.col(m))).alias(f"os_{m}") for m in weights],
+        *[F.max(F.when(on_time, F.col(m))).alias(f"ox_{m}") for m in weights],
+        F.count_if(~on_time).alias("late"),
     )
-    charged = cost_agg_day(Inputs(on_time, inputs.billing_usage, inputs.list_prices, inputs.cloud_infra_cost),
-                           as_of, weights)
-    restated = cost_agg_day(inputs, as_of, weights)
-    late_pools = late_history(history_prepared(history, as_of), delay).select(*POOL).distinct()
-    key = ["user_name", "user_id", "cloud", *POOL, "currency_code"]
-    c = charged.join(late_pools, POOL, "left_semi").select(
-        *key, F.col("dbu_cost").alias("charged_dbu_cost"), F.col("cloud_cost").alias("charged_cloud_cost")
+    pool = Window.partitionBy(*POOL)
+    windowed = per_user.select(
+        "*",
+        *[F.sum(f"s_{m}").over(pool).alias(f"ps_{m}") for m in weights],
+        *[F.max(f"x_{m}").over(pool).alias(f"px_{m}") for m in weights],
+        *[F.sum(f"os_{m}").over(pool).alias(f"pos_{m}") for m in weights],
+        *[F.max(f"ox_{m}").over(pool).alias(f"pox_{m}") for m in weights],
+        F.sum("late").over(pool).alias("pool_late"),
+    ).where(F.col("pool_late") > 0)
+    shares = windowed.select(
+        *POOL,
+        F.col("executed_by").alias("user_name"),
+        F.col("executed_by_user_id").alias("user_id"),
+        share_percent(weights, "s", "ps", "px").alias("restated_pct"),
+        share_percent(weights, "os", "pos", "pox").alias("charged_pct"),
     )
-    r = restated.join(late_pools, POOL, "left_semi").select(
-        *key, F.col("dbu_cost").alias("restated_dbu_cost"), F.col("cloud_cost").alias("restated_cloud_cost")
+    priced, infra = bill_inputs(inputs, as_of)
+    rows = shares.join(pool_bill(priced), POOL, "inner").join(
+        infra.select(*POOL, "cloud", "currency_code", "cost"), [*POOL, "cloud", "currency_code"], "left"
     )
-    zero = F.lit(0).cast("decimal(38,2)")
-    both = c.join(r, key, "full_outer")
-    charged_cost = F.coalesce(F.col("charged_dbu_cost"), zero)
-    restated_cost = F.coalesce(F.col("restated_dbu_cost"), zero)
-    return both.select(
-        *key,
-        charged_cost.alias("charged_dbu_cost"),
-        restated_cost.alias("restated_dbu_cost"),
-        (restated_cost - charged_cost).cast("decimal(38,2)").alias("dbu_cost_change"),
-        "charged_cloud_cost",
-        "restated_cloud_cost",
+    charged = money_share(F.col("charged_pct"), F.col("amount"), "decimal(20,6)")
+    restated = money_share(F.col("restated_pct"), F.col("amount"), "decimal(20,6)")
+    return rows.select(
+        "user_name",
+        "user_id",
+        "cloud",
+        *POOL,
+        "currency_code",
+        charged.alias("charged_dbu_cost"),
+        restated.alias("restated_dbu_cost"),
+        (restated - charged).cast("decimal(38,2)").alias("dbu_cost_change"),
+        money_share(F.col("charged_pct"), F.col("cost"), "decimal(20,2)").alias("charged_cloud_cost"),
+        money_share(F.col("restated_pct"), F.col("cost"), "decimal(20,2)").alias("restated_cloud_cost"),
     )
 
 
