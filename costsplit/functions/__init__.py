@@ -12,7 +12,6 @@ from costsplit.functions.dates import (
     utc_midnight,
 )
 from costsplit.functions.money import (
-    HALF_CENT_SCALE,
     money_share,
     round_percent,
 )
@@ -23,7 +22,6 @@ from costsplit.functions.weights import (
 
 __all__ = [
     "DEFAULT_WEIGHTS",
-    "HALF_CENT_SCALE",
     "as_date",
     "day_after",
     "money_share",

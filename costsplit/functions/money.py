@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 PERCENT_TYPE = "decimal(17,14)"
 MONEY_TYPE = "decimal(38,2)"
-HALF_CENT_SCALE = 12
 
 
 def round_percent(pct: Column) -> Column:

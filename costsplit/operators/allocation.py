@@ -103,17 +103,13 @@ def pool_bill(priced: DataFrame) -> DataFrame:
     )
 
 
-def _allocate(shares: DataFrame, bill: DataFrame) -> DataFrame:
-    return shares.join(bill, POOL, "inner")
-
-
 def allocate_costs(
     shares: DataFrame,
     bill: DataFrame,
     infra_daily: DataFrame | None,
 ) -> DataFrame:
     """Rows of the daily cost table from shares, pool bills and infra cost."""
-    rows = _allocate(shares, bill)
+    rows = shares.join(bill, POOL, "inner")
     if infra_daily is not None:
         infra = infra_daily.select(*POOL, "cloud", "currency_code", "cost")
         rows = rows.join(infra, [*POOL, "cloud", "currency_code"], "left")

@@ -18,19 +18,6 @@ from costsplit.functions.dates import as_date, month_start
 from costsplit.operators.directory import ENTITY, entity_members
 from costsplit.sources.schemas import BUDGET_COLUMNS, BUDGET_KEY, BUDGET_REQUIRED
 
-REPORT_COLUMNS = [
-    "department",
-    "month",
-    "currency_code",
-    "total_dbu_cost",
-    "dbu_cost_limit",
-    "total_cloud_cost",
-    "cloud_cost_limit",
-    "dbu_cost_over_budget",
-    "cloud_cost_over_budget",
-]
-
-
 def validate_plan(plan: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Check the finance plan.
 

@@ -20,18 +20,6 @@ from costsplit.functions.dates import as_date, month_start
 from costsplit.operators.budgets import department_costs
 from costsplit.operators.directory import ENTITY
 
-DETAIL_COLUMNS = [
-    "department",
-    "billing_date",
-    "total_cost",
-    "account_id",
-    "warehouse_id",
-    "workspace_id",
-    "cloud",
-    "user_name",
-    "currency_code",
-]
-
 FACET_DIMENSIONS = ["department", "user_name", "cloud", "warehouse_id", "account_id"]
 
 MONEY = "decimal(38,2)"

@@ -246,4 +246,3 @@ BUDGET_KEY = ["organizational_entity_name", "organizational_entity_value", "effe
 CHECKPOINT = T.StructType([_f("last_processed_date", D)])
 
 POOL = ["account_id", "workspace_id", "warehouse_id", "billing_date"]
-USER = ["user_name", "user_id"]
