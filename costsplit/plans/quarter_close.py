@@ -68,8 +68,13 @@ def _prepared(spark: SparkSession, data_dir: str, after=None) -> DataFrame:
     return prepare.history_prepared(read_input(spark, data_dir, "query_history"), AS_OF, after)
 
 
-def _costs(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return allocation.cost_agg_day(_inputs(spark, data_dir), as_of, WEIGHTS)
+def _costs(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, after: dt.date | None = None) -> DataFrame:
+    """The cost rows of the days after ``after`` (all when None) and before ``as_of``.
+
+    A day's allocation depends only on that day's rows, so jobs that need
+    only some days ask for just those and the date bounds reach the scans.
+    """
+    return allocation.cost_agg_day(_inputs(spark, data_dir), as_of, WEIGHTS, after=after)
 
 
 def _user_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +89,8 @@ def _budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid
 
 
-def _detail(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return reports.cost_detail(_costs(spark, data_dir, as_of), _user_info(spark, data_dir))
+def _detail(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, after: dt.date | None = None) -> DataFrame:
+    return reports.cost_detail(_costs(spark, data_dir, as_of, after), _user_info(spark, data_dir))
 
 
 def _report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +99,12 @@ def _report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return budgets.budget_current_month(_report(spark, data_dir), AS_OF)
+    """Budget report rows of the alert month, allocating only that month's days."""
+    month = budgets.alert_month(AS_OF)
+    costs = _costs(spark, data_dir, after=month - dt.timedelta(days=1))
+    spend = budgets.department_monthly_spend(costs, _user_info(spark, data_dir))
+    report = budgets.budget_report(spend, budgets.budget_intervals(_budget(spark, data_dir), AS_OF))
+    return budgets.budget_current_month(report, AS_OF)
 
 
 def _replace_table(spark: SparkSession, df: DataFrame, path: str, schema) -> DataFrame:
@@ -296,7 +306,11 @@ def cost_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_detail_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.filtered_detail(_detail(spark, data_dir), **DASHBOARD_FILTERS)
+    """Detail rows under the dashboard filters; only the filtered days are allocated."""
+    first, last = DASHBOARD_FILTERS["date_from"], DASHBOARD_FILTERS["date_to"]
+    as_of = min(AS_OF, last + dt.timedelta(days=1))
+    detail = _detail(spark, data_dir, as_of, after=first - dt.timedelta(days=1))
+    return reports.filtered_detail(detail, **DASHBOARD_FILTERS)
 
 
 def monthly_cost_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,7 +417,10 @@ def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def department_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.spend_forecast(_detail(spark, data_dir, FORECAST_AS_OF), FORECAST_AS_OF)
+    """Forecast from the month so far; only that month's days are allocated."""
+    month = (FORECAST_AS_OF - dt.timedelta(days=1)).replace(day=1)
+    detail = _detail(spark, data_dir, FORECAST_AS_OF, after=month - dt.timedelta(days=1))
+    return analytics.spend_forecast(detail, FORECAST_AS_OF)
 
 
 def daily_cost_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
