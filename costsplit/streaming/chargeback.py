@@ -5,9 +5,9 @@ streams. They are unioned into one stream of tagged rows (one struct column
 per source), so a single query, and therefore a single writer, processes
 them in order. Each micro-batch:
 
-1. lands its rows in per-source landing tables partitioned by micro-batch id
-   and day (rewriting the batch's own partitions, so a replayed batch does
-   not land twice);
+1. lands its rows in per-source landing tables partitioned by day and
+   micro-batch id (rewriting the batch's own partitions, so a replayed batch
+   does not land twice);
 2. collects the closed days it touched (days before the clock, ``as_of``);
 3. recomputes the full allocation of exactly those days from the landing
    tables and the price list, and replaces those days in the cost table.
@@ -67,7 +67,11 @@ def tagged_stream(spark: SparkSession, sources: Mapping[str, str], max_files_per
 
 
 class LandingTables:
-    """Rows received so far, per source, partitioned by micro-batch and day."""
+    """Rows received so far, per source, partitioned by day and micro-batch.
+
+    Reading a set of days lists only those days' folders, so restating a day
+    costs in proportion to that day's data, not to everything received.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -82,19 +86,21 @@ class LandingTables:
             (
                 rows.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch", "day")
+                .partitionBy("day", "batch")
                 .parquet(self.path(name))
             )
 
     def read(self, name: str, days: list[dt.date]) -> DataFrame:
         schema = schemas.INPUTS[name]
         path = self.path(name)
-        if not path_exists(self.spark, path):
+        folders = [f"{path}/day={d.isoformat()}" for d in days]
+        folders = [f for f in folders if path_exists(self.spark, f)]
+        if not folders:
             return self.spark.createDataFrame([], schema)
         full = T.StructType(
-            schema.fields + [T.StructField("batch", T.LongType(), True), T.StructField("day", T.DateType(), True)]
+            schema.fields + [T.StructField("day", T.DateType(), True), T.StructField("batch", T.LongType(), True)]
         )
-        df = self.spark.read.schema(full).parquet(path).where(F.col("day").isin(days))
+        df = self.spark.read.schema(full).option("basePath", path).parquet(*folders)
         return df.select(*[f.name for f in schema.fields])
 
 
