@@ -30,15 +30,24 @@ def row_fingerprint(columns: list[str]) -> Column:
     the values; two rows that differ in any column differ in their
     fingerprint except with probability about 2^-64.
     """
-    nulls = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in columns])
-    return F.xxhash64(*[F.col(c) for c in columns], nulls)
+    return F.xxhash64(*[F.col(c) for c in columns], _null_pattern(columns))
+
+
+def row_check_hash(columns: list[str]) -> Column:
+    """A second, independent 32-bit (Murmur3) hash of the row and its NULL pattern."""
+    return F.hash(*[F.col(c) for c in columns], _null_pattern(columns))
+
+
+def _null_pattern(columns: list[str]) -> Column:
+    return F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in columns])
 
 
 def history_duplicates(history_with_day: DataFrame) -> DataFrame:
     """Re-delivered statements per billing day of the raw history.
 
     ``conflicting_statements`` counts statement ids whose rows are not all
-    identical; rows are compared through two independent whole-row hashes.
+    identical; rows are compared through two independent whole-row hashes
+    (96 bits together), computed on the columns without encoding them.
     Rows are first combined per statement and day (copies collapse on the
     map side), then per statement over those few rows, so only one shuffle
     carries data proportional to the history.
@@ -48,7 +57,7 @@ def history_duplicates(history_with_day: DataFrame) -> DataFrame:
         "billing_date",
         "statement_id",
         row_fingerprint(columns).alias("h1"),
-        F.hash(F.to_json(F.struct(*columns))).alias("h2"),
+        row_check_hash(columns).alias("h2"),
     )
     per_day = rows.groupBy("statement_id", "billing_date").agg(
         F.count(F.lit(1)).alias("n"),

@@ -8,8 +8,8 @@ micro-batch visible exactly once, so a restart at any point neither loses nor
 repeats rows.
 
 Deduplication keeps, in the state store, only a small key per distinct row:
-the statement id and two independent whole-row hashes (``xxhash64`` with a
-NULL pattern, and a 32-bit hash of the row's JSON). Copies of a row share
+the statement id and two independent whole-row hashes (``xxhash64`` and
+Murmur3, each with the row's NULL pattern). Copies of a row share
 the key however late they arrive. The state grows with the number of
 distinct statements, so long-running deployments should use the RocksDB
 state store provider, which keeps it on local disk with checkpoints on
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from costsplit.operators.quality import row_fingerprint
+from costsplit.operators.quality import row_check_hash, row_fingerprint
 from costsplit.sources import ingest as batch_ingest
 from costsplit.sources import schemas
 
@@ -76,9 +76,7 @@ def read_stream(spark: SparkSession, source: str, name: str, max_files_per_trigg
 def deduplicated_history(valid: DataFrame) -> DataFrame:
     """Streaming rows with every exact repeat of an earlier row removed."""
     columns = [f.name for f in schemas.QUERY_HISTORY.fields]
-    keyed = valid.withColumn("_h1", row_fingerprint(columns)).withColumn(
-        "_h2", F.hash(F.to_json(F.struct(*columns)))
-    )
+    keyed = valid.withColumn("_h1", row_fingerprint(columns)).withColumn("_h2", row_check_hash(columns))
     return keyed.dropDuplicates(["statement_id", "_h1", "_h2"]).drop("_h1", "_h2")
 
 
