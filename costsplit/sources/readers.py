@@ -20,6 +20,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through Hadoop's file system API (any scheme)."""
     if ":" not in path.split("/", 1)[0]:
         return os.path.exists(path)
+    if path.startswith("file:"):
+        return os.path.exists(path[len("file:"):])
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
