@@ -148,3 +148,34 @@ def daily_cost_anomalies(
         & (F.coalesce(F.col("z_score"), F.lit(float("inf"))) >= z_threshold)
     )
     return flagged
+
+
+def warehouse_utilisation(prepared: DataFrame, usage_daily: DataFrame, unit: str = "DBU") -> DataFrame:
+    """Billed quantity beside the work statements did, per warehouse-day pool.
+
+    One row per pool that was billed in ``unit`` or ran counted statements:
+    billed quantity, statements, summed task time in hours and billed
+    quantity per task hour (NULL without task time). Pools billed while
+    running little or nothing stand out. Both sides are aggregated per pool
+    before the full outer join.
+    """
+    pool = ["account_id", "workspace_id", "warehouse_id", "billing_date"]
+    billed = (
+        usage_daily.where(F.col("usage_unit") == unit)
+        .groupBy(*pool)
+        .agg(F.sum("usage_quantity").cast("decimal(30,4)").alias("billed_quantity"))
+    )
+    work = counted_statements(prepared).groupBy(*pool).agg(
+        F.count(F.lit(1)).cast("bigint").alias("statements"),
+        (F.coalesce(F.sum("total_task_duration_ms"), F.lit(0)) / F.lit(3_600_000.0)).alias("task_hours"),
+    )
+    joined = billed.join(work, pool, "full_outer")
+    hours = F.coalesce(F.col("task_hours"), F.lit(0.0))
+    return joined.select(
+        *pool,
+        F.coalesce(F.col("billed_quantity"), F.lit(0).cast("decimal(30,4)")).alias("billed_quantity"),
+        F.coalesce(F.col("statements"), F.lit(0).cast("bigint")).alias("statements"),
+        hours.alias("task_hours"),
+        F.when(hours > 0, F.col("billed_quantity").cast("double") / hours).alias("quantity_per_task_hour"),
+    )
+

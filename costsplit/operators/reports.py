@@ -228,3 +228,18 @@ def approx_distinct_users(detail: DataFrame, lg_config_k: int = 12) -> DataFrame
     return detail.groupBy("department", month_start("billing_date").alias("month"), "currency_code").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_name", lg_config_k)).cast("bigint").alias("approx_users")
     )
+
+
+def cost_by_sku_monthly(priced: DataFrame) -> DataFrame:
+    """Monthly priced usage per account, cloud, SKU and currency.
+
+    Shows which SKUs drive spend; a SKU priced in two currencies appears
+    once per currency.
+    """
+    return priced.groupBy(
+        "account_id", "cloud", "sku_name", month_start("billing_date").alias("month"), "currency_code"
+    ).agg(
+        F.sum("usage_quantity").cast("decimal(30,4)").alias("usage_quantity"),
+        F.round(F.sum("usage_quantity_cost"), 2).cast(MONEY).alias("list_cost"),
+    )
+

@@ -423,6 +423,17 @@ def department_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.spend_forecast(detail, FORECAST_AS_OF)
 
 
+def cost_by_sku_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    usage = prepare.usage_daily(read_input(spark, data_dir, "billing_usage"))
+    calendar = pricing.price_calendar(read_input(spark, data_dir, "list_prices"), AS_OF)
+    return reports.cost_by_sku_monthly(pricing.usage_priced(usage, calendar))
+
+
+def warehouse_utilisation_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    usage = prepare.usage_daily(read_input(spark, data_dir, "billing_usage"), before=AS_OF)
+    return analytics.warehouse_utilisation(_prepared(spark, data_dir), usage)
+
+
 def daily_cost_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.daily_cost_anomalies(_detail(spark, data_dir))
 

@@ -94,6 +94,8 @@ DEPENDS: dict[str, list[str]] = {
     "approx_heavy_users": [],
     "department_spend_forecast": ["cost_agg_day", "user_directory_load", "cost_detail"],
     "missed_late_history": [],
+    "cost_by_sku_monthly": ["price_calendar", "usage_priced"],
+    "warehouse_utilisation_daily": [],
 }
 
 # Results that are the same rows as another one.
