@@ -41,3 +41,30 @@ def test_department_history_merges_runs_and_treats_empty_as_none(spark):
     assert [(r.department, r.valid_from.day, r.valid_to.day if r.valid_to else None) for r in out] == [
         ("Sales", 1, 3), (None, 3, 5), ("Research", 5, None),
     ]
+
+
+def test_salted_top_users_equal_a_direct_ranking_with_ties(spark):
+    import random
+
+    from costsplit.operators.reports import top_users
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(600):
+        dept = rng.choice(["A", "B"])
+        user = f"user{rng.randint(0, 150):03d}@example.org"
+        rows.append((dept, dt.date(2025, 2, rng.randint(1, 28)), Decimal(rng.choice([1, 2, 5, 10])), user, "USD"))
+    detail = spark.createDataFrame(
+        rows, "department string, billing_date date, total_cost decimal(38,2), user_name string, currency_code string"
+    )
+    totals = {}
+    for dept, _, cost, user, _ in rows:
+        totals[(dept, user)] = totals.get((dept, user), Decimal(0)) + cost
+    expected = {}
+    for dept in ["A", "B"]:
+        ranked = sorted(((u, c) for (d, u), c in totals.items() if d == dept), key=lambda x: (-x[1], x[0]))[:5]
+        expected[dept] = [(i + 1, u, c) for i, (u, c) in enumerate(ranked)]
+    got = {}
+    for r in top_users(detail, 5, salt_buckets=4).collect():
+        got.setdefault(r.department, []).append((r.rank, r.user_name, r.total_cost))
+    assert {d: sorted(v) for d, v in got.items()} == expected
