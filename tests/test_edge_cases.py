@@ -68,3 +68,27 @@ def test_salted_top_users_equal_a_direct_ranking_with_ties(spark):
     for r in top_users(detail, 5, salt_buckets=4).collect():
         got.setdefault(r.department, []).append((r.rank, r.user_name, r.total_cost))
     assert {d: sorted(v) for d, v in got.items()} == expected
+
+
+def test_first_breach_day_is_strict_and_ignores_null_cloud_cost(spark):
+    from costsplit.operators import budgets
+    from costsplit.sources.schemas import COST_AGG_DAY, USER_INFO
+
+    def cost(day, dbu_cost, cloud_cost):
+        return ("u", "1", "AZURE", day, "a", "h", "w", Decimal("1.00"), dbu_cost, cloud_cost, "USD", Decimal("100"))
+
+    costs = spark.createDataFrame([
+        cost(dt.date(2025, 3, 1), Decimal("5.00"), None),
+        cost(dt.date(2025, 3, 2), Decimal("6.00"), Decimal("3.00")),
+        cost(dt.date(2025, 3, 3), Decimal("1.00"), None),
+        cost(dt.date(2025, 2, 1), Decimal("10.00"), Decimal("2.00")),
+    ], COST_AGG_DAY)
+    info = spark.createDataFrame([("u", "1", "U", "department", "A")], USER_INFO)
+    plan = spark.createDataFrame(
+        [("department", "A", Decimal("10.00"), Decimal("2.00"), "USD", dt.date(2025, 1, 1), None)], schemas.BUDGET_PLAN
+    )
+    spend = budgets.department_monthly_spend(costs, info)
+    report = budgets.budget_report(spend, budgets.budget_intervals(plan, dt.date(2025, 4, 1)))
+    got = {r.month.month: (r.first_dbu_breach, r.first_cloud_breach)
+           for r in budgets.first_breach_days(costs, info, report).collect()}
+    assert got == {2: (None, None), 3: (dt.date(2025, 3, 2), dt.date(2025, 3, 2))}
