@@ -10,6 +10,7 @@ from costsplit.llm.languages import fit_languages, identify_languages
 from costsplit.llm.near_duplicates import near_duplicates
 from costsplit.llm.repeated_passages import remove_repeated_passages
 from costsplit.llm.source_mix import mix_sources
+from costsplit.llm.toxicity import fit_toxicity, score_toxicity
 
 # One crawl supplies a third of all documents; the rest comes from collected sources.
 CRAWL_SOURCES = ["src0"]
@@ -61,3 +62,14 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that a document contains."""
     return benchmark_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, learned from four fifths of the labels."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = remainder("doc_id", 5) == 0
+    weights = fit_toxicity(docs, table(spark, data_dir, "labels").where(~held_out))
+    score = F.col("toxicity")
+    return score_toxicity(docs, weights).select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    )
