@@ -3,7 +3,8 @@
 Every window of ``WINDOW`` consecutive words is hashed (Rabin-Karp). Each task
 first settles the windows that its own documents share, so a passage found in a
 large part of the corpus reaches the shuffle once per task rather than once per
-document. The rest is dealt by hash, where windows of several documents meet.
+document. The rest is dealt by the least hash of a few consecutive words inside
+the window: equal windows meet, and neighbouring ones mostly travel together.
 Repeated windows merge into maximal intervals of words, which are cut.
 """
 
@@ -16,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costsplit.llm.words import slices, window_hashes, word_hashes
+from costsplit.llm.words import mix, slices, window_hashes, word_hashes
 from costsplit.llm.work import WorkFolder
 
 WINDOW = 20
-SLICE_BYTES = 8 << 20
-BUCKET_BYTES = 16 << 20  # text behind one group of window hashes
+ANCHOR = 5  # words whose least hash inside a window decides where it is compared
+SLICE_BYTES = 6 << 20
+BUCKET_BYTES = 12 << 20  # text behind one group of window hashes
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -35,27 +37,43 @@ def _by_document(doc_ids: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, l
     return doc_ids[bounds], [h.tobytes() for h in np.split(hashes, bounds[1:])] if len(bounds) else []
 
 
-def _later(doc_ids: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Entries sorted by hash and document, and which of them repeat a hash of a smaller document."""
+def _later(doc_ids: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of entries by hash and document, and which of them, so ordered, repeat a hash of a smaller document."""
     order = np.lexsort((doc_ids, hashes))
     doc_ids, hashes = doc_ids[order], hashes[order]
     start = np.r_[True, hashes[1:] != hashes[:-1]][: len(hashes)]
     smallest = doc_ids[start][np.cumsum(start) - 1] if len(hashes) else doc_ids
-    return doc_ids, hashes, doc_ids > smallest
+    return order, doc_ids > smallest
+
+
+def _anchors(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The least hash of ``ANCHOR`` consecutive words in each window that starts at ``first``."""
+    least = np.zeros(len(words), np.uint64)
+    for k in range(ANCHOR):
+        least[: len(words) - k] = mix(least[: len(words) - k] + words[k:])
+    reach, wanted = 1, WINDOW - ANCHOR + 1
+    while reach < wanted:
+        step = min(reach, wanted - reach)
+        least[: len(words) - step] = np.minimum(least[: len(words) - step], least[step:])
+        reach += step
+    return least[first]
 
 
 def _gather(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, limit=SLICE_BYTES):
-                hashes, text, _ = window_hashes(*word_hashes(part.column("text")), WINDOW)
+                words, starts = word_hashes(part.column("text"))
+                hashes, text, within = window_hashes(words, starts, WINDOW)
+                anchors = _anchors(words, starts[text] + within)
                 ids = part.column("doc_id").to_numpy(zero_copy_only=False)[text].astype(np.int64)
-                ids, hashes, later = _later(ids, hashes)
+                order, later = _later(ids, hashes)
+                ids, hashes, anchors = ids[order], hashes[order], anchors[order]
                 first = np.r_[True, (hashes[1:] != hashes[:-1]) | (ids[1:] != ids[:-1])][: len(ids)]
                 for settled in (False, True):
                     rows = first & (later == settled)
                     own, values = ids[rows], hashes[rows]
-                    dealt = (own.astype(np.uint64) if settled else values >> np.uint64(20)) % np.uint64(buckets)
+                    dealt = (own.astype(np.uint64) if settled else mix(anchors[rows])) % np.uint64(buckets)
                     order = np.argsort(dealt, kind="stable")
                     bounds = np.r_[0, np.flatnonzero(np.diff(dealt[order])) + 1] if len(order) else np.zeros(0, int)
                     groups = np.split(order, bounds[1:]) if len(bounds) else []
@@ -79,8 +97,8 @@ def _meet(table: pa.Table) -> pa.Table:
         ids = np.frombuffer(b"".join(rows["doc_ids"].to_pylist()), np.int64)
         hashes = np.frombuffer(b"".join(rows["hashes"].to_pylist()), np.uint64)
         if not settled:
-            ids, hashes, later = _later(ids, hashes)
-            ids, hashes = ids[later], hashes[later]
+            order, later = _later(ids, hashes)
+            ids, hashes = ids[order[later]], hashes[order[later]]
         found.append((ids, hashes))
     ids, hashes = _by_document(*(np.concatenate(x) for x in zip(*found, strict=True)))
     return pa.table({"doc_id": pa.array(ids, pa.int64()), "earlier": pa.array(hashes, pa.binary())})
