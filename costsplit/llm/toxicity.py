@@ -33,7 +33,7 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, starts = split_words(texts, lower=True)
     bare = np.zeros(0, np.uint64)
     if len(words):
-        bare = hash_strings(pc.utf8_trim(words.dictionary, characters=PUNCTUATION))[words.indices.to_numpy(zero_copy_only=False)]
+        bare = hash_strings(pc.ascii_trim(words.dictionary, characters=PUNCTUATION))[words.indices.to_numpy(zero_copy_only=False)]
     owner = np.repeat(np.arange(len(texts)), np.diff(starts))
     kinds = [(owner, bare)]
     for gap in (1, 2):

@@ -36,8 +36,6 @@ def split_words(texts: pa.Array, lower: bool = False) -> tuple[pa.DictionaryArra
     ``lower`` folds A-Z only. A null text has no words.
     """
     filled = pc.fill_null(texts.cast(pa.large_string()), "")
-    if lower:
-        filled = pc.ascii_lower(filled)
     lists = pc.ascii_split_whitespace(filled)
     words = lists.flatten()
     counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -46,7 +44,10 @@ def split_words(texts: pa.Array, lower: bool = False) -> tuple[pa.DictionaryArra
     if not pc.all(full, min_count=0).as_py():
         kept = np.concatenate([[0], np.cumsum(full.to_numpy(zero_copy_only=False))])
         words, ends = words.filter(full), kept[ends]
-    return words.dictionary_encode(), ends
+    words = words.dictionary_encode()
+    if lower:  # a few distinct words instead of whole texts; entries that become equal stay apart but hash alike
+        words = pa.DictionaryArray.from_arrays(words.indices, pc.ascii_lower(words.dictionary))
+    return words, ends
 
 
 def hash_strings(values: pa.Array) -> np.ndarray:
