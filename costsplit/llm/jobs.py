@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costsplit.llm.benchmark_leaks import benchmark_leaks
+from costsplit.llm.language_model import score_texts
 from costsplit.llm.languages import fit_languages, identify_languages
 from costsplit.llm.near_duplicates import near_duplicates
 from costsplit.llm.repeated_passages import remove_repeated_passages
@@ -73,3 +74,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, weights).select(
         "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
     )
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a language model learned from six sevenths of the documents."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = remainder("doc_id", 7) == 2
+    scores = score_texts(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *[c for c in scores.columns if c != "doc_id"])
