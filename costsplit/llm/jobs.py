@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costsplit.llm.benchmark_leaks import benchmark_leaks
@@ -10,14 +10,19 @@ from costsplit.llm.language_model import score_texts
 from costsplit.llm.languages import fit_languages, identify_languages
 from costsplit.llm.near_duplicates import near_duplicates
 from costsplit.llm.repeated_passages import remove_repeated_passages
+from costsplit.llm.reply_trees import format_reply_trees, formatted_text, loss_text, read_turns
 from costsplit.llm.source_mix import mix_sources
 from costsplit.llm.toxicity import fit_toxicity, score_toxicity
+from costsplit.llm.url_templates import judge_urls
+from costsplit.llm.vector_search import top_inner_products
 
 # One crawl supplies a third of all documents; the rest comes from collected sources.
 CRAWL_SOURCES = ["src0"]
 MIX_WEIGHTS = {("crawl",): 1.0, ("collected",): 4.0, ("crawl", "en"): 2.0, ("collected", "en"): 2.0}
 MIX_EPOCHS = 2.0
 
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -82,3 +87,37 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = remainder("doc_id", 7) == 2
     scores = score_texts(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *[c for c in scores.columns if c != "doc_id"])
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner product with every fiftieth one, in steps of 1/256."""
+    scaled = "CASE WHEN forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity')) THEN transform(embedding, x -> floor(256 * double(x))) END"
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", F.expr(scaled).alias("vector"))
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict from the url rules and, where none fits, its host's path templates."""
+    return judge_urls(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Every conversation formatted for training, with digests of what its formatted text and loss mask read back.
+
+    Turns follow ``turn``; each answers the one before, so a conversation is a tree with one branch.
+    """
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    messages = conversations.select(
+        F.col("conv_id").alias("tree"), F.row_number().over(order).alias("node"), "role", "text", F.lit(0.0).alias("score")
+    ).withColumn("parent", F.col("node") - 1)
+    talks = format_reply_trees(messages).select("tree", formatted_text(F.col("parts")).alias("formatted"), loss_text(F.col("parts")).alias("loss"))
+    talks = talks.select("*", read_turns(F.col("formatted")).alias("turns"))
+    content = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return talks.select(
+        F.col("tree").alias("conv_id"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(content, 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
