@@ -23,7 +23,7 @@ from costsplit.llm.work import WorkFolder
 WINDOW = 20
 ANCHOR = 5  # words whose least hash inside a window decides where it is compared
 SLICE_BYTES = 6 << 20
-BUCKET_BYTES = 12 << 20  # text behind one group of window hashes
+BUCKET_BYTES = 2 << 20  # text behind one group of window hashes
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -74,7 +74,7 @@ def _gather(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                     rows = first & (later == settled)
                     own, values = ids[rows], hashes[rows]
                     dealt = (own.astype(np.uint64) if settled else mix(anchors[rows])) % np.uint64(buckets)
-                    order = np.argsort(dealt, kind="stable")
+                    order = np.lexsort((own, dealt))  # runs of one document compress well
                     bounds = np.r_[0, np.flatnonzero(np.diff(dealt[order])) + 1] if len(order) else np.zeros(0, int)
                     groups = np.split(order, bounds[1:]) if len(bounds) else []
                     yield pa.record_batch(
