@@ -28,14 +28,14 @@ from costsplit.llm.work import WorkFolder
 
 SYMBOLS = 256  # word boundary, the most frequent characters, and one for all others
 ORDER = 5
-CELLS = 1_000_000  # letters in context kept per level (16 MB)
+CELLS = 200_000  # letters in context kept per level (3 MB)
 OTHERS = 1_114_112  # code points among which the last symbol is spread
 BURN_IN, SAMPLES = 3, 5
 LETTER_DISCOUNT, LETTER_STRENGTH = 0.5, 1.0
 WORD_DISCOUNT, WORD_STRENGTH = 0.6, 10.0
-FREQUENT = 100_000  # words looked up inside tasks (3 MB)
+FREQUENT = 60_000  # words looked up inside tasks (2 MB)
 CONTEXTS = 32  # most frequent words that serve as contexts
-DISHES = 20_000  # most frequent words told apart within a context; all others count as one there
+DISHES = 8_000  # most frequent words told apart within a context; all others count as one there
 CONTEXT_DISCOUNT, CONTEXT_STRENGTH = 0.5, 10.0
 END = ""  # the token that ends a text; no word is empty
 
