@@ -37,7 +37,9 @@ def parse_exports(directory_export: DataFrame) -> tuple[DataFrame, DataFrame]:
     trimmed ``department`` (extensionAttribute2 of
     onPremisesExtensionAttributes), NULL when missing.
     """
-    doc = F.try_parse_json("payload")
+    # As the only element of an array, a value followed by other text is not valid either.
+    alone = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
+    doc = F.when(F.try_variant_get(alone, "$[1]", "variant").isNull(), F.try_variant_get(alone, "$[0]", "variant"))
     parsed = directory_export.select("object_id", "exported_at", "payload", doc.alias("doc"))
     quarantine = parsed.where(F.col("doc").isNull()).select(
         "object_id", "exported_at", "payload", F.lit("payload is not valid JSON").alias("reason")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from costsplit.functions.dates import as_date, day_after, utc_date, utc_midnight
 
-HISTORY_DROP = ("compute",)
+HISTORY_DROP = ("compute", "billing_date")
 
 
 def history_prepared(
@@ -26,11 +26,14 @@ def history_prepared(
 
     Keeps rows whose billing day (UTC date of ``end_time``) is strictly before
     ``as_of`` and, when ``after`` is given, strictly after it. Repeated rows
-    and every status stay. ``compute`` is replaced by its ``warehouse_id``.
+    and every status stay. ``compute`` is replaced by its ``warehouse_id``. A
+    history stored by ``billing_date`` is read from the days asked for alone.
     """
     cond = F.col("end_time") < F.lit(utc_midnight(as_of))
     if after is not None:
         cond = cond & (F.col("end_time") >= F.lit(utc_midnight(day_after(after))))
+    if "billing_date" in history.columns:
+        cond = cond & _date_bounds("billing_date", after, as_of)
     keep = [c for c in history.columns if c not in HISTORY_DROP]
     return history.where(cond).select(
         *keep,

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from costsplit.functions.dates import utc_date
 from costsplit.functions.money import money_share
@@ -23,11 +24,22 @@ from costsplit.sources.schemas import (
 )
 
 
+def leaf_columns(schema: T.StructType, prefix: str = "") -> list[str]:
+    """All columns of a schema and all fields inside its structs, by path."""
+    names = []
+    for field in schema.fields:
+        names.append(f"{prefix}{field.name}")
+        if isinstance(field.dataType, T.StructType):
+            names += leaf_columns(field.dataType, f"{names[-1]}.")
+    return names
+
+
 def row_fingerprint(columns: list[str]) -> Column:
     """A 64-bit hash of a whole row that also tells which columns are NULL.
 
     ``xxhash64`` skips NULL inputs, so the NULL pattern is hashed alongside
-    the values; two rows that differ in any column differ in their
+    the values. ``columns`` must name the fields inside structs too (see
+    ``leaf_columns``), because a NULL there is skipped as well; two rows that differ in any column differ in their
     fingerprint except with probability about 2^-64.
     """
     return F.xxhash64(*[F.col(c) for c in columns], _null_pattern(columns))
@@ -52,7 +64,7 @@ def history_duplicates(history_with_day: DataFrame) -> DataFrame:
     map side), then per statement over those few rows, so only one shuffle
     carries data proportional to the history.
     """
-    columns = [c for c in history_with_day.columns if c != "billing_date"]
+    columns = leaf_columns(history_with_day.drop("billing_date").schema)
     rows = history_with_day.select(
         "billing_date",
         "statement_id",

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from costsplit.functions.dates import as_date
 from costsplit.operators.allocation import cost_agg_day
 from costsplit.plans.store import CostStore
+from costsplit.session import shared_dir
 from costsplit.sources.readers import Inputs
 
 
@@ -47,6 +48,7 @@ def run_daily(
     recomputing the allocation, and lineage stays short if an executor is
     lost.
     """
+    shared_dir(store.spark)  # a local session without a checkpoint folder gets one
     after = store.read_checkpoint()
     costs = cost_agg_day(inputs, as_of, weights, after=after)
     materialised = costs.checkpoint(eager=True)

@@ -31,7 +31,7 @@ from costsplit.plans import daily
 from costsplit.plans.store import CostStore
 from costsplit.session import new_work_dir
 from costsplit.sources import ingest as ingest_mod
-from costsplit.sources.readers import read_allocation_inputs, read_input, read_optional_input
+from costsplit.sources.readers import path_exists, read_allocation_inputs, read_input, read_optional_input, table_path
 from costsplit.sources.schemas import BUDGET, USER_INFO
 
 # Run date of the quarter close: the day after the last allocated day.
@@ -201,7 +201,7 @@ def price_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    if name == "cloud_infra_cost":
+    if name == "cloud_infra_cost" and not path_exists(spark, table_path(data_dir, name, spark)):
         raw = read_optional_input(spark, data_dir, name)
     else:
         raw = ingest_mod.read_raw(spark, data_dir, name)

@@ -42,6 +42,10 @@ class CostStore:
     def checkpoint_path(self) -> str:
         return f"{self.root}/checkpoint"
 
+    @property
+    def next_checkpoint_path(self) -> str:
+        return f"{self.root}/checkpoint_next"
+
     # Cost table.
 
     def read_costs(self) -> DataFrame:
@@ -104,14 +108,25 @@ class CostStore:
     # Checkpoint.
 
     def read_checkpoint(self) -> dt.date | None:
-        if not path_exists(self.spark, self.checkpoint_path):
+        path = next((p for p in (self.next_checkpoint_path, self.checkpoint_path) if path_exists(self.spark, f"{p}/_SUCCESS")), None)
+        if path is None:
             return None
-        row = self.spark.read.schema(CHECKPOINT).parquet(self.checkpoint_path).agg(F.max("last_processed_date")).first()
+        row = self.spark.read.schema(CHECKPOINT).parquet(path).agg(F.max("last_processed_date")).first()
         return row[0] if row else None
 
     def save_checkpoint(self, day: dt.date | str | None) -> None:
-        """Store ``day`` as the only checkpoint row; None leaves the checkpoint alone."""
+        """Store ``day`` as the only checkpoint row; None leaves the checkpoint alone.
+
+        The row is written to a second folder first. Whenever the job stops,
+        one of the two is complete, and the second is read first.
+        """
         if day is None:
             return
-        df = self.spark.createDataFrame([(as_date(day),)], CHECKPOINT)
-        df.coalesce(1).write.mode("overwrite").parquet(self.checkpoint_path)
+        if not path_exists(self.spark, f"{self.checkpoint_path}/_SUCCESS"):
+            self._write_checkpoint(self.read_checkpoint(), self.checkpoint_path)
+        self._write_checkpoint(as_date(day), self.next_checkpoint_path)
+        self._write_checkpoint(as_date(day), self.checkpoint_path)
+
+    def _write_checkpoint(self, day: dt.date | None, path: str) -> None:
+        rows = self.spark.createDataFrame([(day,)] if day else [], CHECKPOINT)
+        rows.coalesce(1).write.mode("overwrite").parquet(path)

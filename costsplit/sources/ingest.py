@@ -3,8 +3,9 @@
 Raw files are aligned to the declared schema by column name. A row is
 quarantined, with the reasons, when a required column is NULL or a value
 does not fit its declared type. Rows equal in every column are kept once.
-The valid rows are written partitioned by day; rewriting the same files
-gives the same table.
+The valid rows are written partitioned by day. Later loads add to the table:
+they rewrite only the days for which they bring rows, keeping what is stored,
+so loading the same files again gives the same table.
 
 Deduplication needs one shuffle. The rows are range-partitioned by day and
 the row's natural id: every copy of a row shares both, so copies meet in one
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 
 from costsplit.functions.dates import utc_date
 from costsplit.sources import schemas
-from costsplit.sources.readers import table_path
+from costsplit.sources.readers import path_exists, table_path
 
 
 @dataclass(frozen=True)
@@ -64,6 +65,8 @@ def align(raw: DataFrame, schema: T.StructType, required: list[str]) -> DataFram
         else:
             value = F.col(field.name).try_cast(field.dataType)
             misfit = F.col(field.name).isNotNull() & value.isNull()
+            if isinstance(present[field.name], T.NumericType):  # a rounded number does not fit either
+                misfit = misfit | F.coalesce(value.try_cast(present[field.name]) != F.col(field.name), F.lit(False))
             problems.append(F.when(misfit, F.lit(f"{field.name} does not fit {field.dataType.simpleString()}")))
             invalid = invalid | misfit
         values[field.name] = value
@@ -128,7 +131,7 @@ def ingest(
     out_dir: str,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Validate, quarantine, deduplicate and write ``raw`` rows of input ``name``.
+    """Validate, quarantine, deduplicate and add ``raw`` rows of input ``name``.
 
     Writes ``<out_dir>/<name>`` partitioned by day and
     ``<out_dir>/<name>_quarantine``; returns the stored valid rows.
@@ -138,8 +141,16 @@ def ingest(
     spec = SPECS[name]
     valid, quarantine = validate(raw, name)
     table = f"{out_dir}/{name}"
-    deduplicate(valid, name, partitions).write.mode("overwrite").partitionBy(spec.day_column).parquet(table)
-    quarantine.write.mode("overwrite").parquet(f"{table}_quarantine")
+    if path_exists(spark, table):
+        days = [r[0] for r in valid.select(spec.day_column).distinct().collect()]
+        stored = read_ingested(spark, out_dir, name).where(F.col(spec.day_column).isin(days))
+        valid = valid.unionByName(stored)
+    writer = deduplicate(valid, name, partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(spec.day_column).parquet(table)
+    rejected = f"{table}_quarantine"
+    if path_exists(spark, rejected):
+        quarantine = quarantine.exceptAll(spark.read.schema(quarantine.schema).parquet(rejected))
+    quarantine.write.mode("append").parquet(rejected)
     return read_ingested(spark, out_dir, name)
 
 

@@ -8,7 +8,6 @@ on them reach the Parquet reader.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +16,19 @@ from costsplit.sources import schemas
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through Hadoop's file system API (any scheme)."""
-    if ":" not in path.split("/", 1)[0]:
-        return os.path.exists(path)
-    if path.startswith("file:"):
-        return os.path.exists(path[len("file:"):])
+    """Whether ``path`` exists in the file system that Spark reads it from, with or without a scheme."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
 
-def table_path(data_dir: str, name: str, spark: SparkSession | None = None) -> str:
+def table_path(data_dir: str, name: str, spark: SparkSession) -> str:
     """Location of table ``name`` under ``data_dir``: ``name.parquet`` or ``name/``."""
     base = data_dir.rstrip("/")
     single = f"{base}/{name}.parquet"
     folder = f"{base}/{name}"
-    if spark is not None:
-        return folder if not path_exists(spark, single) and path_exists(spark, folder) else single
-    if os.path.exists(folder) and not os.path.exists(single):
-        return folder
-    return single
+    return folder if not path_exists(spark, single) and path_exists(spark, folder) else single
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

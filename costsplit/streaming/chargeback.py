@@ -16,7 +16,8 @@ An allocation depends only on its own day's rows, so recomputing touched
 days restates them completely and a day is never left with rows from an
 earlier, incomplete allocation. The query's checkpoint records progress;
 restarting resumes with the next micro-batch. Days at or after the clock are
-landed and allocated by a later run with a later clock.
+landed and remembered. They are allocated by the first micro-batch, or the next
+start, whose clock has passed them, also when no further rows arrive for them.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from costsplit.functions.dates import as_date, utc_date
 from costsplit.functions.weights import validate_weights
 from costsplit.operators.allocation import cost_agg_day
 from costsplit.plans.store import CostStore
+from costsplit.session import shared_dir
 from costsplit.sources import schemas
 from costsplit.sources.readers import Inputs, path_exists
 from costsplit.streaming.ingest import read_stream, state_partitions
@@ -104,6 +106,25 @@ class LandingTables:
         return df.select(*[f.name for f in schema.fields])
 
 
+class OpenDays:
+    """Days that have landed rows but were not closed yet; a list of at most a few dates, one Parquet file per change."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def read(self) -> set[dt.date]:
+        if not path_exists(self.spark, self.path):
+            return set()
+        states = self.spark.read.schema("at timestamp, days array<date>").parquet(self.path)
+        return set(states.agg(F.max_by("days", "at")).first()[0] or [])
+
+    def write(self, days: set[dt.date]) -> None:
+        if days != self.read():
+            state = self.spark.range(1).select(F.current_timestamp().alias("at"), F.lit(sorted(days)).cast("array<date>").alias("days"))
+            state.coalesce(1).write.mode("append").parquet(self.path)
+
+
 def allocate_days(
     landing: LandingTables,
     list_prices: DataFrame,
@@ -131,7 +152,7 @@ def start_chargeback(
     list_prices: DataFrame,
     store: CostStore,
     checkpoint: str,
-    clock: dt.date | str,
+    clock: dt.date | str | Callable[[], dt.date],
     weights: Mapping[str, float] | None = None,
     on_update: Callable[[SparkSession], None] | None = None,
     max_files_per_trigger: int = 1,
@@ -141,11 +162,23 @@ def start_chargeback(
     """Start the streaming allocation into ``store``.
 
     ``on_update`` runs after every micro-batch that changed the cost table,
-    for consumers such as alerts.
+    for consumers such as alerts. A continuous query needs a ``clock`` that
+    advances: a function that returns the current day, such as ``date.today``.
     """
     weights = validate_weights(weights)
-    clock = as_date(clock)
+    today = clock if callable(clock) else lambda: as_date(clock)
+    shared_dir(spark)  # a local session without a checkpoint folder gets one
     landing = LandingTables(spark, f"{store.root}/landing")
+    waiting = OpenDays(spark, f"{store.root}/open_days")
+
+    def allocate_closed(days: set[dt.date]) -> None:
+        now = today()
+        closed = sorted(d for d in days if d < now)
+        if closed:
+            allocate_days(landing, list_prices, store, closed, now, weights)
+            if on_update is not None:
+                on_update(spark)
+        waiting.write({d for d in days if d >= now})
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -154,12 +187,9 @@ def start_chargeback(
             touched = [r[0] for r in batch.select("day").distinct().collect() if r[0] is not None]
         finally:
             batch.unpersist()
-        closed = sorted(d for d in touched if d < clock)
-        if closed:
-            allocate_days(landing, list_prices, store, closed, clock, weights)
-            if on_update is not None:
-                on_update(spark)
+        allocate_closed(waiting.read() | set(touched))
 
+    allocate_closed(waiting.read())
     writer = (
         tagged_stream(spark, sources, max_files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from costsplit.operators.quality import row_check_hash, row_fingerprint
+from costsplit.operators.quality import leaf_columns, row_check_hash, row_fingerprint
 from costsplit.sources import ingest as batch_ingest
 from costsplit.sources import schemas
 
@@ -75,7 +75,7 @@ def read_stream(spark: SparkSession, source: str, name: str, max_files_per_trigg
 
 def deduplicated_history(valid: DataFrame) -> DataFrame:
     """Streaming rows with every exact repeat of an earlier row removed."""
-    columns = [f.name for f in schemas.QUERY_HISTORY.fields]
+    columns = leaf_columns(schemas.QUERY_HISTORY)
     keyed = valid.withColumn("_h1", row_fingerprint(columns)).withColumn("_h2", row_check_hash(columns))
     return keyed.dropDuplicates(["statement_id", "_h1", "_h2"]).drop("_h1", "_h2")
 
