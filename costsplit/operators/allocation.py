@@ -25,7 +25,7 @@ depend on partitioning or row order.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,6 +65,24 @@ def share_percent(weights: Mapping[str, float], user_sums: str, pool_sums: str,
     return _percent(_score(weights, user_sums, pool_maxima), _score(weights, pool_sums, pool_maxima))
 
 
+def pool_sums(statements: DataFrame, metrics: Iterable[str], pool: list[str] = POOL) -> DataFrame:
+    """One row per pool and user with the metrics' sums of the user (``s_``) and sums and maxima of the pool (``ps_``, ``px_``)."""
+    metrics = list(metrics)
+    per_user = statements.groupBy(*pool, *USER_KEY).agg(
+        *[F.sum(m).alias(f"s_{m}") for m in metrics],
+        *[F.max(m).alias(f"x_{m}") for m in metrics],
+    )
+    whole = Window.partitionBy(*pool)
+    return per_user.select(
+        *pool,
+        F.col("executed_by").alias("user_name"),
+        F.col("executed_by_user_id").alias("user_id"),
+        *[F.col(f"s_{m}") for m in metrics],
+        *[F.sum(f"s_{m}").over(whole).alias(f"ps_{m}") for m in metrics],
+        *[F.max(f"x_{m}").over(whole).alias(f"px_{m}") for m in metrics],
+    )
+
+
 def user_shares(prepared: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
     """Each user's score and percent of each pool.
 
@@ -72,23 +90,10 @@ def user_shares(prepared: DataFrame, weights: Mapping[str, float] | None = None)
     including users whose metrics are all NULL or zero (percent 0).
     """
     weights = validate_weights(weights)
-    stmts = counted_statements(prepared)
-    per_user = stmts.groupBy(*POOL, *USER_KEY).agg(
-        *[F.sum(m).alias(f"s_{m}") for m in weights],
-        *[F.max(m).alias(f"x_{m}") for m in weights],
-    )
-    pool = Window.partitionBy(*POOL)
-    with_pool = per_user.select(
-        *POOL,
-        *USER_KEY,
-        *[F.col(f"s_{m}") for m in weights],
-        *[F.sum(f"s_{m}").over(pool).alias(f"ps_{m}") for m in weights],
-        *[F.max(f"x_{m}").over(pool).alias(f"px_{m}") for m in weights],
-    )
-    scored = with_pool.select(
+    scored = pool_sums(counted_statements(prepared), weights).select(
         *POOL,
-        F.col("executed_by").alias("user_name"),
-        F.col("executed_by_user_id").alias("user_id"),
+        "user_name",
+        "user_id",
         _score(weights, "s", "px").alias("user_score"),
         _score(weights, "ps", "px").alias("pool_score"),
     )
@@ -103,18 +108,22 @@ def pool_bill(priced: DataFrame) -> DataFrame:
     )
 
 
+def with_bills(shares: DataFrame, bill: DataFrame, infra_daily: DataFrame | None) -> DataFrame:
+    """Shares beside each bill of their pool: ``quantity``, ``amount`` and the infrastructure ``cost``, NULL without charges."""
+    rows = shares.join(bill, POOL, "inner")
+    if infra_daily is None:
+        return rows.withColumn("cost", F.lit(None).cast("decimal(38,2)"))
+    infra = infra_daily.select(*POOL, "cloud", "currency_code", "cost")
+    return rows.join(infra, [*POOL, "cloud", "currency_code"], "left")
+
+
 def allocate_costs(
     shares: DataFrame,
     bill: DataFrame,
     infra_daily: DataFrame | None,
 ) -> DataFrame:
     """Rows of the daily cost table from shares, pool bills and infra cost."""
-    rows = shares.join(bill, POOL, "inner")
-    if infra_daily is not None:
-        infra = infra_daily.select(*POOL, "cloud", "currency_code", "cost")
-        rows = rows.join(infra, [*POOL, "cloud", "currency_code"], "left")
-    else:
-        rows = rows.withColumn("cost", F.lit(None).cast("decimal(38,2)"))
+    rows = with_bills(shares, bill, infra_daily)
     pct = F.col("dbu_contribution_percent")
     return rows.select(
         "user_name",

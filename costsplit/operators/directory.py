@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from costsplit.sources.schemas import USER_INFO_COLUMNS
 
 ENTITY = "department"
+DEPARTMENT_ATTRIBUTE = "extensionAttribute2"
+COST_CENTER_ATTRIBUTE = "extensionAttribute3"
 
 # The three demo departments, in the order the hash picks them.
 DEMO_DEPARTMENTS = ["R&D", "FE", "PS"]
@@ -30,12 +32,12 @@ def principal_key(c: Column) -> Column:
     return F.lower(strip_ws(c))
 
 
-def parse_exports(directory_export: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_exports(directory_export: DataFrame, attribute: str = DEPARTMENT_ATTRIBUTE) -> tuple[DataFrame, DataFrame]:
     """Split exports into parsed rows and quarantined payloads that are not valid JSON.
 
     Parsed rows carry ``principal`` (userPrincipalName), ``display`` and the
-    trimmed ``department`` (extensionAttribute2 of
-    onPremisesExtensionAttributes), NULL when missing.
+    trimmed ``department`` (``attribute`` of onPremisesExtensionAttributes),
+    NULL when missing.
     """
     # As the only element of an array, a value followed by other text is not valid either.
     alone = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
@@ -44,7 +46,7 @@ def parse_exports(directory_export: DataFrame) -> tuple[DataFrame, DataFrame]:
     quarantine = parsed.where(F.col("doc").isNull()).select(
         "object_id", "exported_at", "payload", F.lit("payload is not valid JSON").alias("reason")
     )
-    dept = F.try_variant_get("doc", "$.onPremisesExtensionAttributes.extensionAttribute2", "string")
+    dept = F.try_variant_get("doc", f"$.onPremisesExtensionAttributes.{attribute}", "string")
     good = parsed.where(F.col("doc").isNotNull()).select(
         "object_id",
         "exported_at",
@@ -55,24 +57,28 @@ def parse_exports(directory_export: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, quarantine
 
 
-def matched_exports(account_users: DataFrame, directory_export: DataFrame) -> tuple[DataFrame, DataFrame]:
+def matched_exports(
+    account_users: DataFrame, directory_export: DataFrame, attribute: str = DEPARTMENT_ATTRIBUTE
+) -> tuple[DataFrame, DataFrame]:
     """Export rows joined to the account user whose name matches their principal."""
-    good, quarantine = parse_exports(directory_export)
+    good, quarantine = parse_exports(directory_export, attribute)
     users = account_users.select("user_name", "user_id", "display_name", principal_key(F.col("user_name")).alias("k"))
     rows = good.select(principal_key(F.col("principal")).alias("k"), "exported_at", "department")
     return users.join(rows, "k", "inner").drop("k"), quarantine
 
 
 def user_directory(
-    account_users: DataFrame, directory_export: DataFrame, entity: str = ENTITY
+    account_users: DataFrame, directory_export: DataFrame, entity: str = ENTITY, attribute: str = DEPARTMENT_ATTRIBUTE
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Build ``user_info`` from the latest export of each account user.
 
+    ``attribute`` is the directory attribute that holds the entity's value, such as the user's department.
+
     Returns (user_info, quarantined payloads, users dropped for lack of a
     department). Ties on ``exported_at`` keep the greatest department, a
     missing one last; an empty department drops the user.
     """
-    matched, quarantine = matched_exports(account_users, directory_export)
+    matched, quarantine = matched_exports(account_users, directory_export, attribute)
     pick = F.struct("exported_at", F.col("department").isNotNull(), "department")
     latest = matched.groupBy("user_name", "user_id", "display_name").agg(F.max(pick).alias("w"))
     latest = latest.select(

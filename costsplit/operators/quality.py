@@ -91,16 +91,9 @@ def history_duplicates(history_with_day: DataFrame) -> DataFrame:
 
 def unbilled_pools(prepared: DataFrame, priced: DataFrame) -> DataFrame:
     """Pools with statements but no priced bill; their users are charged nothing."""
-    stmts = counted_statements(prepared)
-    billed = priced.select(*POOL).distinct()
-    return (
-        stmts.join(billed, POOL, "left_anti")
-        .groupBy(*POOL)
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("statements"),
-            F.count_distinct("executed_by").cast("bigint").alias("users"),
-        )
-    )
+    per_user = counted_statements(prepared).groupBy(*POOL, "executed_by").agg(F.count(F.lit(1)).alias("n"))
+    pools = per_user.groupBy(*POOL).agg(F.sum("n").alias("statements"), F.count("executed_by").alias("users"))
+    return pools.join(priced.select(*POOL).distinct(), POOL, "left_anti")
 
 
 # The daily job runs at 01:00:11 UTC, one hour after the day closes, and

@@ -7,13 +7,21 @@ name; the cost table is declared partitioned by ``billing_date``. Creation is
 idempotent (``IF NOT EXISTS``). Resetting is opt-in: ``recreate=True`` drops
 the table definitions first, which for external tables leaves the data in
 place.
+
+``CatalogStore`` is the daily job's store for such tables: every day it writes
+is registered at once, so a query by name sees it without any repair.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import datetime as dt
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from costsplit.plans.store import PARTITION, CostStore
+from costsplit.sources.readers import path_exists
 from costsplit.sources.schemas import BUDGET, CHECKPOINT, COST_AGG_DAY, USER_INFO
 
 TABLES: dict[str, tuple[T.StructType, list[str]]] = {
@@ -46,7 +54,50 @@ def create_tables(spark: SparkSession, database: str, root: str, recreate: bool
             f"CREATE TABLE IF NOT EXISTS {qualified} ({_columns(schema, partition)}) USING parquet"
             f"{partitioned} LOCATION '{_quote(root)}/{name}'"
         )
-        if partition:
+        if partition and path_exists(spark, f"{root}/{name}"):
             spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
         names.append(f"{database}.{name}")
     return names
+
+
+@dataclass(frozen=True)
+class CatalogStore(CostStore):
+    """The cost and checkpoint tables of ``database``, stored under ``root``; see ``open_store``."""
+
+    database: str
+
+    @property
+    def table_name(self) -> str:
+        return f"`{self.database}`.`cost_agg_day`"
+
+    def replace_days(self, rows: DataFrame, after: dt.date | None, written_days: list[dt.date]) -> None:
+        super().replace_days(rows, after, written_days)
+        self._register(written_days)
+
+    def replace_listed_days(self, rows: DataFrame, days: list[dt.date], written_days: list[dt.date]) -> None:
+        super().replace_listed_days(rows, days, written_days)
+        self._register(written_days)
+
+    def save_checkpoint(self, day: dt.date | str | None) -> None:
+        super().save_checkpoint(day)
+        self.spark.catalog.refreshTable(f"`{self.database}`.`checkpoint`")
+
+    def _register(self, days: list[dt.date]) -> None:
+        if days:
+            partitions = " ".join(f"PARTITION ({PARTITION} = DATE '{day.isoformat()}')" for day in days)
+            self.spark.sql(f"ALTER TABLE {self.table_name} ADD IF NOT EXISTS {partitions}")
+        self.spark.catalog.refreshTable(self.table_name)
+
+
+def open_store(spark: SparkSession, database: str, root: str) -> CatalogStore:
+    """The store behind the tables of ``database``; missing tables are created under ``root``, existing ones never reset.
+
+    Raises ``ValueError`` when the existing cost table lies elsewhere.
+    """
+    create_tables(spark, database, root)
+    store = CatalogStore(spark, root, database)
+    details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {store.table_name}").collect()}
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    if path(details["Location"]).toUri().getPath() != path(store.table_path).toUri().getPath():
+        raise ValueError(f"{database}.cost_agg_day is stored in {details['Location']}, not under {root}")
+    return store

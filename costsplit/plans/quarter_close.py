@@ -14,25 +14,37 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from costsplit.functions.dates import utc_midnight
 from costsplit.functions.weights import DEFAULT_WEIGHTS
 from costsplit.operators import (
     allocation,
     analytics,
     budgets,
+    clusters,
     directory,
+    invoices,
     prepare,
     pricing,
     quality,
     reports,
     statements,
+    what_if,
 )
-from costsplit.plans import daily
+from costsplit.plans import catalog, daily, deliveries
 from costsplit.plans.store import CostStore
 from costsplit.session import new_work_dir
 from costsplit.sources import ingest as ingest_mod
-from costsplit.sources.readers import path_exists, read_allocation_inputs, read_input, read_optional_input, table_path
-from costsplit.sources.schemas import BUDGET, USER_INFO
+from costsplit.sources.readers import (
+    path_exists,
+    read_allocation_inputs,
+    read_input,
+    read_named_inputs,
+    read_optional_input,
+    table_path,
+)
+from costsplit.sources.schemas import BUDGET, COST_AGG_DAY_COLUMNS, USER_INFO
 
 # Run date of the quarter close: the day after the last allocated day.
 AS_OF = dt.date(2025, 4, 1)
@@ -42,6 +54,8 @@ CHECKPOINT = dt.date(2025, 2, 28)
 FORECAST_AS_OF = dt.date(2025, 3, 16)
 # First day the backfill allocates from.
 BACKFILL_START = dt.date(2025, 1, 1)
+# Metric weights under discussion for the next quarter.
+PROPOSED_WEIGHTS = {"total_duration_ms": 0.5, "total_task_duration_ms": 0.5}
 # Months shown as pivot columns.
 PIVOT_MONTHS = [dt.date(2025, 1, 1), dt.date(2025, 2, 1), dt.date(2025, 3, 1)]
 # Dashboard filter state: department, cloud and February.
@@ -55,6 +69,7 @@ DASHBOARD_FILTERS = {
 FACET_FILTERS = {"cloud": "AZURE", "date_from": dt.date(2025, 2, 1), "date_to": dt.date(2025, 2, 28)}
 
 WEIGHTS = DEFAULT_WEIGHTS
+INPUT_NAMES = ["query_history", "billing_usage", "list_prices", "cloud_infra_cost"]
 
 
 # Shared building blocks.
@@ -141,6 +156,35 @@ def latest_billing_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.latest_billing_date(costs)
 
 
+def cluster_infra_chargeback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infrastructure cost of all-purpose and job clusters per user, cluster and day."""
+    history, infra = read_input(spark, data_dir, "query_history"), read_optional_input(spark, data_dir, "cloud_infra_cost")
+    return clusters.cluster_costs(history, infra, AS_OF, WEIGHTS)
+
+
+def weight_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each user would have paid per month under the proposed weights."""
+    return what_if.weight_change_impact(_inputs(spark, data_dir), AS_OF, WEIGHTS, PROPOSED_WEIGHTS)
+
+
+def cost_center_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the monthly invoices per cost centre, which add up to the whole bill; raises when they don't."""
+    members, _, _ = directory.user_directory(
+        read_input(spark, data_dir, "account_users"),
+        read_input(spark, data_dir, "directory_export"),
+        "cost_center",
+        directory.COST_CENTER_ATTRIBUTE,
+    )
+    priced, infra = allocation.bill_inputs(_inputs(spark, data_dir), AS_OF)
+    bill = invoices.monthly_bill(priced, infra)
+    lines = invoices.cost_center_invoices(_costs(spark, data_dir), directory.entity_members(members, "cost_center", "cost_center"), bill)
+    path = f"{new_work_dir(spark, 'invoices')}/cost_center_invoices"
+    lines.write.parquet(path)
+    stored = spark.read.schema(lines.schema).parquet(path)
+    invoices.check_totals(stored, bill)
+    return stored
+
+
 # Incremental load.
 
 
@@ -158,6 +202,37 @@ def backfill_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_costs()
 
 
+def catalog_chargeback_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two runs of the daily job, a month apart, on catalog tables by name; returns the named cost table."""
+    root = new_work_dir(spark, "catalog")
+    database = "chargeback_" + root[-32:]
+    store = catalog.open_store(spark, database, root)
+    names = {name: f"`{database}`.`{name}`" for name in INPUT_NAMES}
+    for name, qualified in names.items():
+        location = table_path(data_dir, name, spark).replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
+    for as_of in (CHECKPOINT + dt.timedelta(days=1), AS_OF):
+        daily.run_daily(store, read_named_inputs(spark, names), as_of, WEIGHTS)
+    return spark.table(store.table_name).select(*COST_AGG_DAY_COLUMNS)
+
+
+def chargeback_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the first two months, then everything, and allocate after each delivery; returns the stored costs."""
+    root = new_work_dir(spark, "deliveries")
+    store = CostStore(spark, root)
+    everything = {name: ingest_mod.read_raw(spark, data_dir, name) for name in deliveries.DELIVERED}
+    first_day = CHECKPOINT + dt.timedelta(days=1)
+    early = {
+        name: rows.where(F.col("update_time") < F.lit(utc_midnight(first_day)) if name == "query_history" else F.col("usage_date") < F.lit(first_day))
+        for name, rows in everything.items()
+    }
+    prices = read_input(spark, data_dir, "list_prices")
+    for delivery, as_of in ((early, first_day), (everything, AS_OF)):
+        deliveries.load(spark, delivery, root)
+        deliveries.allocate_changed_days(store, prices, root, as_of, WEIGHTS)
+    return store.read_costs()
+
+
 # Input preparation.
 
 

@@ -8,7 +8,8 @@ on them reach the Parquet reader.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,3 +62,22 @@ def read_allocation_inputs(spark: SparkSession, data_dir: str) -> Inputs:
         list_prices=read_input(spark, data_dir, "list_prices"),
         cloud_infra_cost=read_optional_input(spark, data_dir, "cloud_infra_cost"),
     )
+
+
+# Days by which loaded tables are partitioned; kept, so that reads of some days list only those.
+STORED_DAYS = {"query_history": "billing_date"}
+
+
+def read_named_inputs(spark: SparkSession, names: Mapping[str, str]) -> Inputs:
+    """The inputs from catalog tables; ``names`` maps each input to its table's name.
+
+    Columns are found by name, and further ones are left out. A table or column
+    that doesn't exist raises Spark's ``AnalysisException`` here, before a job writes.
+    """
+
+    def read(name: str) -> DataFrame:
+        found = spark.table(names[name])
+        day = STORED_DAYS.get(name)
+        return found.select(*[f.name for f in schemas.INPUTS[name]], *([day] if day in found.columns else []))
+
+    return Inputs(**{f.name: read(f.name) for f in fields(Inputs)})

@@ -1,12 +1,19 @@
 """Registering the stored tables in the catalog."""
 
 import datetime as dt
+from dataclasses import fields
 
+import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+
+from costsplit.operators.allocation import cost_agg_day
 from costsplit.plans import daily
-from costsplit.plans.catalog import create_tables
+from costsplit.plans import quarter_close as qc
+from costsplit.plans.catalog import create_tables, open_store
 from costsplit.plans.store import CostStore
 from costsplit.session import new_work_dir
-from costsplit.sources.readers import read_allocation_inputs
+from costsplit.sources.readers import Inputs, read_allocation_inputs, read_named_inputs
 
 
 def test_stored_tables_are_queryable_by_name(spark, sf0001):
@@ -21,3 +28,28 @@ def test_stored_tables_are_queryable_by_name(spark, sf0001):
     again = create_tables(spark, "chargeback_test", store.root, recreate=True)
     assert again == names
     assert spark.sql("SELECT count(*) FROM chargeback_test.cost_agg_day").first()[0] == n
+
+
+def test_each_run_is_visible_by_name(spark, sf0001):
+    root = new_work_dir(spark, "test-named")
+    names = {f.name: f"named_inputs_{f.name}" for f in fields(Inputs)}
+    inputs = read_allocation_inputs(spark, sf0001)
+    for name, view in names.items():  # other column order, and one more column
+        frame = getattr(inputs, name)
+        frame.select(*reversed(frame.columns), F.lit(1).alias("extra")).createOrReplaceTempView(view)
+    for as_of in ("2025-03-01", "2025-04-01", "2025-04-01"):
+        store = open_store(spark, "chargeback_named", root)
+        daily.run_daily(store, read_named_inputs(spark, names), as_of)
+        stored = spark.table("chargeback_named.cost_agg_day")
+        expected = cost_agg_day(inputs, as_of)
+        assert sorted(map(str, stored.select(*expected.columns).collect())) == sorted(map(str, expected.collect()))
+        assert [r[0] for r in spark.table("chargeback_named.checkpoint").collect()] == [expected.agg(F.max("billing_date")).first()[0]]
+    with pytest.raises(AnalysisException):
+        read_named_inputs(spark, names | {"list_prices": "no_such_table"})
+    with pytest.raises(ValueError, match="not under"):
+        open_store(spark, "chargeback_named", root + "-other")
+
+
+def test_catalog_job_equals_one_allocation(spark, odd):
+    found, expected = qc.catalog_chargeback_run(spark, odd), qc.cost_agg_day(spark, odd)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))

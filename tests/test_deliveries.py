@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from costsplit.operators.allocation import cost_agg_day
 from costsplit.operators.directory import parse_exports
 from costsplit.operators.quality import leaf_columns, row_fingerprint
+from costsplit.plans import quarter_close as qc
 from costsplit.plans.store import CostStore
 from costsplit.sources.ingest import ingest, read_raw, validate
 from costsplit.sources.readers import read_allocation_inputs, read_input
@@ -82,3 +83,17 @@ def test_a_stop_while_saving_leaves_a_readable_checkpoint(spark, tmp_path, monke
     with pytest.raises(KeyboardInterrupt):
         store.save_checkpoint("2025-01-02")
     assert store.read_checkpoint() == dt.date(2025, 1, 2)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_deliveries_end_in_one_allocation_of_distinct_rows(spark, folder, request):
+    data_dir = request.getfixturevalue(folder)
+    inputs = read_allocation_inputs(spark, data_dir)
+
+    def distinct(frame):  # maps can't be compared, their text can
+        return frame.withColumn("_row", F.to_json(F.struct("*"))).dropDuplicates(["_row"]).drop("_row")
+
+    once = {name: distinct(getattr(inputs, name)) for name in ("query_history", "billing_usage", "cloud_infra_cost")}
+    expected = cost_agg_day(replace(inputs, **once), "2025-04-01")
+    found = qc.chargeback_from_deliveries(spark, data_dir)
+    assert sorted(map(str, found.select(*expected.columns).collect())) == sorted(map(str, expected.collect()))
