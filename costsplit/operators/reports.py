@@ -177,13 +177,9 @@ def top_users(detail: DataFrame, k: int = 5, salt_buckets: int = 16) -> DataFram
 
 def month_over_month(monthly: DataFrame) -> DataFrame:
     """Each department-month beside the previous calendar month's total."""
-    prev = monthly.select(
-        "department",
-        "currency_code",
-        F.add_months("month", 1).alias("month"),
-        F.col("total_cost").alias("previous_total_cost"),
-    )
-    out = monthly.join(prev, ["department", "currency_code", "month"], "left")
+    by_month = Window.partitionBy("department", "currency_code").orderBy("month")
+    follows = F.lag("month").over(by_month) == F.add_months("month", -1)
+    out = monthly.withColumn("previous_total_cost", F.when(follows, F.lag("total_cost").over(by_month)))
     return out.select(
         "department",
         "month",

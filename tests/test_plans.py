@@ -18,6 +18,9 @@ WRITERS = {
     "user_directory_load",
     "user_directory_bootstrap",
     "budget_load",
+    "cost_center_invoices",
+    "catalog_chargeback_run",
+    "chargeback_from_deliveries",
 }
 JOBS = sorted(
     name
