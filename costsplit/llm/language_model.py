@@ -87,8 +87,10 @@ def fit_letters(counts: dict[int, tuple[np.ndarray, np.ndarray]]) -> list[Restau
     direct = [np.zeros(len(c), np.int64) for c in cells]
     for k, (keys, n) in counts.items():
         direct[k][np.searchsorted(cells[k], keys)] = n
-    contexts, room = zip(*[np.unique(c // SYMBOLS, return_inverse=True) for c in cells[: ORDER + 1]], strict=True)
-    parent = [np.zeros(len(cells[0]), np.int64)] + [np.searchsorted(cells[k - 1], cells[k] % SYMBOLS**k) for k in range(1, ORDER + 1)]
+    contexts = [np.unique(c // SYMBOLS) for c in cells[: ORDER + 1]]
+    room = [np.searchsorted(x, c // SYMBOLS).astype(np.int32) for x, c in zip(contexts, cells, strict=False)]
+    parent = [np.zeros(len(cells[0]), np.int32)]
+    parent += [np.searchsorted(cells[k - 1], cells[k] % SYMBOLS**k).astype(np.int32) for k in range(1, ORDER + 1)]
     chances = [np.full(len(c), 1 / SYMBOLS) for c in cells[: ORDER + 1]]
     used = [np.bincount(r, minlength=1).astype(float) for r in room]
     levels = [Restaurants(c, np.zeros(len(c)), x, np.zeros(len(x))) for c, x in zip(cells, contexts, strict=False)]
@@ -220,8 +222,8 @@ def _totals(frame: DataFrame, sizes: int, function) -> tuple[np.ndarray, np.ndar
             yield pa.record_batch({"key": pa.array(keys, pa.int64()), "n": pa.array(counts, pa.int64())})
 
     found = frame.select("word").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    found = found.orderBy(F.desc("n"), "key").limit(sizes).toPandas()
-    return found["key"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
+    found = found.orderBy(F.desc("n"), "key").limit(sizes).toArrow()  # columns, not a Python object per row
+    return found["key"].to_numpy(), found["n"].to_numpy()
 
 
 def _characters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -313,7 +315,7 @@ def score_texts(docs: DataFrame, training: Column, work: WorkFolder | None = Non
     words = work.save(words, "scores")
 
     ending = words.where(F.col("hash") == int(hash_strings(pa.array([END])).view(np.int64)[0])).first()
-    top = words.where(F.col("hash") != ending.hash).orderBy(F.desc("count"), "hash").limit(FREQUENT).toPandas()
+    top = words.where(F.col("hash") != ending.hash).orderBy(F.desc("count"), "hash").limit(FREQUENT).toArrow().to_pandas()
     chances = 10.0 ** top["score"].to_numpy()[:DISHES] / (1 - 10.0**ending.score)  # given that the text goes on
     parent = np.zeros(DISHES + 1)
     parent[: len(chances)] = chances
@@ -334,8 +336,8 @@ def score_texts(docs: DataFrame, training: Column, work: WorkFolder | None = Non
                 yield pa.record_batch({"seat": seats, "n": n})
 
     seats = texts.where("training").select("text").mapInArrow(seat_words, "seat long, n long")
-    seats = seats.groupBy("seat").agg(F.sum("n").alias("n")).toPandas()  # at most (CONTEXTS + 1) * (DISHES + 1) rows
-    words_in_tasks.gains = fit_contexts(seats["seat"].to_numpy(np.int64), seats["n"].to_numpy(np.int64), np.maximum(parent, 1e-300))
+    seats = seats.groupBy("seat").agg(F.sum("n").alias("n")).toArrow()  # at most (CONTEXTS + 1) * (DISHES + 1) rows
+    words_in_tasks.gains = fit_contexts(seats["seat"].to_numpy(), seats["n"].to_numpy(), np.maximum(parent, 1e-300))
     frequent = spark.sparkContext.broadcast(words_in_tasks)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
