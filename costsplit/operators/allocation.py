@@ -25,7 +25,7 @@ depend on partitioning or row order.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,7 +45,7 @@ def counted_statements(prepared: DataFrame) -> DataFrame:
     return prepared.where(F.col("warehouse_id").isNotNull())
 
 
-def _score(weights: Mapping[str, float], value: str, maximum: str) -> Column:
+def weighted_score(weights: Mapping[str, float], value: str, maximum: str) -> Column:
     """Weighted sum of ``value_m / maximum_m`` over the metrics, NULL terms as 0."""
     total = None
     for metric, weight in weights.items():
@@ -62,13 +62,16 @@ def _percent(user_score: Column, pool_score: Column) -> Column:
 
 def share_percent(weights: Mapping[str, float], user_sums: str, pool_sums: str, pool_maxima: str) -> Column:
     """A user's rounded percent of a pool from per-user sums and pool sums and maxima columns."""
-    return _percent(_score(weights, user_sums, pool_maxima), _score(weights, pool_sums, pool_maxima))
+    return _percent(weighted_score(weights, user_sums, pool_maxima), weighted_score(weights, pool_sums, pool_maxima))
 
 
-def pool_sums(statements: DataFrame, metrics: Iterable[str], pool: list[str] = POOL) -> DataFrame:
-    """One row per pool and user with the metrics' sums of the user (``s_``) and sums and maxima of the pool (``ps_``, ``px_``)."""
+def pool_sums(statements: DataFrame, metrics: Iterable[str], pool: list[str] = POOL, by: Sequence[str] = ()) -> DataFrame:
+    """One row per pool and user with the metrics' sums of the user (``s_``) and sums and maxima of the pool (``ps_``, ``px_``).
+
+    ``by`` names columns that split a user's row further.
+    """
     metrics = list(metrics)
-    per_user = statements.groupBy(*pool, *USER_KEY).agg(
+    per_user = statements.groupBy(*pool, *USER_KEY, *by).agg(
         *[F.sum(m).alias(f"s_{m}") for m in metrics],
         *[F.max(m).alias(f"x_{m}") for m in metrics],
     )
@@ -77,6 +80,7 @@ def pool_sums(statements: DataFrame, metrics: Iterable[str], pool: list[str] = P
         *pool,
         F.col("executed_by").alias("user_name"),
         F.col("executed_by_user_id").alias("user_id"),
+        *by,
         *[F.col(f"s_{m}") for m in metrics],
         *[F.sum(f"s_{m}").over(whole).alias(f"ps_{m}") for m in metrics],
         *[F.max(f"x_{m}").over(whole).alias(f"px_{m}") for m in metrics],
@@ -94,8 +98,8 @@ def user_shares(prepared: DataFrame, weights: Mapping[str, float] | None = None)
         *POOL,
         "user_name",
         "user_id",
-        _score(weights, "s", "px").alias("user_score"),
-        _score(weights, "ps", "px").alias("pool_score"),
+        weighted_score(weights, "s", "px").alias("user_score"),
+        weighted_score(weights, "ps", "px").alias("pool_score"),
     )
     return scored.withColumn("dbu_contribution_percent", _percent(F.col("user_score"), F.col("pool_score")))
 

@@ -173,8 +173,12 @@ def violations(current: DataFrame, flag: str) -> DataFrame:
     return current.agg(F.count_if(F.col(flag)).cast("bigint").alias("number_of_budget_violations"))
 
 
-def first_breach_days(costs: DataFrame, user_info: DataFrame, report: DataFrame, entity: str = ENTITY) -> DataFrame:
-    """For each budget report row, the first day month-to-date spend exceeded each limit."""
+def first_breach_days(costs: DataFrame, user_info: DataFrame, intervals: DataFrame, entity: str = ENTITY) -> DataFrame:
+    """For each budget report row, the first day month-to-date spend exceeded each limit.
+
+    Running totals meet the budgets' months directly, so costs are read once.
+    Equal budgets are judged once and repeated afterwards, as in the report.
+    """
     daily = (
         department_costs(costs, user_info, entity)
         .groupBy("department", "currency_code", month_start("billing_date").alias("month"), "billing_date")
@@ -191,10 +195,11 @@ def first_breach_days(costs: DataFrame, user_info: DataFrame, report: DataFrame,
         F.sum("d_dbu").over(w).alias("mtd_dbu"),
         F.sum("d_cloud").over(w).alias("mtd_cloud"),
     )
-    limits = report.select("department", "currency_code", "month", "dbu_cost_limit", "cloud_cost_limit").distinct()
+    keys = ["department", "month", "currency_code", "dbu_cost_limit", "cloud_cost_limit"]
+    limits = budget_months(intervals).groupBy(*keys).agg(F.count("*").cast("int").alias("copies"))
     breaches = (
         limits.join(cumulative, ["department", "currency_code", "month"], "inner")
-        .groupBy("department", "currency_code", "month", "dbu_cost_limit", "cloud_cost_limit")
+        .groupBy(*keys, "copies")
         .agg(
             F.min(F.when(F.col("mtd_dbu") > F.col("dbu_cost_limit"), F.col("billing_date"))).alias("first_dbu_breach"),
             F.min(F.when(F.col("mtd_cloud") > F.col("cloud_cost_limit"), F.col("billing_date"))).alias(
@@ -202,7 +207,5 @@ def first_breach_days(costs: DataFrame, user_info: DataFrame, report: DataFrame,
             ),
         )
     )
-    keys = ["department", "currency_code", "month", "dbu_cost_limit", "cloud_cost_limit"]
-    return report.select(*keys).join(breaches, keys, "left").select(
-        "department", "month", "currency_code", "dbu_cost_limit", "cloud_cost_limit", "first_dbu_breach", "first_cloud_breach"
-    )
+    repeated = breaches.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select(*keys, "first_dbu_breach", "first_cloud_breach")

@@ -208,6 +208,20 @@ def _duplicate_keys(df: DataFrame, key: list[str]) -> DataFrame:
     return df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).agg(F.count_if(F.col("n") > 1).cast("bigint").alias("v"))
 
 
+def _cost_violations(costs: DataFrame, user_info: DataFrame) -> DataFrame:
+    """The cost table's three rules, counted in one pass over its keys."""
+    known = user_info.select("user_name").distinct().withColumn("known", F.lit(True))
+    keys = costs.groupBy(*COST_AGG_DAY_KEY).agg(F.count("*").alias("n"), _nulls(COST_AGG_DAY_REQUIRED).alias("missing"))
+    counts = {
+        "cost_agg_day_not_null": F.sum("missing"),
+        "cost_agg_day_pk": F.count_if(F.col("n") > 1),
+        "cost_agg_day_user_fk": F.sum(F.when(F.col("known").isNull(), F.col("n"))),
+    }
+    totals = keys.join(known, "user_name", "left").agg(*[v.alias(rule) for rule, v in counts.items()])
+    rows = [F.struct(F.lit(rule).alias("rule"), F.coalesce(rule, F.lit(0)).cast("bigint").alias("violations")) for rule in counts]
+    return totals.select(F.inline(F.array(*rows)))
+
+
 def constraint_audit(user_info: DataFrame, costs: DataFrame, budget: DataFrame) -> DataFrame:
     """Violations of the owned tables' NOT NULL, primary-key and foreign-key rules.
 
@@ -216,17 +230,9 @@ def constraint_audit(user_info: DataFrame, costs: DataFrame, budget: DataFrame)
     """
     rules: list[tuple[str, DataFrame]] = [
         ("user_info_not_null", user_info.agg(_nulls(USER_INFO_COLUMNS).alias("v"))),
-        ("cost_agg_day_not_null", costs.agg(_nulls(COST_AGG_DAY_REQUIRED).alias("v"))),
         ("budget_not_null", budget.agg(_nulls(BUDGET_REQUIRED).alias("v"))),
         ("user_info_pk", _duplicate_keys(user_info, ["user_name"])),
-        ("cost_agg_day_pk", _duplicate_keys(costs, COST_AGG_DAY_KEY)),
         ("budget_pk", _duplicate_keys(budget, BUDGET_KEY)),
-        (
-            "cost_agg_day_user_fk",
-            costs.join(user_info.select("user_name").distinct(), "user_name", "left_anti").agg(
-                F.count(F.lit(1)).cast("bigint").alias("v")
-            ),
-        ),
         (
             "budget_entity_fk",
             budget.join(
@@ -236,8 +242,8 @@ def constraint_audit(user_info: DataFrame, costs: DataFrame, budget: DataFrame)
             ).agg(F.count(F.lit(1)).cast("bigint").alias("v")),
         ),
     ]
-    out = None
+    out = _cost_violations(costs, user_info)
     for name, df in rules:
         row = df.select(F.lit(name).alias("rule"), F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("violations"))
-        out = row if out is None else out.unionByName(row)
+        out = out.unionByName(row)
     return out

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from costsplit.functions.dates import month_start
 from costsplit.functions.weights import validate_weights
-from costsplit.operators.allocation import counted_statements, pool_bill
+from costsplit.operators.allocation import counted_statements, pool_bill, pool_sums, weighted_score, with_bills
 from costsplit.sources.schemas import POOL
 
 STATEMENT_COLUMNS = [
@@ -82,36 +82,14 @@ def statement_costs(
     stats = stmts.groupBy(*POOL).agg(
         *[F.max(m).alias(f"px_{m}") for m in weights], *[F.sum(m).alias(f"ps_{m}") for m in weights]
     )
-    pool_score = None
-    for m, w in weights.items():
-        term = F.coalesce(
-            F.try_divide(F.col(f"ps_{m}").cast("double"), F.col(f"px_{m}").cast("double")) * F.lit(float(w)),
-            F.lit(0.0),
-        )
-        pool_score = term if pool_score is None else pool_score + term
-    stats = stats.select(*POOL, *[f"px_{m}" for m in weights], pool_score.alias("pool_score"))
-    score = None
-    for m, w in weights.items():
-        term = F.coalesce(
-            F.try_divide(F.col(m).cast("double"), F.col(f"px_{m}").cast("double")) * F.lit(float(w)), F.lit(0.0)
-        )
-        score = term if score is None else score + term
-    scored = (
-        stmts.select(*STATEMENT_COLUMNS, "execution_status", *weights)
-        .join(stats, POOL, "inner")
-        .select(
-            *STATEMENT_COLUMNS,
-            "execution_status",
-            F.when(F.col("pool_score") == 0, F.lit(0.0))
-            .otherwise(F.lit(100.0) * score / F.col("pool_score"))
-            .alias("share_percent"),
-        )
+    stats = stats.select(*POOL, *[f"px_{m}" for m in weights], weighted_score(weights, "ps", "px").alias("pool_score"))
+    # Everything known per pool is joined first, so statements meet one small table once.
+    pools = with_bills(stats, pool_bill(priced), infra_daily)
+    named = stmts.select(*STATEMENT_COLUMNS, *[F.col(m).alias(f"v_{m}") for m in weights])
+    percent = F.lit(100.0) * weighted_score(weights, "v", "px") / F.col("pool_score")
+    rows = named.join(pools, POOL, "inner").withColumn(
+        "share_percent", F.when(F.col("pool_score") == 0, F.lit(0.0)).otherwise(percent)
     )
-    rows = scored.join(pool_bill(priced), POOL, "inner")
-    if infra_daily is not None:
-        rows = rows.join(infra_daily.select(*POOL, "cloud", "currency_code", "cost"), [*POOL, "cloud", "currency_code"], "left")
-    else:
-        rows = rows.withColumn("cost", F.lit(None).cast("decimal(38,2)"))
     share = F.col("share_percent")
     return rows.select(
         "statement_id",
@@ -127,17 +105,35 @@ def statement_costs(
         (share * F.col("quantity").cast("double") / F.lit(100.0)).alias("dbu"),
         (share * F.col("amount").cast("double") / F.lit(100.0)).alias("dbu_cost"),
         (share * F.col("cost").cast("double") / F.lit(100.0)).alias("cloud_cost"),
-        "execution_status",
     )
 
 
 FAILED_STATUSES = ["FAILED", "CANCELED"]
 
 
-def failed_query_cost(statement_cost: DataFrame, failed_statuses: list[str] = FAILED_STATUSES) -> DataFrame:
-    """Each user's monthly DBU cost and the part of it from failed or cancelled statements."""
-    failed = F.col("execution_status").isin(*failed_statuses)
-    return statement_cost.groupBy("user_name", "user_id", month_start("billing_date").alias("month"), "currency_code").agg(
-        F.sum("dbu_cost").alias("total_dbu_cost"),
-        F.coalesce(F.sum(F.when(failed, F.col("dbu_cost")).otherwise(F.lit(0.0))), F.lit(0.0)).alias("failed_dbu_cost"),
+def failed_query_cost(
+    prepared: DataFrame,
+    priced: DataFrame,
+    weights: Mapping[str, float] | None = None,
+    failed_statuses: list[str] = FAILED_STATUSES,
+) -> DataFrame:
+    """Each user's monthly DBU cost and the part of it from failed or cancelled statements.
+
+    A statement's cost is linear in its metrics, so they are summed per pool,
+    user and outcome before anything is shuffled.
+    """
+    weights = validate_weights(weights)
+    failed = F.coalesce(F.col("execution_status").isin(*failed_statuses), F.lit(False))
+    sums = pool_sums(counted_statements(prepared).withColumn("failed", failed), weights, by=["failed"])
+    pool_score = weighted_score(weights, "ps", "px")
+    share = F.when(pool_score == 0, F.lit(0.0)).otherwise(weighted_score(weights, "s", "px") / pool_score)
+    shares = sums.select(*POOL, "user_name", "user_id", "failed", share.alias("share"))
+    cost = F.col("share") * F.col("amount").cast("double")
+    return (
+        shares.join(pool_bill(priced), POOL, "inner")
+        .groupBy("user_name", "user_id", month_start("billing_date").alias("month"), "currency_code")
+        .agg(
+            F.sum(cost).alias("total_dbu_cost"),
+            F.coalesce(F.sum(F.when(F.col("failed"), cost).otherwise(F.lit(0.0))), F.lit(0.0)).alias("failed_dbu_cost"),
+        )
     )

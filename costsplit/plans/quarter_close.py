@@ -370,7 +370,8 @@ def cloud_budget_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def budget_first_breach_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return budgets.first_breach_days(_costs(spark, data_dir), _user_info(spark, data_dir), _report(spark, data_dir))
+    intervals = budgets.budget_intervals(_budget(spark, data_dir), AS_OF)
+    return budgets.first_breach_days(_costs(spark, data_dir), _user_info(spark, data_dir), intervals)
 
 
 # Dashboard.
@@ -469,18 +470,14 @@ def query_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.query_scores(_prepared(spark, data_dir), WEIGHTS)
 
 
-def _statement_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = _inputs(spark, data_dir)
-    priced, infra = allocation.bill_inputs(inputs, AS_OF)
-    return statements.statement_costs(_prepared(spark, data_dir), priced, infra, WEIGHTS)
-
-
 def query_cost_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _statement_costs(spark, data_dir).drop("execution_status")
+    priced, infra = allocation.bill_inputs(_inputs(spark, data_dir), AS_OF)
+    return statements.statement_costs(_prepared(spark, data_dir), priced, infra, WEIGHTS)
 
 
 def failed_query_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    return statements.failed_query_cost(_statement_costs(spark, data_dir))
+    priced, _ = allocation.bill_inputs(_inputs(spark, data_dir), AS_OF)
+    return statements.failed_query_cost(_prepared(spark, data_dir), priced, WEIGHTS)
 
 
 def approx_query_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,8 +87,9 @@ def test_first_breach_day_is_strict_and_ignores_null_cloud_cost(spark):
     plan = spark.createDataFrame(
         [("department", "A", Decimal("10.00"), Decimal("2.00"), "USD", dt.date(2025, 1, 1), None)], schemas.BUDGET_PLAN
     )
-    spend = budgets.department_monthly_spend(costs, info)
-    report = budgets.budget_report(spend, budgets.budget_intervals(plan, dt.date(2025, 4, 1)))
+    intervals = budgets.budget_intervals(plan, dt.date(2025, 4, 1))
     got = {r.month.month: (r.first_dbu_breach, r.first_cloud_breach)
-           for r in budgets.first_breach_days(costs, info, report).collect()}
+           for r in budgets.first_breach_days(costs, info, intervals).collect()}
     assert got == {2: (None, None), 3: (dt.date(2025, 3, 2), dt.date(2025, 3, 2))}
+    repeated = budgets.first_breach_days(costs, info, intervals.union(intervals))
+    assert repeated.count() == 4 and repeated.distinct().count() == 2

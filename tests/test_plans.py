@@ -31,11 +31,22 @@ FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "Car
              "BroadcastNestedLoopJoin"]
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_plan_stays_in_the_jvm_without_pairwise_joins(spark, sf0001, name):
+def plan_of(job, spark, data_dir):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        getattr(qc, name)(spark, sf0001).explain("formatted")
-    plan = out.getvalue()
+        job(spark, data_dir).explain("formatted")
+    return out.getvalue()
+
+
+@pytest.mark.parametrize("name", ["cost_agg_day", "failed_query_cost", "budget_first_breach_day", "constraint_audit",
+                                  "department_month_over_month", "unbilled_queries"])
+def test_history_is_scanned_once(spark, sf0001, name):
+    plan = plan_of(getattr(qc, name), spark, sf0001)
+    assert sum("Location:" in line and "query_history" in line for line in plan.splitlines()) == 1
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_plan_stays_in_the_jvm_without_pairwise_joins(spark, sf0001, name):
+    plan = plan_of(getattr(qc, name), spark, sf0001)
     for op in FORBIDDEN:
         assert op not in plan, f"{name} plans {op}"
