@@ -34,7 +34,8 @@ def test_retried_first_run_does_not_duplicate_rows(spark, sf001):
     # The checkpoint of the first run is lost, as if the run stopped just before saving it.
     retry = CostStore(spark, store.root)
     empty_checkpoint = spark.createDataFrame([], "last_processed_date date")
-    empty_checkpoint.write.mode("overwrite").parquet(retry.checkpoint_path)
+    for copy in (retry.checkpoint_path, retry.next_checkpoint_path):
+        empty_checkpoint.write.mode("overwrite").parquet(copy)
     assert retry.read_checkpoint() is None
     daily.run_daily(retry, inputs, AS_OF)
     assert Counter(map(tuple, retry.read_costs().collect())) == expected
