@@ -1,15 +1,15 @@
 """Text probabilities from a hierarchical Pitman-Yor model.
 
-The latest very frequent word of a text is the context of the next one. The
-contexts' restaurants share a parent for all words. Its own parent spells a new
-table's word letter by letter, from restaurants for the last five letters that
-share parents for the last four, and so on down to none. Seating is sampled by
-Gibbs sweeps, and predictive probabilities are averaged over sweeps.
-
-Spark counts every word of the corpus. The models of spelling and of contexts
-have a fixed largest size, whatever the corpus. Frequent words are looked up
-inside the tasks; the others are joined by hash, which spares the shuffle the
-hot keys.
+Every word is the context of the next one; the end of a text is that of the
+next text's first word. The contexts' restaurants share a parent for all words.
+Its own parent spells a new table's word letter by letter, from restaurants for
+the last five letters that share parents for the last four, and so on down to
+none. Seating is sampled, and table counts are averaged over samples.
+
+Spark counts every word and every pair of neighbours, and seats them inside its
+tasks. Only the model of spelling has a fixed largest size. Frequent words and
+pairs are looked up inside the tasks; the others are joined by hash, which
+spares the shuffle the hot keys.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costsplit.llm.words import hash_strings, slices, split_words
+from costsplit.llm.words import hash_strings, mix, slices, split_words
 from costsplit.llm.work import WorkFolder
 
 SYMBOLS = 256  # word boundary, the most frequent characters, and one for all others
@@ -34,10 +34,11 @@ BURN_IN, SAMPLES = 3, 5
 LETTER_DISCOUNT, LETTER_STRENGTH = 0.5, 1.0
 WORD_DISCOUNT, WORD_STRENGTH = 0.6, 10.0
 FREQUENT = 100_000  # words looked up inside tasks (3 MB)
-CONTEXTS = 32  # most frequent words that serve as contexts
-DISHES = 20_000  # most frequent words told apart within a context; all others count as one there
+FREQUENT_PAIRS = 1_000_000  # pairs looked up inside tasks, at most (16 MB)
+SWEEPS = 3  # over all pairs
 CONTEXT_DISCOUNT, CONTEXT_STRENGTH = 0.5, 10.0
 END = ""  # the token that ends a text; no word is empty
+END_HASH = hash_strings(pa.array([END]))[0]
 
 
 def sample_tables(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -160,47 +161,75 @@ class Spelling:
 
 @dataclass
 class Frequent:
-    """The most frequent words: sorted hashes, their ranks, and ``known, base, score`` of each; then what contexts change."""
+    """Sorted hashes of frequent words or pairs, and the values of each."""
 
     hashes: np.ndarray
-    ranks: np.ndarray
     values: np.ndarray
-    gains: np.ndarray | None = None
-
-    def find(self, words: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The hash and place of each distinct word, and whether it is one of these."""
-        own = hash_strings(words.dictionary).view(np.int64) if len(words) else np.zeros(0, np.int64)
-        return own, *_find(self.hashes, own)
-
-    def seats(self, place: np.ndarray, common: np.ndarray, indices: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Context and dish of every word as one number. Context 0 holds words before any frequent one."""
-        rank = np.where(common, self.ranks[place], DISHES)[indices]
-        latest = np.maximum.accumulate(np.where(rank < CONTEXTS, np.arange(len(rank)), -1))
-        latest = np.concatenate([[-1], latest[:-1]])[: len(rank)]
-        begun = latest >= np.repeat(starts[:-1], np.diff(starts))
-        return np.where(begun, rank[latest] + 1, 0) * (DISHES + 1) + np.minimum(rank, DISHES)
-
-
-def fit_contexts(seats: np.ndarray, counts: np.ndarray, parent: np.ndarray) -> np.ndarray:
-    """What each context adds to the log10 probability of each dish, given the dishes' probabilities in the parent."""
-    rng = np.random.default_rng(5)
-    customers = np.zeros((CONTEXTS + 1) * (DISHES + 1), np.int64)
-    customers[seats] = counts
-    taken = np.flatnonzero(customers)
-    customers = customers.reshape(CONTEXTS + 1, -1)
-    used = (customers > 0).sum(axis=1).astype(float)
-    average = np.zeros(customers.shape)
-    for sweep in range(BURN_IN + SAMPLES):
-        tables = np.zeros(customers.size, np.int64)
-        mass = (CONTEXT_STRENGTH + CONTEXT_DISCOUNT * used)[taken // (DISHES + 1)] * parent[taken % (DISHES + 1)]
-        tables[taken] = sample_tables(customers.ravel()[taken], mass, CONTEXT_DISCOUNT, rng)
-        tables = tables.reshape(customers.shape)
-        used = tables.sum(axis=1).astype(float)
-        if sweep >= BURN_IN:
-            rest = (CONTEXT_STRENGTH + CONTEXT_DISCOUNT * used)[:, None] * parent
-            total = CONTEXT_STRENGTH + customers.sum(axis=1, keepdims=True)
-            average += (customers - CONTEXT_DISCOUNT * tables + rest) / total / SAMPLES
-    return np.log10(average / parent).ravel()
+
+    @classmethod
+    def collect(cls, frame: DataFrame, names: list[str]) -> Frequent:
+        found = frame.select("hash", *names).toArrow()
+        hashes = found["hash"].to_numpy()
+        if not len(hashes):  # one that adds nothing, so that every search has a place to end
+            return cls(np.zeros(1, np.int64), np.zeros((1, len(names))))
+        order = np.argsort(hashes)
+        return cls(hashes[order], np.column_stack([found[n].to_numpy() for n in names]).astype(np.float64)[order])
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of each hash, zero where it is not among these, and whether it is."""
+        place, seen = _find(self.hashes, hashes)
+        return np.where(seen[:, None], self.values[place], 0), seen
+
+
+def neighbours(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every token's context and the token itself, as hashes. Each text has one token more than words, its end."""
+    tokens = np.insert(words, starts[1:], END_HASH)
+    return np.concatenate([np.full(1, END_HASH), tokens])[: len(tokens)], tokens
+
+
+def pair_hashes(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return mix(mix(contexts) + tokens).view(np.int64)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch, limit=16 << 20):
+            words, starts = split_words(part.column("text"), lower=True)
+            own = hash_strings(words.dictionary) if len(words) else np.zeros(0, np.uint64)
+            contexts, tokens = neighbours(own[words.indices.to_numpy(zero_copy_only=False)], starts)
+            _, first, n = np.unique(pair_hashes(contexts, tokens), return_index=True, return_counts=True)
+            yield pa.record_batch({"context": contexts[first].view(np.int64), "word": tokens[first].view(np.int64), "n": n})
+
+
+def _seat_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sample the tables of each pair's word in its context's restaurant."""
+    for batch in batches:
+        customers, mass = batch.column("n").to_numpy(), batch.column("mass").to_numpy()
+        rng = np.random.default_rng(len(customers) + int(customers.sum()))
+        seats = [sample_tables(customers, mass, CONTEXT_DISCOUNT, rng) for _ in range(SAMPLES)]
+        yield pa.record_batch({"context": batch.column("context"), "word": batch.column("word"), "n": batch.column("n"), "tables": np.mean(seats, axis=0)})
+
+
+def _pair_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What having been seen in its context adds to the log10 probability of each pair's word."""
+    for batch in batches:
+        context, word, n, tables, mass = (batch.column(c).to_numpy() for c in ("context", "word", "n", "tables", "mass"))
+        gains = np.log10(1 + (n - CONTEXT_DISCOUNT * tables) / mass)
+        yield pa.record_batch({"hash": pair_hashes(context.view(np.uint64), word.view(np.uint64)), "n": n, "score": gains})
+
+
+def _look_up(pairs: DataFrame, key: str, values: DataFrame, value: str) -> DataFrame:
+    """Pairs with a value of the word in column ``key``; frequent words are sent to all tasks instead of shuffled."""
+    values = values.select(F.col("hash").alias(key), value, "frequent")
+    frequent = F.broadcast(values.where("frequent").drop("frequent"))
+    others = pairs.join(frequent.select(key), key, "left_anti").join(values.where("NOT frequent").drop("frequent"), key)
+    return pairs.join(frequent, key).unionByName(others)
+
+
+def _with_mass(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """Pairs with ``mass``, that of opening a table for the word in the context's restaurant."""
+    found = _look_up(_look_up(pairs, "context", words, "opening"), "word", words, "chance")
+    return found.withColumn("mass", F.col("opening") * F.col("chance")).drop("opening", "chance")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,6 +284,16 @@ def letter_counts(words: DataFrame, spelling: Spelling) -> dict[int, tuple[np.nd
     return counts
 
 
+def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    sums = np.cumsum(np.vstack([np.zeros(values.shape[1]), values]), axis=0)
+    return sums[starts[1:]] - sums[starts[:-1]]
+
+
+def _lists(values: np.ndarray, kept: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    bounds = np.concatenate([[0], np.cumsum(kept)])[starts]
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values[kept], pa.int64()))
+
+
 def score_texts(docs: DataFrame, training: Column, work: WorkFolder | None = None) -> DataFrame:
     """Every row's ``doc_id``, whole-text scores and counts under a model of the rows where ``training`` holds.
 
@@ -262,7 +301,7 @@ def score_texts(docs: DataFrame, training: Column, work: WorkFolder | None = Non
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
     (log10 probability with add-one unigrams) and ``score`` (the model's). A null
     text is empty. ``doc_id`` should be unique: rows that repeat one get the sum
-    of their rare words. Other columns are ignored.
+    of their rare words and pairs. Other columns are ignored.
     """
     spark = docs.sparkSession
     work = work or WorkFolder(spark, "language-model")
@@ -283,13 +322,11 @@ def score_texts(docs: DataFrame, training: Column, work: WorkFolder | None = Non
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                customers, spelled = batch.column("count").to_numpy(), batch.column("spelled").to_numpy()
+                customers, spelled = batch.column("customers").to_numpy(), batch.column("spelled").to_numpy()
                 rng = np.random.default_rng(len(customers) + int(customers.sum()))
                 mass = (WORD_STRENGTH + WORD_DISCOUNT * tables) * 10.0**spelled
                 seats = [sample_tables(customers, mass, WORD_DISCOUNT, rng) for _ in range(SAMPLES)]
-                yield pa.record_batch(
-                    {"hash": batch.column("hash"), "count": batch.column("count"), "spelled": batch.column("spelled"), "tables": np.mean(seats, axis=0)}
-                )
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.mean(seats, axis=0))], [*batch.schema.names, "tables"])
 
         return run
 
@@ -300,74 +337,70 @@ def score_texts(docs: DataFrame, training: Column, work: WorkFolder | None = Non
 
     spelled = work.save(vocabulary.mapInArrow(spell, "hash long, count long, spelled double"), "spelled")
     work.drop("words")
-    seated_schema = "hash long, count long, spelled double, tables double"
+    counted = texts.where("training").select("text").mapInArrow(_count_pairs, "context long, word long, n long")
+    counted = counted.groupBy("context", "word").agg(F.sum("n").alias("n"))
+    pairs = work.save(counted.withColumn("tables", F.lit(1.0)), "pairs")
     tables = float(distinct)
-    for _ in range(2):
-        seated = spelled.mapInArrow(seat(tables), seated_schema)
-        tables = seated.agg(F.sum("tables")).first()[0] or 0.0
-    rest = (WORD_STRENGTH + WORD_DISCOUNT * tables) * F.pow(F.lit(10.0), "spelled")
-    chance = (F.col("count") - WORD_DISCOUNT * F.col("tables") + rest) / (WORD_STRENGTH + total)
+    for sweep in range(SWEEPS + 1):
+        if sweep:  # a single customer has a single table
+            again = _with_mass(pairs.where("n > 1").drop("tables"), words).mapInArrow(_seat_pairs, pairs.schema)
+            pairs = work.save(pairs.where("n = 1").unionByName(again), "pairs")
+            work.drop("pairs", keep_last=True)
+        opened = pairs.groupBy(F.col("context").alias("hash")).agg(F.sum("tables").alias("opened"))
+        found = spelled.withColumn("customers", F.col("count")).join(opened, "hash", "left").fillna(0.0, ["opened"])
+        found = work.save(found, "found")
+        seated = found.mapInArrow(seat(tables), "hash long, count long, spelled double, customers long, opened double, tables double")
+        customers, tables = seated.agg(F.coalesce(F.sum("customers"), F.lit(0)), F.coalesce(F.sum("tables"), F.lit(0.0))).first()
+        rest = (WORD_STRENGTH + WORD_DISCOUNT * tables) / (WORD_STRENGTH + customers)
+        chance = (F.col("customers") - WORD_DISCOUNT * F.col("tables")) / (WORD_STRENGTH + customers) + rest * F.pow(F.lit(10.0), "spelled")
+        frequent = F.col("count") * FREQUENT >= total
+        opening = CONTEXT_STRENGTH + CONTEXT_DISCOUNT * F.col("opened")
+        words = seated.select("hash", "count", "spelled", chance.alias("chance"), opening.alias("opening"), (frequent & (F.col("count") > 0)).alias("frequent"))
+        words = work.save(words, "scores")
+        work.drop("scores", keep_last=True)
+        work.drop("found")
+
+    gains = _with_mass(pairs, words).mapInArrow(_pair_gains, "hash long, n long, score double")
+    gains = work.save(gains.withColumn("frequent", F.col("n") * FREQUENT_PAIRS >= total), "gains")
+    work.drop("pairs")
     # a very long unseen word would underflow as a plain probability
-    opened = F.lit(float(np.log10((WORD_STRENGTH + WORD_DISCOUNT * tables) / (WORD_STRENGTH + total)))) + F.col("spelled")
-    score = F.when(F.col("count") > 0, F.log10(chance)).otherwise(opened)
+    score = F.when(F.col("count") > 0, F.log10("chance")).otherwise(F.lit(float(np.log10(rest))) + F.col("spelled"))
+    score += F.log10(F.col("opening") / (CONTEXT_STRENGTH + F.col("count")))  # every token is the context of one other
     base = F.log10((F.col("count") + 1) / F.lit(float(total + distinct + 1)))
-    words = seated.select("hash", (F.col("count") > 0).cast("long").alias("known"), base.alias("base"), score.alias("score"), "count")
-    words = work.save(words, "scores")
-
-    ending = words.where(F.col("hash") == int(hash_strings(pa.array([END])).view(np.int64)[0])).first()
-    top = words.where(F.col("hash") != ending.hash).orderBy(F.desc("count"), "hash").limit(FREQUENT).toArrow().to_pandas()
-    chances = 10.0 ** top["score"].to_numpy()[:DISHES] / (1 - 10.0**ending.score)  # given that the text goes on
-    parent = np.zeros(DISHES + 1)
-    parent[: len(chances)] = chances
-    parent[DISHES] = max(1 - chances.sum(), 1e-9)
-    top = top.reset_index(names="rank").sort_values("hash")
-    words_in_tasks = Frequent(top["hash"].to_numpy(), top["rank"].to_numpy(), top[["known", "base", "score"]].to_numpy(np.float64))
-    if not len(top):  # nothing but empty texts
-        words_in_tasks = Frequent(np.zeros(1, np.int64), np.full(1, DISHES), np.zeros((1, 3)))
-    counter = spark.sparkContext.broadcast(words_in_tasks)  # at most FREQUENT words
-
-    def seat_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, limit=8 << 20):
-                found, starts = split_words(part.column("text"), lower=True)
-                _, place, common = counter.value.find(found)
-                seats = counter.value.seats(place, common, found.indices.to_numpy(zero_copy_only=False), starts)
-                seats, n = np.unique(seats, return_counts=True)
-                yield pa.record_batch({"seat": seats, "n": n})
-
-    seats = texts.where("training").select("text").mapInArrow(seat_words, "seat long, n long")
-    seats = seats.groupBy("seat").agg(F.sum("n").alias("n")).toArrow()  # at most (CONTEXTS + 1) * (DISHES + 1) rows
-    words_in_tasks.gains = fit_contexts(seats["seat"].to_numpy(), seats["n"].to_numpy(), np.maximum(parent, 1e-300))
-    frequent = spark.sparkContext.broadcast(words_in_tasks)
+    words = words.select("hash", (F.col("count") > 0).cast("double").alias("known"), base.alias("base"), score.alias("score"), "frequent")
+    ending = words.where(F.col("hash") == int(END_HASH.view(np.int64))).first()
+    common_words = spark.sparkContext.broadcast(Frequent.collect(words.where("frequent"), ["known", "base", "score"]))
+    common_pairs = spark.sparkContext.broadcast(Frequent.collect(gains.where("frequent"), ["score"]))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 found, starts = split_words(part.column("text"), lower=True)
-                own, place, common = frequent.value.find(found)
                 indices = found.indices.to_numpy(zero_copy_only=False)
-                values = np.where(common[:, None], frequent.value.values[place], 0)[indices]
-                values[:, 2] += frequent.value.gains[frequent.value.seats(place, common, indices, starts)]
-                sums = np.cumsum(np.vstack([np.zeros(3), values]), axis=0)
-                sums = sums[starts[1:]] - sums[starts[:-1]]
-                rare = ~common[indices]
-                bounds = np.concatenate([[0], np.cumsum(rare)])[starts]
+                own = hash_strings(found.dictionary) if len(found) else np.zeros(0, np.uint64)
+                values, common = common_words.value.find(own.view(np.int64))
+                pairs = pair_hashes(*neighbours(own[indices], starts))
+                gained, seen = common_pairs.value.find(pairs)
+                ends = starts + np.arange(len(starts))
+                sums, gained = _sums(values[indices], starts), _sums(gained, ends)
                 yield pa.record_batch(
                     {
                         "doc_id": part.column("doc_id"),
-                        "n_tokens": pa.array(np.diff(starts) + 1, pa.int64()),
+                        "n_tokens": pa.array(np.diff(ends), pa.int64()),
                         "known": sums[:, 0],
                         "base": sums[:, 1],
-                        "score": sums[:, 2],
-                        "rare": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(own[indices[rare]], pa.int64())),
+                        "score": sums[:, 2] + gained[:, 0],
+                        "rare": _lists(own[indices].view(np.int64), ~common[indices], starts),
+                        "rare_pairs": _lists(pairs, ~seen, ends),
                     }
                 )
 
-    schema = "doc_id long, n_tokens long, known double, base double, score double, rare array<long>"
+    schema = "doc_id long, n_tokens long, known double, base double, score double, rare array<long>, rare_pairs array<long>"
     sums = work.save(texts.select("doc_id", "text").mapInArrow(add_up, schema), "sums")
-    rare = sums.select("doc_id", F.explode("rare").alias("hash"))
-    rare = rare.join(words, "hash").groupBy("doc_id").agg(*[F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "score")])
-    result = sums.drop("rare").join(rare, "doc_id", "left")
+    values = words.drop("frequent").unionByName(gains.where("NOT frequent").select("hash", F.lit(0.0).alias("known"), F.lit(0.0).alias("base"), "score"))
+    rare = sums.select("doc_id", F.explode(F.concat("rare", "rare_pairs")).alias("hash"))  # pairs not seen in training add nothing
+    rare = rare.join(values, "hash").groupBy("doc_id").agg(*[F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "score")])
+    result = sums.drop("rare", "rare_pairs").join(rare, "doc_id", "left")
 
     def whole(name: str) -> Column:
         return F.col(name) + F.coalesce(f"rare_{name}", F.lit(0.0)) + F.lit(float(ending[name]))

@@ -42,6 +42,18 @@ def test_held_out_texts_are_likelier_than_under_the_base(spark):
     assert model > base
 
 
+def test_every_word_is_a_context(spark, monkeypatch):
+    names = range(60)
+    rows = [(1000 + i, f"k{i % 60} v{i % 60}", True) for i in range(300)]
+    rows += [(i, f"k{i} v{i}", False) for i in names] + [(100 + i, f"k{i} v{(i + 1) % 60}", False) for i in names]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean")
+    scores = {r.doc_id: r.score for r in lm.score_texts(docs, F.col("training")).collect()}
+    assert all(scores[i] > scores[100 + i] + 0.5 for i in names)
+    monkeypatch.setattr(lm, "FREQUENT", 10)  # from here on words and pairs are joined instead of looked up
+    monkeypatch.setattr(lm, "FREQUENT_PAIRS", 10)
+    assert {r.doc_id: r.score for r in lm.score_texts(docs, F.col("training")).collect()} == pytest.approx(scores, rel=0.03)
+
+
 def test_odd_texts(spark):
     rows = [(1, None, True), (2, "", True), (3, "A a É é \U0001f600", True), (4, "z" * 3000, False), (5, "a " * 50_000, True)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean").withColumn("score", F.lit("clash"))
