@@ -1,9 +1,11 @@
 """URL filtering with rules and a tree of path templates learned per host.
 
-Path segments with many rare values at one place of a host's tree become
-wildcards. Branches whose labelled share of bad pages does not differ from
+Where one place of a host's tree has many segments, those with few pages become
+wildcards; a section with enough pages to be judged by itself stays apart.
+Branches whose labelled share of bad pages does not differ from
 their siblings' are merged and judged together. A template is rejected when its
-smoothed share of bad pages is above one half.
+smoothed share of bad pages is above one half, unless all its bad pages lie in
+one ruled section: these say nothing about pages elsewhere.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LEVELS = 4  # path segments that get a level of their own; deeper ones share the last
-RARE = 0.05  # a segment below this share of its place's pages is a value, not a branch
+RARE, FEW, MANY = 0.05, 30, 20  # a segment with a smaller share and fewer pages than these is a value, not a branch, where there are more segments
 SIMILAR = 1.96  # standard errors by which merged branches may differ
 GOOD_PAGES = 3.0  # good pages assumed for every template before looking at its labels
 
@@ -45,22 +47,26 @@ def learn_templates(pages: DataFrame) -> DataFrame:
     """``pages(host, path, bad)`` with ``template`` and ``rejected``, one row per host and path.
 
     ``bad`` is 1, 0 or null where a page has no label. Null hosts and paths
-    should be empty strings.
+    should be empty strings. An optional number ``section`` says which ruled
+    section gave a page its label; all pages of a path have the same.
     """
-    paths = pages.groupBy("host", "path").agg(F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.sum("bad").alias("bad"))
+    section = F.col("section") if "section" in pages.columns else F.lit(None).cast("int")
+    blocked = F.max(F.when(F.col("bad") == 1, section)).alias("section")
+    paths = pages.groupBy("host", "path").agg(F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.sum("bad").alias("bad"), blocked)
     segment = F.split("path", "/", LEVELS + 1)
     paths = paths.withColumn("segments", segment).withColumn("template", F.lit(""))
     for level in range(1, LEVELS + 1):
         here = F.coalesce(F.get("segments", F.lit(level)), F.lit(""))
         nodes = paths.withColumn("segment", here).groupBy("host", "template", "segment").agg(F.sum("pages").alias("own"))
         place = Window.partitionBy("host", "template")
-        value = (F.col("own") < RARE * F.sum("own").over(place)) & (F.col("segment") != "")
+        value = (F.col("own") < RARE * F.sum("own").over(place)) & (F.col("own") < FEW) & (F.count("*").over(place) > MANY) & (F.col("segment") != "")
         nodes = nodes.select("host", "template", "segment", F.when(value, "*").otherwise(F.col("segment")).alias("branch"))
         paths = paths.withColumn("segment", here).join(nodes, ["host", "template", "segment"])
         longer = F.concat_ws("/", "template", "branch")
         paths = paths.withColumn("template", F.when(F.size("segments") > level, longer).otherwise(F.col("template"))).drop("segment", "branch")
 
-    templates = paths.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
+    sections = F.min("section").alias("first"), F.max("section").alias("last")
+    templates = paths.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"), *sections)
     siblings = Window.partitionBy("host", F.regexp_extract("template", r"(?s)^(.*)/", 1))
     others, others_bad = F.sum("labelled").over(siblings) - F.col("labelled"), F.sum("bad").over(siblings) - F.col("bad")
     pooled = (F.col("bad") + others_bad) / (F.col("labelled") + others)
@@ -69,7 +75,8 @@ def learn_templates(pages: DataFrame) -> DataFrame:
     templates = templates.withColumn("merged", (F.col("labelled") > 0) & (others > 0) & F.coalesce(F.when((F.col("labelled") > 0) & (others > 0), alike), F.lit(False)))
     branch = Window.partitionBy("host", F.regexp_extract("template", r"(?s)^(.*)/", 1), "merged", F.when(~F.col("merged"), F.col("template")))
     purity = F.sum("bad").over(branch) / (F.sum("labelled").over(branch) + GOOD_PAGES)
-    templates = templates.select("host", "template", (purity > 0.5).alias("rejected"))
+    one_section = F.coalesce(F.col("first") == F.col("last"), F.min("first").over(branch) == F.max("last").over(branch), F.lit(False))
+    templates = templates.select("host", "template", ((purity > 0.5) & ~one_section).alias("rejected"))
     return paths.join(templates, ["host", "template"]).select("host", "path", "template", "rejected")
 
 
@@ -87,6 +94,6 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     names, verdicts = F.array(*[F.lit(h + p) for h, p, _ in rules]), F.array(*[F.lit(v) for _, _, v in rules])
     pages = pages.withColumn("rule", F.get(names, "number") if rules else F.lit(None).cast("string"))
     pages = pages.withColumn("ruled", F.get(verdicts, "number") if rules else F.lit(None).cast("string"))
-    learned = learn_templates(pages.select("host", "path", (F.col("ruled") == "block").cast("int").alias("bad")))
+    learned = learn_templates(pages.select("host", "path", (F.col("ruled") == "block").cast("int").alias("bad"), F.col("number").alias("section")))
     verdict = F.coalesce("ruled", F.when(F.col("rejected"), "block").otherwise("allow"))
     return pages.join(learned, ["host", "path"], "left").select("page_id", "host", "path", "rule", "template", verdict.alias("verdict"))

@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from costsplit.llm.jobs import URL_RULES
@@ -36,5 +37,16 @@ def test_templates_of_a_made_up_site(spark):
     assert all(r.template == re.sub("[0-9]+", "*", p) and r.rejected == p.startswith("/spam/") for p, r in learned.items())
 
 
+@pytest.mark.parametrize("blocked", [400, 10])
+def test_a_small_blocked_section_leaves_others_alone(spark, blocked):
+    sections = {"de": blocked, "it": 20} | {f"s{i}": 320 for i in range(30)} | {f"t{i}": 5 for i in range(30)}  # a made-up site
+    rows = [(f"x://example.com/{name}/{name}{i}",) for name, n in sections.items() for i in range(n)]
+    pages = spark.createDataFrame(rows, "url string").withColumn("page_id", F.monotonically_increasing_id())
+    result = judge_urls(pages, URL_RULES).collect()
+    assert len(result) == len(rows)
+    assert all((r.verdict == "block") == r.path.startswith("/de/") for r in result)
+    assert {r.template for r in result if r.path.startswith("/de/")} == {"/de/*" if blocked == 400 else "/*/*"}
+
+
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), URL_RULES).count() == 0
