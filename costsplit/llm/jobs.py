@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from costsplit.llm import byte_pairs
 from costsplit.llm.benchmark_leaks import benchmark_leaks
 from costsplit.llm.language_model import score_texts
 from costsplit.llm.languages import fit_languages, identify_languages
@@ -12,9 +15,12 @@ from costsplit.llm.near_duplicates import near_duplicates
 from costsplit.llm.repeated_passages import remove_repeated_passages
 from costsplit.llm.reply_trees import format_reply_trees, formatted_text, loss_text, read_turns
 from costsplit.llm.source_mix import mix_sources
+from costsplit.llm.token_alignment import align_tokens, pieces_in, with_link_strength
 from costsplit.llm.toxicity import fit_toxicity, score_toxicity
 from costsplit.llm.url_templates import judge_urls
+from costsplit.llm.vector_clusters import cluster_vectors
 from costsplit.llm.vector_search import top_inner_products
+from costsplit.llm.work import WorkFolder
 
 # One crawl supplies a third of all documents; the rest comes from collected sources.
 CRAWL_SOURCES = ["src0"]
@@ -24,6 +30,15 @@ MIX_EPOCHS = 2.0
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
+CLUSTERS, CLUSTER_ROUNDS, CLUSTER_SEED = 8, 10, 3
+DIMENSIONS = 64
+
+
+def tokenizer_file(name: str) -> str:
+    """A public tokenizer's file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -121,3 +136,43 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
         F.sha2("loss", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster, with the cluster's and the whole clustering's summed squared distances, in steps of 1/1024."""
+    scaled = (
+        f"CASE WHEN size(embedding) = {DIMENSIONS} AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"
+        " THEN transform(embedding, x -> floor(1024 * double(x))) END"
+    )
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", F.expr(scaled).alias("vector"))
+    assigned, clusters = cluster_vectors(vectors, CLUSTERS, CLUSTER_ROUNDS, CLUSTER_SEED, WorkFolder(spark, "clusters"))
+    digests = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(clusters.agg(F.sum("inertia")).first()[0]).cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    return assigned.join(F.broadcast(digests), "cluster").select("vec_id", "cluster", "distance", *digests.columns[1:])
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of byte-pair tokens, with digests of the tokens and of the text that they decode to."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    path = tokenizer_file("byte_bpe_50k.json")
+    ids = docs.select("doc_id", byte_pairs.encoder(spark, path)("text").alias("ids"))
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decoder(spark, path)("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, and how usual its pairs of tokens are in the corpus."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    pieces = tokenizer_file("piece_bpe_32k.model")
+    aligned = align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), pieces)
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
+    digests = aligned.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links")
+    return with_link_strength(digests, pieces_in(pieces), WorkFolder(spark, "alignment"))
