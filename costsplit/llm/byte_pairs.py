@@ -9,17 +9,19 @@ search over the sorted keys of all merges.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 
-from costsplit.llm.chunks import cut_texts, gather
-from costsplit.llm.words import slices
+from costsplit.llm.chunks import blocks, cut_texts, gather, replace_column
 
+SLICE_BYTES = 4 << 20  # text whose distinct words are merged together
+DECODED_TOGETHER = 1 << 20  # tokens
 NONE = np.iinfo(np.int32).max  # the rank of a pair that never merges
 
 
@@ -142,11 +144,15 @@ class BytePairs:
 
     def decode(self, ids: np.ndarray, starts: np.ndarray) -> list[str]:
         """The text of each row of ids; ids outside the vocabulary are left out, broken characters become U+FFFD."""
-        known = (ids >= 0) & (ids < self.size)
-        starts = np.concatenate([[0], np.cumsum(known)])[starts]
-        data, ends = gather(self.entries, self.entry_starts, ids[known])
-        data = data.tobytes()
-        return [data[a:b].decode("utf-8", "replace") for a, b in zip(ends[starts[:-1]], ends[starts[1:]], strict=True)]
+        texts = []
+        for first, last in blocks(starts, DECODED_TOGETHER):
+            some = ids[starts[first] : starts[last]]
+            known = (some >= 0) & (some < self.size)
+            counts = np.concatenate([[0], np.cumsum(known)])[starts[first : last + 1] - starts[first]]
+            data, ends = gather(self.entries, self.entry_starts, some[known])
+            data = data.tobytes()
+            texts += [data[a:b].decode("utf-8", "replace") for a, b in itertools.pairwise(ends[counts].tolist())]
+        return texts
 
 
 @functools.lru_cache(maxsize=2)
@@ -155,40 +161,34 @@ def load(definition: str) -> BytePairs:
     return BytePairs(definition)
 
 
-def encoder(spark: SparkSession, path: str):
-    """A function that turns a text column into its token ids (array of int), by the tokenizer file at ``path``.
+def encode_texts(docs: DataFrame, path: str) -> DataFrame:
+    """``docs`` with ``text`` replaced by ``ids``, its tokens by the tokenizer file at ``path`` (array of int).
 
-    A null or empty text has no ids. Strings of special tokens inside a text
+    A null or empty text has no tokens. Strings of special tokens inside a text
     become those tokens, as in the tokenizer itself. The file is read here and
     sent to the tasks, so only the machine that starts the job needs it.
     """
-    definition = _shared(spark, path)
+    definition = _shared(docs, path)
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        parts = []
-        for part in slices(pa.record_batch({"text": texts})):
-            ids, starts = load(definition.value).encode(part.column("text"))
-            parts.append(pa.ListArray.from_arrays(starts.astype(np.int32), pa.array(ids.astype(np.int32))))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+    def make(texts: pa.Array) -> list[pa.Array]:
+        ids, starts = load(definition.value).encode(texts)
+        return [pa.ListArray.from_arrays(starts.astype(np.int32), pa.array(ids.astype(np.int32)))]
 
-    return encode
+    return replace_column(docs, "text", "ids array<int>", make, SLICE_BYTES)
 
 
-def decoder(spark: SparkSession, path: str):
-    """A function that turns a column of token ids back into text; null ids give an empty text."""
-    definition = _shared(spark, path)
+def decode_texts(docs: DataFrame, path: str) -> DataFrame:
+    """``docs`` with ``ids`` turned back into ``text``; null or no ids give an empty text."""
+    definition = _shared(docs, path)
 
-    @F.arrow_udf("string")
-    def decode(rows: pa.Array) -> pa.Array:
-        rows = pa.concat_arrays([rows])
-        sizes = rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-        ids = rows.flatten().fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
-        return pa.array(load(definition.value).decode(ids, np.concatenate([[0], np.cumsum(sizes)])), pa.string())
+    def make(rows: pa.Array) -> list[pa.Array]:
+        sizes = rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        ids = rows.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
+        return [pa.array(load(definition.value).decode(ids, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])), pa.string())]
 
-    return decode
+    return replace_column(docs, "ids", "text string", make)
 
 
-def _shared(spark: SparkSession, path: str):
+def _shared(docs: DataFrame, path: str) -> Broadcast[str]:
     with open(path, encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(file.read())
+        return docs.sparkSession.sparkContext.broadcast(file.read())

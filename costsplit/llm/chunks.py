@@ -6,9 +6,15 @@ puts the texts together from the results.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from costsplit.llm.words import slices
 
 SPACE = 0x20
 # First bytes of the characters outside ASCII that count as white space; texts are not cut next to their neighbours in the code table either.
@@ -18,9 +24,39 @@ SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 def gather(values: np.ndarray, starts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The values of the given rows one after another, and where each starts; row i is ``values[starts[i]:starts[i + 1]]``."""
     sizes = np.diff(starts)[rows]
-    ends = np.cumsum(sizes)
-    at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[:-1][rows] - (ends - sizes), sizes)
-    return values[at], np.concatenate([[0], ends])
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    full = np.flatnonzero(sizes)
+    at = np.ones(ends[-1], np.int32 if len(values) < 1 << 31 else np.int64)
+    if len(full):  # steps of one, and a jump wherever a row begins
+        begin = starts[:-1][rows[full]]
+        at[ends[full]] = begin - np.concatenate([[0], begin[:-1] + sizes[full[:-1]] - 1])
+        np.cumsum(at, out=at)
+    return values[at], ends
+
+
+def blocks(starts: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive rows that hold about ``limit`` values; a longer row stands alone."""
+    start = 0
+    while start < len(starts) - 1:
+        stop = max(int(np.searchsorted(starts, starts[start] + limit, side="right")) - 1, start + 1)
+        yield start, stop
+        start = stop
+
+
+def replace_column(docs: DataFrame, column: str, schema: str, make: Callable[[pa.Array], list[pa.Array]], limit: int | None = None) -> DataFrame:
+    """``docs`` with one column replaced by those of ``schema``, which ``make`` derives from it inside the tasks.
+
+    Other columns with the new names are dropped. Texts meet ``make`` in slices of about ``limit`` bytes.
+    """
+    made = docs.sparkSession.createDataFrame([], schema).schema
+    others = [c for c in docs.columns if c not in [*made.names, column]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, column, limit) if limit else [batch]:
+                yield pa.record_batch([*[part.column(c) for c in others], *make(part.column(column))], [*others, *made.names])
+
+    return docs.select(*others, column).mapInArrow(run, StructType([*docs.select(*others).schema, *made]))
 
 
 def cut_texts(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from costsplit.llm import byte_pairs
 from costsplit.llm.benchmark_leaks import benchmark_leaks
+from costsplit.llm.byte_pairs import decode_texts, encode_texts
 from costsplit.llm.language_model import score_texts
 from costsplit.llm.languages import fit_languages, identify_languages
 from costsplit.llm.near_duplicates import near_duplicates
@@ -159,13 +159,13 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of byte-pair tokens, with digests of the tokens and of the text that they decode to."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     path = tokenizer_file("byte_bpe_50k.json")
-    ids = docs.select("doc_id", byte_pairs.encoder(spark, path)("text").alias("ids"))
-    return ids.select(
+    encoded = encode_texts(docs, path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decoder(spark, path)("ids"), 256).alias("decoded_sha256"),
+        "ids",
     )
+    return decode_texts(encoded, path).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,14 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costsplit.llm.byte_pairs import byte_letters, token_bytes
-from costsplit.llm.chunks import cut_texts, gather
-from costsplit.llm.words import slices
+from costsplit.llm.chunks import cut_texts, gather, replace_column
 from costsplit.llm.work import WorkFolder
 
 SPACE = "▁"  # stands for a space in a sentencepiece vocabulary
 ALIGNED = "n_a long, n_b long, n_groups long, groups string, links array<long>"
 BLOCK = 8192  # chunks that are tokenized at once
-SLICE_BYTES = 16 << 20  # text whose distinct chunks are found together
+SLICE_BYTES = 4 << 20  # text whose distinct chunks are found together
 STRENGTH = "n_links long, n_best long, count_sum long"
 
 
@@ -118,8 +117,8 @@ class Aligner:
             out += [ids, starts, np.where(split, by_bytes, end)]
         return tuple(out)
 
-    def align(self, texts: pa.Array) -> pa.Table:
-        """One row per text: numbers of tokens and groups, the groups as text, and the pairs of tokens that end together."""
+    def align(self, texts: pa.Array) -> list[pa.Array]:
+        """The columns of ``ALIGNED`` for each text."""
         filled = pc.fill_null(texts.cast(pa.large_string()), "")
         empty, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
         chunks, text_starts = cut_texts(pc.binary_join_element_wise(empty, filled, space))
@@ -148,13 +147,13 @@ class Aligner:
         def total(counts: np.ndarray) -> pa.Array:
             return pa.array(np.diff(np.concatenate([[0], np.cumsum(counts[codes])])[starts]), pa.int64())
 
-        return pa.table({
-            "n_a": total(np.diff(a_starts)),
-            "n_b": total(np.diff(b_starts)),
-            "n_groups": pa.array(np.diff(ends[starts]), pa.int64()),
-            "groups": _joined(groups.take(pa.array(codes)), starts, ";"),
-            "links": pa.ListArray.from_arrays(ends[starts].astype(np.int32), pa.array(links, pa.int64())),
-        })
+        return [
+            total(np.diff(a_starts)),
+            total(np.diff(b_starts)),
+            pa.array(np.diff(ends[starts]), pa.int64()),
+            _joined(groups.take(pa.array(codes)), starts, ";"),
+            pa.ListArray.from_arrays(ends[starts].astype(np.int32), pa.array(links, pa.int64())),
+        ]
 
 
 @functools.lru_cache(maxsize=1)
@@ -174,24 +173,9 @@ def align_tokens(docs: DataFrame, byte_level_file: str, sentencepiece_file: str)
     zeros, an empty string and an empty list. Columns of ``docs`` with these
     names are replaced.
     """
-    context = docs.sparkSession.sparkContext
     with open(byte_level_file, encoding="utf-8") as first, open(sentencepiece_file, "rb") as second:
-        files = context.broadcast((first.read(), second.read()))
-    made = [f.split(" ")[0] for f in ALIGNED.split(", ")]
-    others = [c for c in docs.columns if c not in [*made, "text"]]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, limit=SLICE_BYTES):
-                found = load(*files.value).align(part.column("text"))
-                table = pa.table([*[part.column(c) for c in others], *found.columns], [*others, *made])
-                yield from table.combine_chunks().to_batches()
-
-    given = docs.select(*others, "text")
-    schema = given.drop("text").schema
-    for field in docs.sparkSession.createDataFrame([], ALIGNED).schema:
-        schema = schema.add(field)
-    return given.mapInArrow(run, schema)
+        files = docs.sparkSession.sparkContext.broadcast((first.read(), second.read()))
+    return replace_column(docs, "text", ALIGNED, lambda texts: load(*files.value).align(texts), SLICE_BYTES)
 
 
 def pieces_in(sentencepiece_file: str) -> int:
@@ -243,19 +227,12 @@ def with_link_strength(aligned: DataFrame, pieces: int, work: WorkFolder) -> Dat
     highest = np.zeros(pieces, np.int64)
     np.maximum.at(highest, links % pieces, counts)
     table = aligned.sparkSession.sparkContext.broadcast((links, counts, counts == highest[links % pieces]))
-    others = [c for c in aligned.columns if c != "links"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def make(rows: pa.Array) -> list[pa.Array]:
         links, counts, best = table.value
-        for batch in batches:
-            rows = batch.column("links")
-            starts = np.concatenate([[0], np.cumsum(rows.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)])
-            at = np.searchsorted(links, rows.flatten().to_numpy(zero_copy_only=False))
-            sums = [np.diff(np.concatenate([[0], np.cumsum(values[at], dtype=np.int64)])[starts]) for values in (best, counts)]
-            made = [pa.array(x, pa.int64()) for x in (np.diff(starts), *sums)]
-            yield pa.record_batch([*[batch.column(c) for c in others], *made], [*others, "n_links", "n_best", "count_sum"])
-
-    schema = aligned.drop("links").schema
-    for field in aligned.sparkSession.createDataFrame([], STRENGTH).schema:
-        schema = schema.add(field)
-    return aligned.mapInArrow(run, schema)
+        starts = np.concatenate([[0], np.cumsum(rows.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)])
+        at = np.searchsorted(links, rows.flatten().to_numpy(zero_copy_only=False))
+        sums = [np.diff(np.concatenate([[0], np.cumsum(values[at], dtype=np.int64)])[starts]) for values in (best, counts)]
+        return [pa.array(x, pa.int64()) for x in (np.diff(starts), *sums)]
+
+    return replace_column(aligned, "links", STRENGTH, make)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from costsplit.llm.byte_pairs import BytePairs, decoder, encoder
+from costsplit.llm.byte_pairs import BytePairs, decode_texts, encode_texts
 from costsplit.llm.jobs import tokenized_documents
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -39,11 +39,11 @@ def test_ids_and_texts_equal_the_library():
 
 def test_columns_keep_every_row(spark):
     texts = made_up_texts(50)
-    rows = spark.createDataFrame(list(enumerate(texts)), "ids long, text string").repartition(5)
-    found = rows.select("ids", encoder(spark, PATH)("text").alias("tokens")).withColumn("text", decoder(spark, PATH)("tokens"))
-    assert {r.ids: r.text for r in found.collect()} == {i: t or "" for i, t in enumerate(texts)}
-    assert rows.limit(0).select(encoder(spark, PATH)("text")).count() == 0
-    assert rows.limit(1).select(decoder(spark, PATH)(F.lit(None).cast("array<int>"))).first()[0] == ""
+    rows = spark.createDataFrame([(i, t, "replaced") for i, t in enumerate(texts)], "number long, text string, ids string").repartition(5)
+    found = decode_texts(encode_texts(rows, PATH), PATH)
+    assert {r.number: r.text for r in found.collect()} == {i: t or "" for i, t in enumerate(texts)}
+    assert encode_texts(rows.limit(0), PATH).count() == 0
+    assert decode_texts(spark.createDataFrame([(None,), ([],)], "ids array<int>"), PATH).collect() == [("",), ("",)]
 
 
 def test_other_tokenizers_are_refused():
