@@ -65,16 +65,20 @@ def share_percent(weights: Mapping[str, float], user_sums: str, pool_sums: str,
     return _percent(weighted_score(weights, user_sums, pool_maxima), weighted_score(weights, pool_sums, pool_maxima))
 
 
-def pool_sums(statements: DataFrame, metrics: Iterable[str], pool: list[str] = POOL, by: Sequence[str] = ()) -> DataFrame:
-    """One row per pool and user with the metrics' sums of the user (``s_``) and sums and maxima of the pool (``ps_``, ``px_``).
+def user_sums(statements: DataFrame, metrics: Iterable[str], pool: list[str] = POOL, by: Sequence[str] = ()) -> DataFrame:
+    """One row per pool and user with the sum (``s_``) and maximum (``x_``) of each metric.
 
-    ``by`` names columns that split a user's row further.
+    Such rows merge: adding up sums and taking the largest maximum of rows from
+    separate statements gives the row of all of them.
     """
-    metrics = list(metrics)
-    per_user = statements.groupBy(*pool, *USER_KEY, *by).agg(
+    return statements.groupBy(*pool, *USER_KEY, *by).agg(
         *[F.sum(m).alias(f"s_{m}") for m in metrics],
         *[F.max(m).alias(f"x_{m}") for m in metrics],
     )
+
+
+def with_pool_sums(per_user: DataFrame, metrics: Iterable[str], pool: list[str] = POOL, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``user_sums`` with the sums and maxima of their whole pool (``ps_``, ``px_``) instead of the user's maxima."""
     whole = Window.partitionBy(*pool)
     return per_user.select(
         *pool,
@@ -87,6 +91,15 @@ def pool_sums(statements: DataFrame, metrics: Iterable[str], pool: list[str] = P
     )
 
 
+def pool_sums(statements: DataFrame, metrics: Iterable[str], pool: list[str] = POOL, by: Sequence[str] = ()) -> DataFrame:
+    """One row per pool and user with the metrics' sums of the user (``s_``) and sums and maxima of the pool (``ps_``, ``px_``).
+
+    ``by`` names columns that split a user's row further.
+    """
+    metrics = list(metrics)
+    return with_pool_sums(user_sums(statements, metrics, pool, by), metrics, pool, by)
+
+
 def user_shares(prepared: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
     """Each user's score and percent of each pool.
 
@@ -94,7 +107,12 @@ def user_shares(prepared: DataFrame, weights: Mapping[str, float] | None = None)
     including users whose metrics are all NULL or zero (percent 0).
     """
     weights = validate_weights(weights)
-    scored = pool_sums(counted_statements(prepared), weights).select(
+    return shares_of_sums(user_sums(counted_statements(prepared), weights), weights)
+
+
+def shares_of_sums(per_user: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    """The rows of ``user_shares`` from those of ``user_sums``."""
+    scored = with_pool_sums(per_user, weights).select(
         *POOL,
         "user_name",
         "user_id",

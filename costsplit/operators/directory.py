@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from costsplit.functions.dates import MICROS_PER_DAY, month_start
 from costsplit.sources.schemas import USER_INFO_COLUMNS
 
 ENTITY = "department"
@@ -151,3 +152,29 @@ def department_history(account_users: DataFrame, directory_export: DataFrame) ->
         F.col("exported_at").alias("valid_from"),
         F.lead("exported_at").over(w).alias("valid_to"),
     )
+
+
+def membership_costs(costs: DataFrame, history: DataFrame) -> DataFrame:
+    """Monthly costs per department, each day's charged to the department its user belonged to when the day ended (UTC).
+
+    ``history`` has the rows of ``department_history``. Days before a user's
+    first row take that row; costs of users without a row or a department count
+    for the department ''. Costs are summed per user and day first, and each sum
+    meets exactly one row of its user.
+    """
+    per_day = costs.groupBy("user_name", "billing_date", "currency_code").agg(F.sum("dbu_cost").alias("dbu"), F.sum("cloud_cost").alias("cloud"))
+    first = F.row_number().over(Window.partitionBy("user_name").orderBy("valid_from")) == 1
+    since = history.select(F.col("user_name").alias("member"), "department", F.when(~first, F.col("valid_from")).alias("since"), "valid_to")
+    day_end = F.timestamp_micros((F.unix_date("billing_date") + 1).cast("long") * MICROS_PER_DAY)
+    belongs = (F.col("user_name") == F.col("member")) & (F.col("since").isNull() | (F.col("since") < day_end)) & (
+        F.col("valid_to").isNull() | (F.col("valid_to") >= day_end)
+    )
+
+    def money(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("decimal(38,2)").alias(f"{column}_cost")
+
+    return (
+        per_day.join(since, belongs, "left")
+        .groupBy(F.coalesce("department", F.lit("")).alias("department"), month_start("billing_date").alias("month"), "currency_code")
+        .agg(money("dbu"), money("cloud"))
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costsplit.functions.dates import as_date, utc_date
@@ -114,3 +114,47 @@ def price_overlaps(list_prices: DataFrame, as_of: dt.date | str) -> DataFrame:
         F.col("b_ord.price_start_time").alias("second_start"),
         (F.datediff(F.least("a_e", "b_e"), F.greatest("a_s", "b_s")) + 1).cast("int").alias("overlap_days"),
     )
+
+
+def price_periods(list_prices: DataFrame) -> DataFrame:
+    """List prices as periods that don't overlap: ``period_start`` (included) to ``period_end`` (excluded, NULL when open).
+
+    Where several prices are in force, the one that started last gives the
+    period's price. Only the price list, which is small, is compared with itself.
+    """
+    prices = list_prices.select(*PRICE_KEY, "price_start_time", "price_end_time", F.col("pricing.default").alias("pricing"))
+    bounds = prices.select(*PRICE_KEY, F.explode(F.array("price_start_time", "price_end_time")).alias("period_start"))
+    later = Window.partitionBy(*PRICE_KEY).orderBy("period_start")
+    periods = bounds.where("period_start IS NOT NULL").distinct().withColumn("period_end", F.lead("period_start").over(later))
+    start = F.col("period_start")
+    in_force = (F.col("price_start_time") <= start) & (F.col("price_end_time").isNull() | (F.col("price_end_time") > start))
+    return (
+        periods.join(prices, PRICE_KEY)
+        .where(in_force)
+        .groupBy(*PRICE_KEY, "period_start", "period_end")
+        .agg(F.max(F.struct("price_start_time", "pricing"))["pricing"].alias("pricing"))
+    )
+
+
+def price_at_use(billing_usage: DataFrame, list_prices: DataFrame, as_of: dt.date | str, unit: str = "DBU") -> DataFrame:
+    """Each warehouse's daily bill by the day's price and by the price in force when each record started.
+
+    A row appears when either way finds a price; a missing or NULL one adds 0.
+    """
+    keys = ["account_id", "workspace_id", "warehouse_id", "billing_date", "cloud", "currency_code"]
+    record = ["account_id", "cloud", "sku_name"]
+    usage = billing_usage.where(
+        (F.col("usage_unit") == unit) & F.col("usage_metadata.warehouse_id").isNotNull() & (F.col("usage_date") < F.lit(as_date(as_of)))
+    ).select(
+        *record, "workspace_id", F.col("usage_metadata.warehouse_id").alias("warehouse_id"), F.col("usage_date").alias("billing_date"),
+        "usage_start_time", "usage_quantity",
+    )
+    zero, amount = F.lit(0).cast("decimal(38,6)"), F.coalesce(F.col("usage_quantity") * F.col("pricing"), F.lit(0)).cast("decimal(38,6)")
+    calendar = price_calendar(list_prices, as_of).where(F.col("usage_unit") == unit)
+    by_day = usage.join(calendar, [*record, "billing_date"]).select(*keys, amount.alias("day_cost"), zero.alias("use_cost"))
+    periods = price_periods(list_prices).where(F.col("usage_unit") == unit)
+    start = F.col("usage_start_time")
+    in_force = (start >= F.col("period_start")) & (F.col("period_end").isNull() | (start < F.col("period_end")))
+    by_use = usage.join(periods, record).where(in_force).select(*keys, zero.alias("day_cost"), amount.alias("use_cost"))
+    sums = by_day.unionByName(by_use).groupBy(*keys).agg(*[F.sum(c).cast("decimal(38,6)").alias(c) for c in ("day_cost", "use_cost")])
+    return sums.withColumn("difference", (F.col("use_cost") - F.col("day_cost")).cast("decimal(38,6)"))

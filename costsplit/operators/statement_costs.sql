@@ -1,8 +1,8 @@
--- Each counted statement's unrounded share of its pool's bill, with its status.
+-- Each counted statement's unrounded share of its pool's bill, with its status and text.
 WITH h AS (
     SELECT statement_id, executed_by, executed_by_user_id, account_id, workspace_id,
            compute.warehouse_id AS warehouse_id, CAST(timezone('UTC', end_time) AS DATE) AS billing_date,
-           execution_status,
+           execution_status, statement_text,
            total_task_duration_ms AS m1, execution_duration_ms AS m2, compilation_duration_ms AS m3
     FROM query_history
     WHERE compute.warehouse_id IS NOT NULL AND CAST(timezone('UTC', end_time) AS DATE) < DATE '2025-04-01'
@@ -56,7 +56,7 @@ SELECT s.statement_id, s.executed_by AS user_name, s.executed_by_user_id AS user
        s.share_percent * CAST(b.quantity AS DOUBLE) / 100e0 AS dbu,
        s.share_percent * CAST(b.amount AS DOUBLE) / 100e0 AS dbu_cost,
        s.share_percent * CAST(i.cost AS DOUBLE) / 100e0 AS cloud_cost,
-       s.execution_status
+       s.execution_status, s.statement_text
 FROM shared s
 JOIN bill b
   ON s.account_id = b.account_id AND s.workspace_id = b.workspace_id AND s.warehouse_id = b.warehouse_id

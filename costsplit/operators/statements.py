@@ -10,9 +10,10 @@ join is split by the skew-join optimisation.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costsplit.functions.dates import month_start
@@ -137,3 +138,34 @@ def failed_query_cost(
             F.coalesce(F.sum(F.when(F.col("failed"), cost).otherwise(F.lit(0.0))), F.lit(0.0)).alias("failed_dbu_cost"),
         )
     )
+
+
+def statement_template(text: Column) -> Column:
+    """A statement without what differs between its runs: literals, spacing and the case of A-Z."""
+    text = F.regexp_replace(text, "'[^']*'", "?")
+    text = F.regexp_replace(text, "(?<![A-Za-z0-9_])[0-9]+(?![A-Za-z0-9_])", "?")
+    text = F.trim(F.regexp_replace(text, "[ \\t\\r\\n]+", " "))
+    text = F.regexp_replace(text, r"\?(?: ?, ?\?)+", "?")  # a list of literals, however long
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def recurring_costs(
+    prepared: DataFrame, priced: DataFrame, infra_daily: DataFrame | None, weights: Mapping[str, float] | None = None
+) -> DataFrame:
+    """Runs, users and unrounded cost per statement template and currency.
+
+    Statements are summed up per pool, user and template before they meet the
+    bills, because a statement's cost is linear in its metrics.
+    """
+    weights = validate_weights(weights)
+    stmts = counted_statements(prepared).select(
+        *POOL, "executed_by", "executed_by_user_id", *weights, statement_template(F.col("statement_text")).alias("template"), F.lit(1).alias("runs")
+    )
+    sums = pool_sums(stmts, [*weights, "runs"], by=["template"])
+    pool_score = weighted_score(weights, "ps", "px")
+    share = F.when(pool_score == 0, F.lit(0.0)).otherwise(weighted_score(weights, "s", "px") / pool_score)
+    shares = sums.select(*POOL, "user_name", "template", F.col("s_runs").alias("runs"), share.alias("share"))
+    bill = F.coalesce(F.col("amount").cast("double"), F.lit(0.0)) + F.coalesce(F.col("cost").cast("double"), F.lit(0.0))
+    return with_bills(shares, pool_bill(priced), infra_daily).groupBy("template", "currency_code").agg(
+        F.sum("runs").alias("runs"), F.count_distinct("user_name").alias("users"), F.sum(F.col("share") * bill).alias("total_cost")
+    )

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from costsplit.functions.dates import as_date
 from costsplit.operators.allocation import cost_agg_day
+from costsplit.operators.prepare import history_prepared
+from costsplit.plans.restatement import StatementSums
 from costsplit.plans.store import CostStore
 from costsplit.session import shared_dir
 from costsplit.sources.readers import Inputs
@@ -40,9 +42,13 @@ def run_daily(
     inputs: Inputs,
     as_of: dt.date | str,
     weights: Mapping[str, float] | None = None,
+    sums: StatementSums | None = None,
 ) -> RunResult:
     """Allocate the closed days after the stored checkpoint and store them.
 
+    With ``sums``, the statements are first summed up and kept there, so that
+    these days can be restated once their history has expired.
+
     The result is checkpointed to shared storage once, so the write and the
     list of days written read the same materialised rows instead of
     recomputing the allocation, and lineage stays short if an executor is
@@ -50,7 +56,11 @@ def run_daily(
     """
     shared_dir(store.spark)  # a local session without a checkpoint folder gets one
     after = store.read_checkpoint()
-    costs = cost_agg_day(inputs, as_of, weights, after=after)
+    if sums is None:
+        costs = cost_agg_day(inputs, as_of, weights, after=after)
+    else:
+        summed = sums.replace(history_prepared(inputs.query_history, as_of, after), after)
+        costs = sums.allocate(inputs, as_of, weights, after, summed)
     materialised = costs.checkpoint(eager=True)
     days = sorted(r[0] for r in materialised.select("billing_date").distinct().collect() if r[0] is not None)
     if not days:

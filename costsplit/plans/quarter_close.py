@@ -12,6 +12,7 @@ folder and return what they stored.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from costsplit.operators import (
     statements,
     what_if,
 )
-from costsplit.plans import catalog, daily, deliveries
+from costsplit.plans import active_users, catalog, daily, dashboard, deliveries
 from costsplit.plans.store import CostStore
 from costsplit.session import new_work_dir
 from costsplit.sources import ingest as ingest_mod
@@ -216,10 +217,8 @@ def catalog_chargeback_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(store.table_name).select(*COST_AGG_DAY_COLUMNS)
 
 
-def chargeback_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the first two months, then everything, and allocate after each delivery; returns the stored costs."""
-    root = new_work_dir(spark, "deliveries")
-    store = CostStore(spark, root)
+def _deliver(spark: SparkSession, data_dir: str, store: CostStore) -> Iterator[list[dt.date]]:
+    """Load the first two months, then everything; yields the days allocated after each delivery."""
     everything = {name: ingest_mod.read_raw(spark, data_dir, name) for name in deliveries.DELIVERED}
     first_day = CHECKPOINT + dt.timedelta(days=1)
     early = {
@@ -228,11 +227,34 @@ def chargeback_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     prices = read_input(spark, data_dir, "list_prices")
     for delivery, as_of in ((early, first_day), (everything, AS_OF)):
-        deliveries.load(spark, delivery, root)
-        deliveries.allocate_changed_days(store, prices, root, as_of, WEIGHTS)
+        deliveries.load(spark, delivery, store.root)
+        yield deliveries.allocate_changed_days(store, prices, store.root, as_of, WEIGHTS)
+
+
+def chargeback_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the first two months, then everything, and allocate after each delivery; returns the stored costs."""
+    store = CostStore(spark, new_work_dir(spark, "deliveries"))
+    for _ in _deliver(spark, data_dir, store):
+        pass
     return store.read_costs()
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the dashboard's stored monthly totals current after each of two deliveries; returns them."""
+    board = dashboard.Dashboard(CostStore(spark, new_work_dir(spark, "dashboard")))
+    for _ in _deliver(spark, data_dir, board.store):
+        board.refresh(_user_info(spark, data_dir))
+    return board.read()
+
+
+def active_users_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of users active in the last 7 and 28 days, per day and dashboard filter value, from stored bitmaps."""
+    users = active_users.ActiveUsers(CostStore(spark, new_work_dir(spark, "active-users")))
+    run = daily.run_daily(users.store, _inputs(spark, data_dir), AS_OF, WEIGHTS)
+    users.refresh(_user_info(spark, data_dir), run.days_written)
+    return users.trailing(AS_OF - dt.timedelta(days=1))
+
+
 # Input preparation.
 
 
@@ -262,6 +284,11 @@ def usage_priced(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.usage_priced(usage, calendar)
 
 
+def price_at_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each warehouse's daily bill by the day's price beside the one by the price at each record's start."""
+    return pricing.price_at_use(read_input(spark, data_dir, "billing_usage"), read_input(spark, data_dir, "list_prices"), AS_OF)
+
+
 def unpriced_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     usage = prepare.usage_daily(read_input(spark, data_dir, "billing_usage"))
     calendar = pricing.price_calendar(read_input(spark, data_dir, "list_prices"), AS_OF)
@@ -325,6 +352,11 @@ def user_department_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def department_cost_by_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly costs of each department for the days on which its users belonged to it."""
+    return directory.membership_costs(_costs(spark, data_dir), user_department_history(spark, data_dir))
+
+
 # Budgets.
 
 
@@ -475,6 +507,12 @@ def query_cost_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.statement_costs(_prepared(spark, data_dir), priced, infra, WEIGHTS)
 
 
+def recurring_statement_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost of all runs of statements that differ only in literals, spacing or letter case."""
+    priced, infra = allocation.bill_inputs(_inputs(spark, data_dir), AS_OF)
+    return statements.recurring_costs(_prepared(spark, data_dir), priced, infra, WEIGHTS)
+
+
 def failed_query_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     priced, _ = allocation.bill_inputs(_inputs(spark, data_dir), AS_OF)
     return statements.failed_query_cost(_prepared(spark, data_dir), priced, WEIGHTS)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+DELIVERED = ["query_history", "billing_usage", "cloud_infra_cost"]
 SQL_DIR = Path(__file__).parent / "operators"
 
 # Results each statement refers to by name. Names that are not keys here
@@ -96,6 +97,16 @@ DEPENDS: dict[str, list[str]] = {
     "missed_late_history": [],
     "cost_by_sku_monthly": ["price_calendar", "usage_priced"],
     "warehouse_utilisation_daily": [],
+    "price_at_use": ["price_calendar"],
+    "department_cost_by_membership": ["cost_agg_day", "user_department_history"],
+    "active_users_trailing": ["cost_agg_day", "user_directory_load", "cost_detail"],
+    "recurring_statement_cost": ["price_calendar", "statement_costs"],
+}
+
+# Results from inputs in which rows equal in every column count once.
+DISTINCT_INPUTS = {
+    "dashboard_refresh": ["cost_agg_day", "user_directory_load", "cost_detail"],
+    "chargeback_from_deliveries": ["cost_agg_day"],
 }
 
 # Results that are the same rows as another one.
@@ -105,6 +116,7 @@ SAME_AS: dict[str, str] = {
     "chargeback_reprocess": "cost_agg_day",
     "chargeback_restart": "cost_agg_day",
     "streaming_chargeback": "cost_agg_day",
+    "chargeback_from_deliveries": "cost_agg_day",
     "streaming_budget_alerts": "budget_alerts",
     "streaming_history_ingest": "query_history_ingest",
     "streaming_usage_daily": "usage_daily",
@@ -122,11 +134,12 @@ def _text(name: str) -> str:
 def assemble(name: str) -> str:
     """The statement for ``name`` with every result it uses inlined as a CTE."""
     body_name = SAME_AS.get(name, name)
-    deps = DEPENDS.get(body_name, [])
+    deps = DISTINCT_INPUTS.get(name) or DEPENDS.get(body_name, [])
     body = _text(body_name)
     if not deps:
         return body
-    ctes = ",\n".join(f"{dep} AS (\n{_text(dep)}\n)" for dep in deps)
+    once = [f"{table} AS (SELECT DISTINCT * FROM main.{table})" for table in DELIVERED if name in DISTINCT_INPUTS]
+    ctes = ",\n".join([*once, *[f"{dep} AS (\n{_text(dep)}\n)" for dep in deps]])
     if body[:5].upper() == "WITH ":
         return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"
@@ -135,7 +148,7 @@ def assemble(name: str) -> str:
 def reference_sql() -> dict[str, str]:
     """Every available reference statement, by job name."""
     out = {}
-    for name in DEPENDS:
+    for name in DEPENDS | DISTINCT_INPUTS:
         body_name = SAME_AS.get(name, name)
         if (SQL_DIR / f"{body_name}.sql").exists():
             out[name] = assemble(name)
