@@ -53,3 +53,35 @@ def test_each_run_is_visible_by_name(spark, sf0001):
 def test_catalog_job_equals_one_allocation(spark, odd):
     found, expected = qc.catalog_chargeback_run(spark, odd), qc.cost_agg_day(spark, odd)
     assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
+def earlier_table(spark, root, database, columns):
+    """A stored table of one day, made up for the test."""
+    spark.sql(f"CREATE DATABASE {database}")
+    spark.sql(f"CREATE TABLE {database}.cost_agg_day ({columns}, billing_date date) USING parquet PARTITIONED BY (billing_date) LOCATION '{root}/cost_agg_day'")
+    spark.sql(f"INSERT INTO {database}.cost_agg_day (user_name, billing_date) VALUES ('earlier', DATE '2025-01-05')")
+    CostStore(spark, root).save_checkpoint("2025-03-01")
+
+
+def test_earlier_table_gains_columns(spark, sf0001):
+    root = new_work_dir(spark, "test-upgrade")
+    earlier_table(spark, root, "chargeback_earlier", "note string, user_name string, dbu decimal(38,2), dbu_contribution_percent decimal(20,15)")
+    for _ in range(2):
+        store = open_store(spark, "chargeback_earlier", root)
+        daily.run_daily(store, read_allocation_inputs(spark, sf0001), "2025-04-01")
+    stored = spark.table("chargeback_earlier.cost_agg_day")
+    assert [(r.user_name, r.note, r.dbu_cost) for r in stored.where("billing_date <= '2025-03-01'").collect()] == [("earlier", None, None)]
+    expected = cost_agg_day(read_allocation_inputs(spark, sf0001), "2025-04-01", after="2025-03-01")
+    found = store.read_costs().where("billing_date > '2025-03-01'")
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect())) != []
+    assert stored.where("billing_date > '2025-03-01' AND note IS NULL").count() == expected.count()
+
+
+def test_column_that_does_not_fit_stops_the_job(spark):
+    root = new_work_dir(spark, "test-upgrade")
+    earlier_table(spark, root, "chargeback_misfit", "user_name string, dbu_cost date")
+    before = spark.table("chargeback_misfit.cost_agg_day").schema
+    with pytest.raises(ValueError, match="dbu_cost is date"):
+        open_store(spark, "chargeback_misfit", root)
+    assert spark.table("chargeback_misfit.cost_agg_day").schema == before
+    assert spark.table("chargeback_misfit.cost_agg_day").count() == 1 and CostStore(spark, root).read_checkpoint() == dt.date(2025, 3, 1)

@@ -21,6 +21,8 @@ WRITERS = {
     "cost_center_invoices",
     "catalog_chargeback_run",
     "chargeback_from_deliveries",
+    "dashboard_refresh",
+    "active_users_trailing",
 }
 JOBS = sorted(
     name
