@@ -19,6 +19,8 @@ ENTITY = "department"
 DEPARTMENT_ATTRIBUTE = "extensionAttribute2"
 COST_CENTER_ATTRIBUTE = "extensionAttribute3"
 
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 # The three demo departments, in the order the hash picks them.
 DEMO_DEPARTMENTS = ["R&D", "FE", "PS"]
 
@@ -38,8 +40,18 @@ def parse_exports(directory_export: DataFrame, attribute: str = DEPARTMENT_ATTRI
 
     Parsed rows carry ``principal`` (userPrincipalName), ``display`` and the
     trimmed ``department`` (``attribute`` of onPremisesExtensionAttributes),
-    NULL when missing.
+    NULL when missing. Of a key that an object repeats, the last value counts.
     """
+    settings = directory_export.sparkSession.conf
+    before = settings.get(REPEATED_KEYS)
+    settings.set(REPEATED_KEYS, "true")  # Spark fixes this choice when the columns below are named
+    try:
+        return _parse(directory_export, attribute)
+    finally:
+        settings.set(REPEATED_KEYS, before)
+
+
+def _parse(directory_export: DataFrame, attribute: str) -> tuple[DataFrame, DataFrame]:
     # As the only element of an array, a value followed by other text is not valid either.
     alone = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
     doc = F.when(F.try_variant_get(alone, "$[1]", "variant").isNull(), F.try_variant_get(alone, "$[0]", "variant"))

@@ -38,6 +38,7 @@ from costsplit.plans.store import CostStore
 from costsplit.session import new_work_dir
 from costsplit.sources import ingest as ingest_mod
 from costsplit.sources.readers import (
+    INPUT_NAMES,
     path_exists,
     read_allocation_inputs,
     read_input,
@@ -70,7 +71,6 @@ DASHBOARD_FILTERS = {
 FACET_FILTERS = {"cloud": "AZURE", "date_from": dt.date(2025, 2, 1), "date_to": dt.date(2025, 2, 28)}
 
 WEIGHTS = DEFAULT_WEIGHTS
-INPUT_NAMES = ["query_history", "billing_usage", "list_prices", "cloud_infra_cost"]
 
 
 # Shared building blocks.

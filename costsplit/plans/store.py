@@ -108,11 +108,13 @@ class CostStore:
     # Checkpoint.
 
     def read_checkpoint(self) -> dt.date | None:
-        path = next((p for p in (self.next_checkpoint_path, self.checkpoint_path) if path_exists(self.spark, f"{p}/_SUCCESS")), None)
-        if path is None:
+        return self._stored_checkpoint(self.next_checkpoint_path) or self._stored_checkpoint(self.checkpoint_path)
+
+    def _stored_checkpoint(self, path: str) -> dt.date | None:
+        """The row under ``path``; None when there is none, as after a stop while it was written."""
+        if not path_exists(self.spark, path):
             return None
-        row = self.spark.read.schema(CHECKPOINT).parquet(path).agg(F.max("last_processed_date")).first()
-        return row[0] if row else None
+        return self.spark.read.schema(CHECKPOINT).parquet(path).agg(F.max("last_processed_date")).first()[0]
 
     def save_checkpoint(self, day: dt.date | str | None) -> None:
         """Store ``day`` as the only checkpoint row; None leaves the checkpoint alone.
@@ -122,7 +124,7 @@ class CostStore:
         """
         if day is None:
             return
-        if not path_exists(self.spark, f"{self.checkpoint_path}/_SUCCESS"):
+        if self._stored_checkpoint(self.checkpoint_path) is None:
             self._write_checkpoint(self.read_checkpoint(), self.checkpoint_path)
         self._write_checkpoint(as_date(day), self.next_checkpoint_path)
         self._write_checkpoint(as_date(day), self.checkpoint_path)

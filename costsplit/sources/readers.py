@@ -55,6 +55,9 @@ class Inputs:
     cloud_infra_cost: DataFrame
 
 
+INPUT_NAMES = [f.name for f in fields(Inputs)]
+
+
 def read_allocation_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     return Inputs(
         query_history=read_input(spark, data_dir, "query_history"),

@@ -28,3 +28,16 @@ def test_job_writes_its_result(spark, sf0001, tmp_path):
     assert spark.read.parquet(out).columns == ["currency_code", "total_cost"]
     with pytest.raises(Exception):
         main(["job", "total_cost", "--data", sf0001, "--out", out])
+
+
+def test_daily_run_on_named_tables(spark, sf0001, tmp_path, capsys):
+    names = ["query_history", "billing_usage", "list_prices", "cloud_infra_cost"]
+    for name in names:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").createOrReplaceTempView(f"cli_{name}")
+    tables = [part for name in names for part in ("--table", f"{name}=cli_{name}")]
+    command = ["daily", "--store", str(tmp_path / "store"), "--database", "chargeback_cli", "--as-of", "2025-02-01"]
+    assert main([*command, *tables]) == 0
+    assert capsys.readouterr().out.startswith("checkpoint None -> 2025-01-31")
+    assert spark.table("chargeback_cli.cost_agg_day").count() > 0
+    with pytest.raises(SystemExit):
+        main([*command, *tables[:2]])

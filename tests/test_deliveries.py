@@ -48,8 +48,8 @@ def test_rounded_numbers_are_quarantined(spark, sf0001):
     assert (valid.count(), quarantine.count()) == (0, 3)
 
 
-def test_json_followed_by_other_text_is_not_valid(spark):
-    payloads = ['{"userPrincipalName": "a"}', '{"a":1} x', '{"a":1}, {"a":2}', '{"a":', ""]  # made up for the test
+def test_json_with_repeated_keys_but_without_other_text_is_valid(spark):
+    payloads = ['{"userPrincipalName": "b", "userPrincipalName": "a"}', '{"a":1} x', '{"a":1}, {"a":2}', '{"a":', ""]  # made up for the test
     exports = spark.createDataFrame([(str(i), dt.datetime(2025, 1, 1), p) for i, p in enumerate(payloads)], "object_id string, exported_at timestamp, payload string")
     good, quarantine = parse_exports(exports)
     assert [r.principal for r in good.collect()] == ["a"] and quarantine.count() == 4
@@ -85,6 +85,20 @@ def test_a_stop_while_saving_leaves_a_readable_checkpoint(spark, tmp_path, monke
     assert store.read_checkpoint() == dt.date(2025, 1, 2)
 
 
+def test_checkpoint_is_found_without_success_markers(spark, tmp_path):
+    markers = "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set(markers.removeprefix("spark.hadoop."), "false")
+    try:
+        store = CostStore(spark, str(tmp_path))
+        for day in (dt.date(2025, 1, 1), dt.date(2025, 1, 3), dt.date(2025, 1, 2)):
+            store.save_checkpoint(day)
+            assert store.read_checkpoint() == day
+        assert not list(tmp_path.glob("*/_SUCCESS"))
+    finally:
+        settings.unset(markers.removeprefix("spark.hadoop."))
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_deliveries_end_in_one_allocation_of_distinct_rows(spark, folder, request):
     data_dir = request.getfixturevalue(folder)
