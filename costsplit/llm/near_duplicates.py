@@ -14,11 +14,11 @@ which are then settled on the full shingle sets of the whole texts.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costsplit.llm.components import connected_components
@@ -30,6 +30,7 @@ DEPTH = 6
 MIN_PREFIX = 3
 REACH = 512  # neighbours looked at to each side in one order; the clusters are settled exactly afterwards
 LOOSE = 0.55  # agreement of signatures; links have 0.75, about 4.5 standard deviations above
+FILTER_BITS = 1 << 26
 BLOCK = 1024  # members compared at once; larger clusters are compared by pairs of blocks
 
 
@@ -170,6 +171,30 @@ def _settle(table: pa.Table) -> pa.Table:
     return pa.table({"a": ids, "b": reached})
 
 
+def _probably_in(members: DataFrame) -> Callable[[Column], Column]:
+    """A test for ids: true for every ``doc_id`` of ``members`` and, while these are few, false for nearly all others.
+
+    One bit per hash value, ``FILTER_BITS`` in all, so its size doesn't grow
+    with the corpus.
+    """
+
+    def place(doc_id: Column) -> Column:
+        return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS)) + 1
+
+    parts = members.select(place(F.col("doc_id")).alias("at")).groupBy(F.bitmap_bucket_number("at").alias("bucket"))
+    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for row in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")).collect():
+        bits[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
+    filled = members.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    @F.arrow_udf("boolean")
+    def found(places: pa.Array) -> pa.Array:
+        at = places.fill_null(1).to_numpy(zero_copy_only=False) - 1
+        return pa.array((filled.value[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    return lambda doc_id: found(place(doc_id))
+
+
 def near_duplicates(docs: DataFrame, work: WorkFolder | None = None) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs(doc_id, text)``.
 
@@ -203,8 +228,10 @@ def near_duplicates(docs: DataFrame, work: WorkFolder | None = None) -> DataFram
     members = members.where("blocks = 1 OR own <> other").select("doc_id", "cluster", "blocks", pair.alias("pair"))
     small = F.pmod(F.xxhash64("cluster"), F.lit(max(64, loose.count() // 256)))
     bins = F.when(F.col("blocks") > 1, F.xxhash64("cluster", "pair")).otherwise(small)
+    # Few texts have near duplicates, and only those should travel to the join.
     settled = (
-        described.join(members, "doc_id")
+        described.where(_probably_in(loose)(F.col("doc_id")))
+        .join(members, "doc_id")
         .select("doc_id", "text", "cluster", "pair", bins.alias("bin"))
         .groupBy("bin")
         .applyInArrow(_settle, "a long, b long")
