@@ -155,7 +155,7 @@ def start_chargeback(
     clock: dt.date | str | Callable[[], dt.date],
     weights: Mapping[str, float] | None = None,
     on_update: Callable[[SparkSession], None] | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     available_now: bool = True,
     partitions: int | None = None,
 ) -> StreamingQuery:
@@ -164,6 +164,8 @@ def start_chargeback(
     ``on_update`` runs after every micro-batch that changed the cost table,
     for consumers such as alerts. A continuous query needs a ``clock`` that
     advances: a function that returns the current day, such as ``date.today``.
+    Each trigger takes up to ``max_files_per_trigger`` new files per source and
+    restates a day once, however many of them touch it.
     """
     weights = validate_weights(weights)
     today = clock if callable(clock) else lambda: as_date(clock)

@@ -63,7 +63,11 @@ def start_usage_daily(
     totals = usage_daily(records)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_totals(batch.sparkSession, paths.output, batch)
+        batch.persist()  # the totals come from state that is slow to read
+        try:
+            upsert_totals(batch.sparkSession, paths.output, batch)
+        finally:
+            batch.unpersist()
 
     writer = (
         totals.writeStream.outputMode("update")
