@@ -23,11 +23,12 @@ def test_rules_and_parts(spark, odd):
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
     pages = pages.union(spark.read.parquet(f"{odd}/pages.parquet").select(F.col("page_id") + 1000, "url")).withColumn("host", F.lit("clash"))
     given = sorted((r.page_id or 0, *parts(r.url)) for r in pages.collect())
-    result = sorted(((r.page_id or 0, r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages, URL_RULES).collect()), key=str)
-    assert [r[:3] for r in sorted(result, key=lambda r: r[:3])] == given
-    for _, host, path, rule, verdict in result:
-        fits = [(len(h + p), h + p, v) for h, p, v in URL_RULES if (host == h or host.endswith("." + h)) and path.startswith(p)]
-        assert (rule, verdict) == (max(fits)[1:] if fits else (None, "allow"))
+    judged = judge_urls(pages, URL_RULES).collect()
+    assert sorted((r.page_id or 0, r.host, r.path) for r in judged) == given
+    for r in judged:
+        fits = [(len(h + p), h + p, v) for h, p, v in URL_RULES if (r.host == h or r.host.endswith("." + h)) and r.path.startswith(p)]
+        assert r.rule == (max(fits)[1] if fits else None)
+        assert r.verdict == max(fits)[2] if fits else r.verdict in ("allow", "block")
 
 
 def test_templates_of_a_made_up_site(spark):
@@ -48,5 +49,23 @@ def test_a_small_blocked_section_leaves_others_alone(spark, blocked):
     assert {r.template for r in result if r.path.startswith("/de/")} == {"/de/*" if blocked == 400 else "/*/*"}
 
 
+def test_templates_block_pages_without_a_rule(spark):
+    """A path without its first slash is under no rule; its host's other pages are all blocked, or all allowed."""
+    sites = {"bad.net": "/x/", "good.example.net": "/en/", "example.com": "/de/", "other.info": "/x/"}  # made up for the test
+    rows = [(f"http://{host}{path}{i}",) for host, path in sites.items() for i in range(20)] + [(f"http://{host}?q",) for host in sites]
+    pages = spark.createDataFrame(rows, "url string").withColumn("page_id", F.monotonically_increasing_id())
+    found = {r.host: r for r in judge_urls(pages, URL_RULES).collect() if r.path == ""}
+    assert all(r.rule is None for r in found.values())
+    assert {host: r.verdict for host, r in found.items()} == {"bad.net": "block", "good.example.net": "allow", "example.com": "allow", "other.info": "allow"}
+
+
+def test_many_blocked_sections_are_a_pattern(spark):
+    rules = [("h.org", f"/user{i}/", "block") for i in range(8)]
+    rows = [(f"x://h.org/user{i}/{j}",) for i in range(60) for j in range(3)]  # a made-up site
+    pages = spark.createDataFrame(rows, "url string").withColumn("page_id", F.monotonically_increasing_id())
+    for used, verdict in ((rules[:1], "allow"), (rules, "block")):
+        assert {r.verdict for r in judge_urls(pages, used).collect() if r.rule is None} == {verdict}
+
+
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), URL_RULES).count() == 0
