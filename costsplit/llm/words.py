@@ -80,13 +80,13 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarra
     counts = np.diff(ends)
     n = len(words)
     rolled = np.zeros(n, np.uint64)
-    for k in range(width):
+    for k in range(min(width, n)):
         rolled[: n - k] = mix(rolled[: n - k] + words[k:])
     per_text = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))
     for i in np.flatnonzero((counts > 0) & (counts < width)):
         short = np.uint64(counts[i])
         for w in words[ends[i] : ends[i + 1]]:
-            short = mix(np.array([short + w]))[0]
+            short = mix(np.array([short]) + w)[0]
         rolled[ends[i]] = short
     owner = np.repeat(np.arange(len(counts)), per_text)
     first = np.repeat(ends[:-1], per_text)

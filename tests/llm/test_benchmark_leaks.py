@@ -5,7 +5,12 @@ import random
 from pyspark.sql import functions as F
 
 from costsplit.llm import benchmark_leaks as leaks
-from tests.llm.test_near_duplicates import edited, shingles
+from tests.llm.test_near_duplicates import edited
+
+
+def windows(text, width):
+    words = (text or "").lower().split()
+    return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
 
 
 def made_up(seed=8):
@@ -23,11 +28,15 @@ def made_up(seed=8):
 
 def test_equals_all_comparisons(spark, monkeypatch):
     docs, items = made_up()
-    sets = [(i, shingles(t)) for i, t in items]
     expected = set()
     for d, t in docs:
-        own = shingles(t)
-        expected |= {(d, i, len(s), len(s & own)) for i, s in sets if s and 100 * len(s & own) >= 75 * len(s)}
+        own = {width: windows(t, width) for width in range(1, 6)}
+        for i, item in items:
+            width = min(5, len((item or "").split()))
+            wanted = windows(item, width) if width else set()
+            shared = len(wanted & own[width]) if wanted else 0
+            if wanted and 100 * shared >= 75 * len(wanted):
+                expected.add((d, i, len(wanted), shared))
     docs = spark.createDataFrame(docs, "doc_id long, text string").withColumn("item_id", F.lit("clash"))
     items = spark.createDataFrame(items, "item_id long, text string")
     assert {tuple(r) for r in leaks.benchmark_leaks(docs, items).collect()} == expected
@@ -38,6 +47,14 @@ def test_equals_all_comparisons(spark, monkeypatch):
     assert {r.doc_id for r in clean.collect()} == {r.doc_id for r in docs.collect()} - {e[0] for e in expected}
 
 
+def test_short_items_are_found_inside_long_documents(spark):
+    filler = "some other words " * 2000
+    docs = [(1, f"{filler} the Capital of France is Paris {filler}"), (2, f"{filler} the capital of a country {filler}"), (3, "capital of"), (4, None)]
+    items = [(1, "capital of France is"), (2, "France"), (3, "capital of"), (4, "is capital"), (5, " ")]
+    found = leaks.benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (1, 2), (1, 3), (2, 3), (3, 3)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")

@@ -49,3 +49,9 @@ def test_equal_windows_have_equal_hashes():
     windows = [tuple(words[starts[t] + k : starts[t] + k + 7]) for t, k in zip(text, within, strict=True)]
     assert len(windows) == 894 + 1089
     assert len(set(windows)) == len(set(hashes)) == len(set(zip(windows, hashes, strict=True)))
+
+
+def test_fewer_words_in_all_than_a_shingle_has():
+    for words in (["a"], ["a b"], ["a", None, "b c"]):
+        sets, bounds = shingle_sets(pa.array(words, pa.string()))
+        assert len(sets) == sum(w is not None for w in words) == bounds[-1]
