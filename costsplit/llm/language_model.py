@@ -6,22 +6,27 @@ Its own parent spells a new table's word letter by letter, from restaurants for
 the last five letters that share parents for the last four, and so on down to
 none. Seating is sampled, and table counts are averaged over samples.
 
+Every table in a context is a customer of the parent.
+
 Spark counts every word and every pair of neighbours, and seats them inside its
-tasks. Only the model of spelling has a fixed largest size. Frequent words and
-pairs are looked up inside the tasks; the others are joined by hash, which
-spares the shuffle the hot keys.
+tasks. Only the model of spelling has a fixed largest size. The most frequent
+words have numbers that all tasks know. Pairs of them travel once, packed
+together with their documents, so that the task which seats a pair also adds up
+what it is worth to each text. Pairs with a rarer word are joined by hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from costsplit.llm.words import hash_strings, mix, slices, split_words
 from costsplit.llm.work import WorkFolder
@@ -33,7 +38,9 @@ OTHERS = 1_114_112  # code points among which the last symbol is spread
 BURN_IN, SAMPLES = 3, 5
 LETTER_DISCOUNT, LETTER_STRENGTH = 0.5, 1.0
 WORD_DISCOUNT, WORD_STRENGTH = 0.6, 10.0
-FREQUENT = 100_000  # words looked up inside tasks (3 MB)
+NUMBERED = 500_000  # most frequent words, looked up inside tasks (20 MB)
+HEAD = 200  # most frequent words, whose pairs are counted before they travel: no other pair can fill a task
+BUCKET = 2 << 20  # pairs of numbered words seated together, about (50 MB)
 FREQUENT_PAIRS = 1_000_000  # pairs looked up inside tasks, at most (16 MB)
 SWEEPS = 3  # over all pairs
 CONTEXT_DISCOUNT, CONTEXT_STRENGTH = 0.5, 10.0
@@ -41,24 +48,35 @@ END = ""  # the token that ends a text; no word is empty
 END_HASH = hash_strings(pa.array([END]))[0]
 
 
-def sample_tables(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+def sample_tables(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.random.Generator, keys: np.ndarray | None = None) -> np.ndarray:
     """Tables taken by each dish's customers, seated one after the other.
 
     ``new_table`` is the mass of opening one. From ten customers on they are
     seated in groups that grow by a tenth, within which that mass hardly moves.
+    With ``keys``, dishes with few customers get the same tables in any batch.
     """
+    keys = rng.integers(0, 1 << 63, len(customers), np.uint64) if keys is None else keys
     tables = np.minimum(customers, 1).astype(np.int64)
     active, seated = np.flatnonzero(customers > 1), 1
     while len(active):
         step = max(1, seated // 10)
         mass = new_table[active]
         chance = mass / (seated + (step - 1) / 2 - discount * tables[active] + mass)
-        tables[active] += rng.binomial(np.minimum(step, customers[active] - seated), np.clip(chance, 0, 1))
+        if step == 1:
+            tables[active] += mix(keys[active] + np.uint64(seated)) * 2.0**-64 < chance
+        else:
+            tables[active] += rng.binomial(np.minimum(step, customers[active] - seated), np.clip(chance, 0, 1))
         seated += step
         active = active[customers[active] > seated]
     return tables
 
 
+def average_tables(keys: np.ndarray, customers: np.ndarray, new_table: np.ndarray, discount: float) -> np.ndarray:
+    """Mean tables of each dish over several samples."""
+    rng = np.random.default_rng(len(customers) + int(customers.sum()))
+    return np.mean([sample_tables(customers, new_table, discount, rng, mix(keys + np.uint64(i))) for i in range(SAMPLES)], axis=0)
+
+
 @dataclass
 class Restaurants:
     """One level of the hierarchy: its cells (contexts with a next symbol) and contexts, sorted, with log10 probabilities."""
@@ -181,40 +199,192 @@ class Frequent:
         return np.where(seen[:, None], self.values[place], 0), seen
 
 
-def neighbours(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every token's context and the token itself, as hashes. Each text has one token more than words, its end."""
-    tokens = np.insert(words, starts[1:], END_HASH)
-    return np.concatenate([np.full(1, END_HASH), tokens])[: len(tokens)], tokens
+def neighbours(words: np.ndarray, starts: np.ndarray, end: np.generic = END_HASH) -> tuple[np.ndarray, np.ndarray]:
+    """Every token's context and the token itself. Each text has one token more than words, its ``end``."""
+    tokens = np.insert(words, starts[1:], end)
+    return np.concatenate([np.full(1, end), tokens])[: len(tokens)], tokens
 
 
 def pair_hashes(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mix(mix(contexts) + tokens).view(np.int64)
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, limit=16 << 20):
-            words, starts = split_words(part.column("text"), lower=True)
-            own = hash_strings(words.dictionary) if len(words) else np.zeros(0, np.uint64)
-            contexts, tokens = neighbours(own[words.indices.to_numpy(zero_copy_only=False)], starts)
-            _, first, n = np.unique(pair_hashes(contexts, tokens), return_index=True, return_counts=True)
-            yield pa.record_batch({"context": contexts[first].view(np.int64), "word": tokens[first].view(np.int64), "n": n})
+class Numbers:
+    """The most frequent words' hashes, sorted: a word's number is its place among them."""
+
+    def __init__(self, counted: Frequent):
+        self.hashes = counted.hashes
+        self.head = counted.values[:, 0] >= np.sort(counted.values[:, 0])[-HEAD:][0]
+
+    def pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Every token's context and the token, as hashes; their joint number, or -1 for pairs joined by hash; where texts start."""
+        words, starts = split_words(texts, lower=True)
+        own = np.append(hash_strings(words.dictionary) if len(words) else np.zeros(0, np.uint64), END_HASH)
+        place, seen = _find(self.hashes, own.view(np.int64))
+        numbers = np.where(seen, place, -1)
+        # the end of a text is the dictionary's last entry
+        contexts, tokens = neighbours(words.indices.to_numpy(zero_copy_only=False).astype(np.int64), starts, np.int64(len(own) - 1))
+        first, second = numbers[contexts], numbers[tokens]
+        packed = (first >= 0) & (second >= 0) & ~(self.head[first] & self.head[second])
+        return own[contexts], own[tokens], np.where(packed, first * NUMBERED + second, -1), starts + np.arange(len(starts))
+
+
+def _count_pairs(numbers: Broadcast[Numbers]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count the pairs that are joined by hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, limit=16 << 20):
+                contexts, tokens, joint, _ = numbers.value.pairs(part.column("text"))
+                contexts, tokens = contexts[joint < 0], tokens[joint < 0]
+                _, first, n = np.unique(pair_hashes(contexts, tokens), return_index=True, return_counts=True)
+                yield pa.record_batch({"context": contexts[first].view(np.int64), "word": tokens[first].view(np.int64), "n": n})
+
+    return run
+
+
+def _pack(values: np.ndarray) -> bytes:
+    return pa.compress(np.ascontiguousarray(values), codec="zstd", asbytes=True)
+
+
+def _unpack(data: bytes, size: int, dtype: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, size * np.dtype(dtype).itemsize, codec="zstd", asbytes=True), dtype)
+
+
+DEALT = pa.schema(
+    {"bucket": pa.int32(), "size": pa.int64(), "pairs": pa.binary(), "owners": pa.binary(), "docs": pa.list_(pa.int64()), "training": pa.list_(pa.bool_())}
+)
+SEATED = pa.schema(
+    {
+        "distinct": pa.int64(),
+        "pairs": pa.binary(),
+        "n": pa.binary(),  # how often training texts hold each pair
+        "size": pa.int64(),
+        "times": pa.binary(),  # how often all texts do
+        "owners": pa.binary(),  # the text of each occurrence, as its place in docs
+        "docs": pa.list_(pa.int64()),
+    }
+)
+
+
+def _deal(numbers: Broadcast[Numbers], buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pack the pairs of numbered words, with the texts that hold them, by bucket."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, limit=16 << 20):
+                _, _, joint, starts = numbers.value.pairs(part.column("text"))
+                owners = np.repeat(np.arange(part.num_rows, dtype=np.uint32), np.diff(starts))[joint >= 0]
+                joint = joint[joint >= 0]
+                bucket = (mix(joint.view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+                order = np.lexsort((joint, bucket))
+                joint, owners, bucket = joint[order], owners[order], bucket[order]
+                bounds = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(joint))
+                docs, training = (pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column(c)) for c in ("doc_id", "training"))
+                for i, j in zip(bounds[:-1], bounds[1:], strict=True):
+                    row = [[bucket[i]], [j - i], [_pack(np.diff(joint[i:j], prepend=0))], [_pack(owners[i:j])], docs, training]
+                    yield pa.record_batch([pa.array(v, f.type) for v, f in zip(row, DEALT, strict=True)], schema=DEALT)
+
+    return run
+
+
+def _gather(parts: pa.Table) -> pa.Table:
+    """One bucket: its distinct pairs with their training counts, and the texts that hold each."""
+    sizes, texts = parts["size"].to_pylist(), pc.list_value_length(parts["docs"]).to_numpy()
+    pairs = np.concatenate([np.cumsum(_unpack(p.as_py(), n, np.int64)) for p, n in zip(parts["pairs"], sizes, strict=True)])
+    before = np.cumsum(texts) - texts
+    owners = np.concatenate([_unpack(o.as_py(), n, np.uint32) + np.uint32(b) for o, n, b in zip(parts["owners"], sizes, before, strict=True)])
+    learned = pc.list_flatten(parts["training"]).to_numpy()[owners].astype(bool)
+    order = np.argsort(pairs, kind="stable")
+    pairs, owners, learned = pairs[order], owners[order], learned[order]
+    first = np.flatnonzero(np.diff(pairs, prepend=-1))
+    times = np.diff(first, append=len(pairs))
+    n = np.add.reduceat(learned.astype(np.int64), first)
+    seen = n > 0  # pairs that training lacks add nothing
+    owners = owners[np.repeat(seen, times)]
+    row = {
+        "distinct": int(seen.sum()),
+        "pairs": _pack(np.diff(pairs[first][seen], prepend=0)),
+        "n": _pack(n[seen].astype(np.uint32)),
+        "size": len(owners),
+        "times": _pack(times[seen].astype(np.uint32)),
+        "owners": _pack(owners),
+        "docs": pc.list_flatten(parts["docs"]).to_pylist(),
+    }
+    return pa.Table.from_pylist([row], schema=SEATED)
+
+
+@dataclass
+class Contexts:
+    """What seating needs to know of each numbered word: the mass of a new table in its restaurant, and its chance in the parent."""
+
+    hashes: np.ndarray
+    openings: np.ndarray
+    chances: np.ndarray
+
+    def seat(self, row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Contexts, words, customers, tables and masses of a bucket's pairs."""
+        contexts, words = np.divmod(np.cumsum(_unpack(row["pairs"], row["distinct"], np.int64)), NUMBERED)
+        n = _unpack(row["n"], row["distinct"], np.uint32).astype(np.int64)
+        mass, tables = self.openings[contexts] * self.chances[words], np.ones(len(n))
+        several = np.flatnonzero(n > 1)  # a single customer has a single table
+        keys = pair_hashes(self.hashes[contexts[several]].view(np.uint64), self.hashes[words[several]].view(np.uint64)).view(np.uint64)
+        tables[several] = average_tables(keys, n[several], mass[several], CONTEXT_DISCOUNT)
+        return contexts, words, n, tables, mass
+
+
+def _count_tables(known: Broadcast[Contexts]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Tables of numbered words' pairs: how many each context has opened, and how many serve each word."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = len(known.value.hashes)
+        sums = np.zeros((2, size))
+        for batch in batches:
+            for row in batch.to_pylist():
+                contexts, words, _, tables, _ = known.value.seat(row)
+                sums += np.bincount(contexts, tables, size), np.bincount(words, tables, size)
+        some = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch({"hash": known.value.hashes[some], "opened": sums[0, some], "served": sums[1, some]})
+
+    return run
+
+
+def _text_gains(known: Broadcast[Contexts]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What the pairs of numbered words add to each text's score, by bucket."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                part = batch.slice(i, 1)
+                docs = part.column("docs").flatten()
+                row = part.select([n for n in part.schema.names if n != "docs"]).to_pylist()[0]
+                _, _, n, tables, mass = known.value.seat(row)
+                gains = np.repeat(pair_gain(n, tables, mass), _unpack(row["times"], row["distinct"], np.uint32))
+                sums = np.bincount(_unpack(row["owners"], row["size"], np.uint32), gains, len(docs))
+                some = np.flatnonzero(sums)
+                yield pa.record_batch({"doc_id": docs.take(pa.array(some)), "score": sums[some]})
+
+    return run
 
 
 def _seat_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sample the tables of each pair's word in its context's restaurant."""
     for batch in batches:
         customers, mass = batch.column("n").to_numpy(), batch.column("mass").to_numpy()
-        rng = np.random.default_rng(len(customers) + int(customers.sum()))
-        seats = [sample_tables(customers, mass, CONTEXT_DISCOUNT, rng) for _ in range(SAMPLES)]
-        yield pa.record_batch({"context": batch.column("context"), "word": batch.column("word"), "n": batch.column("n"), "tables": np.mean(seats, axis=0)})
+        keys = pair_hashes(*(batch.column(c).to_numpy().view(np.uint64) for c in ("context", "word"))).view(np.uint64)
+        tables = average_tables(keys, customers, mass, CONTEXT_DISCOUNT)
+        yield pa.record_batch({"context": batch.column("context"), "word": batch.column("word"), "n": batch.column("n"), "tables": tables})
 
 
-def _pair_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pair_gain(n: np.ndarray, tables: np.ndarray, mass: np.ndarray) -> np.ndarray:
     """What having been seen in its context adds to the log10 probability of each pair's word."""
+    return np.log10(1 + (n - CONTEXT_DISCOUNT * tables) / mass)
+
+
+def _pair_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         context, word, n, tables, mass = (batch.column(c).to_numpy() for c in ("context", "word", "n", "tables", "mass"))
-        gains = np.log10(1 + (n - CONTEXT_DISCOUNT * tables) / mass)
+        gains = pair_gain(n, tables, mass)
         yield pa.record_batch({"hash": pair_hashes(context.view(np.uint64), word.view(np.uint64)), "n": n, "score": gains})
 
 
@@ -322,11 +492,12 @@ def score_texts(docs: DataFrame, training: Column, work: WorkFolder | None = Non
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                customers, spelled = batch.column("customers").to_numpy(), batch.column("spelled").to_numpy()
-                rng = np.random.default_rng(len(customers) + int(customers.sum()))
+                customers = np.round(batch.column("customers").to_numpy()).astype(np.int64)  # averages of samples
+                spelled = batch.column("spelled").to_numpy()
                 mass = (WORD_STRENGTH + WORD_DISCOUNT * tables) * 10.0**spelled
-                seats = [sample_tables(customers, mass, WORD_DISCOUNT, rng) for _ in range(SAMPLES)]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.mean(seats, axis=0))], [*batch.schema.names, "tables"])
+                sampled = average_tables(batch.column("hash").to_numpy().view(np.uint64), customers, mass, WORD_DISCOUNT)
+                _, frequent = _find(numbers.value.hashes, batch.column("hash").to_numpy())
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sampled), pa.array(frequent)], [*batch.schema.names, "tables", "frequent"])
 
         return run
 
@@ -337,28 +508,38 @@ def score_texts(docs: DataFrame, training: Column, work: WorkFolder | None = Non
 
     spelled = work.save(vocabulary.mapInArrow(spell, "hash long, count long, spelled double"), "spelled")
     work.drop("words")
-    counted = texts.where("training").select("text").mapInArrow(_count_pairs, "context long, word long, n long")
+    top = Frequent.collect(spelled.where("count > 0").orderBy(F.desc("count"), "hash").limit(NUMBERED), ["count"])
+    numbers = spark.sparkContext.broadcast(Numbers(top))
+
+    dealt = texts.mapInArrow(_deal(numbers, max(1, -(-total // BUCKET))), from_arrow_schema(DEALT))
+    packed = work.save(dealt.groupBy("bucket").applyInArrow(_gather, from_arrow_schema(SEATED)), "packed")
+    counted = texts.where("training").select("text").mapInArrow(_count_pairs(numbers), "context long, word long, n long")
     counted = counted.groupBy("context", "word").agg(F.sum("n").alias("n"))
     pairs = work.save(counted.withColumn("tables", F.lit(1.0)), "pairs")
     tables = float(distinct)
+    known = spark.sparkContext.broadcast(Contexts(top.hashes, *np.zeros((2, len(top.hashes)))))  # at first a table for each pair
     for sweep in range(SWEEPS + 1):
         if sweep:  # a single customer has a single table
             again = _with_mass(pairs.where("n > 1").drop("tables"), words).mapInArrow(_seat_pairs, pairs.schema)
             pairs = work.save(pairs.where("n = 1").unionByName(again), "pairs")
             work.drop("pairs", keep_last=True)
-        opened = pairs.groupBy(F.col("context").alias("hash")).agg(F.sum("tables").alias("opened"))
-        found = spelled.withColumn("customers", F.col("count")).join(opened, "hash", "left").fillna(0.0, ["opened"])
-        found = work.save(found, "found")
-        seated = found.mapInArrow(seat(tables), "hash long, count long, spelled double, customers long, opened double, tables double")
-        customers, tables = seated.agg(F.coalesce(F.sum("customers"), F.lit(0)), F.coalesce(F.sum("tables"), F.lit(0.0))).first()
+        opened = packed.select("distinct", "pairs", "n").mapInArrow(_count_tables(known), "hash long, opened double, served double")
+        opened = opened.union(pairs.groupBy("context").agg(F.sum("tables"), F.lit(0.0)))
+        opened = opened.union(pairs.groupBy("word").agg(F.lit(0.0), F.sum("tables")))
+        opened = opened.groupBy("hash").agg(F.sum("opened").alias("opened"), F.sum("served").alias("served"))
+        found = spelled.join(opened, "hash", "left").fillna(0.0, ["opened", "served"])
+        found = work.save(found.withColumnRenamed("served", "customers"), "found")
+        seated = found.mapInArrow(seat(tables), "hash long, count long, spelled double, opened double, customers double, tables double, frequent boolean")
+        customers, tables = seated.agg(F.coalesce(F.sum("customers"), F.lit(0.0)), F.coalesce(F.sum("tables"), F.lit(0.0))).first()
         rest = (WORD_STRENGTH + WORD_DISCOUNT * tables) / (WORD_STRENGTH + customers)
         chance = (F.col("customers") - WORD_DISCOUNT * F.col("tables")) / (WORD_STRENGTH + customers) + rest * F.pow(F.lit(10.0), "spelled")
-        frequent = F.col("count") * FREQUENT >= total
         opening = CONTEXT_STRENGTH + CONTEXT_DISCOUNT * F.col("opened")
-        words = seated.select("hash", "count", "spelled", chance.alias("chance"), opening.alias("opening"), (frequent & (F.col("count") > 0)).alias("frequent"))
+        words = seated.select("hash", "count", "spelled", chance.alias("chance"), opening.alias("opening"), "frequent")
         words = work.save(words, "scores")
         work.drop("scores", keep_last=True)
         work.drop("found")
+        numbered = Frequent.collect(words.where("frequent"), ["opening", "chance"])
+        known = spark.sparkContext.broadcast(Contexts(numbered.hashes, *numbered.values.T.copy()))
 
     gains = _with_mass(pairs, words).mapInArrow(_pair_gains, "hash long, n long, score double")
     gains = work.save(gains.withColumn("frequent", F.col("n") * FREQUENT_PAIRS >= total), "gains")
@@ -379,9 +560,10 @@ def score_texts(docs: DataFrame, training: Column, work: WorkFolder | None = Non
                 indices = found.indices.to_numpy(zero_copy_only=False)
                 own = hash_strings(found.dictionary) if len(found) else np.zeros(0, np.uint64)
                 values, common = common_words.value.find(own.view(np.int64))
-                pairs = pair_hashes(*neighbours(own[indices], starts))
+                contexts, tokens, joint, ends = numbers.value.pairs(part.column("text"))
+                pairs = pair_hashes(contexts, tokens)
                 gained, seen = common_pairs.value.find(pairs)
-                ends = starts + np.arange(len(starts))
+                seen |= joint >= 0
                 sums, gained = _sums(values[indices], starts), _sums(gained, ends)
                 yield pa.record_batch(
                     {
@@ -399,7 +581,9 @@ def score_texts(docs: DataFrame, training: Column, work: WorkFolder | None = Non
     sums = work.save(texts.select("doc_id", "text").mapInArrow(add_up, schema), "sums")
     values = words.drop("frequent").unionByName(gains.where("NOT frequent").select("hash", F.lit(0.0).alias("known"), F.lit(0.0).alias("base"), "score"))
     rare = sums.select("doc_id", F.explode(F.concat("rare", "rare_pairs")).alias("hash"))  # pairs not seen in training add nothing
-    rare = rare.join(values, "hash").groupBy("doc_id").agg(*[F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "score")])
+    packed = packed.mapInArrow(_text_gains(known), "doc_id long, score double")
+    rare = rare.join(values, "hash").drop("hash").unionByName(packed.withColumns({"known": F.lit(0.0), "base": F.lit(0.0)}))
+    rare = rare.groupBy("doc_id").agg(*[F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "score")])
     result = sums.drop("rare", "rare_pairs").join(rare, "doc_id", "left")
 
     def whole(name: str) -> Column:

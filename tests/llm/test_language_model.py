@@ -29,7 +29,8 @@ def check_counts(rows, result):
 
 
 def test_counts_and_base_scores(spark, sf001, monkeypatch):
-    monkeypatch.setattr(lm, "FREQUENT", 500)
+    monkeypatch.setattr(lm, "NUMBERED", 500)
+    monkeypatch.setattr(lm, "HEAD", 5)
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", (F.col("doc_id") % 5 != 0).alias("training"))
     rows = [tuple(r) for r in docs.collect()]
     check_counts(rows, lm.score_texts(docs, F.col("training")).collect())
@@ -49,7 +50,10 @@ def test_every_word_is_a_context(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean")
     scores = {r.doc_id: r.score for r in lm.score_texts(docs, F.col("training")).collect()}
     assert all(scores[i] > scores[100 + i] + 0.5 for i in names)
-    monkeypatch.setattr(lm, "FREQUENT", 10)  # from here on words and pairs are joined instead of looked up
+    monkeypatch.setattr(lm, "HEAD", 1)  # from here on pairs are packed with their texts, in several buckets
+    monkeypatch.setattr(lm, "BUCKET", 200)
+    assert {r.doc_id: r.score for r in lm.score_texts(docs, F.col("training")).collect()} == pytest.approx(scores, rel=0.03)
+    monkeypatch.setattr(lm, "NUMBERED", 10)  # and from here on words and pairs are joined instead of looked up
     monkeypatch.setattr(lm, "FREQUENT_PAIRS", 10)
     assert {r.doc_id: r.score for r in lm.score_texts(docs, F.col("training")).collect()} == pytest.approx(scores, rel=0.03)
 
