@@ -40,6 +40,7 @@ LETTER_DISCOUNT, LETTER_STRENGTH = 0.5, 1.0
 WORD_DISCOUNT, WORD_STRENGTH = 0.6, 10.0
 NUMBERED = 500_000  # most frequent words, looked up inside tasks (20 MB)
 HEAD = 200  # most frequent words, whose pairs are counted before they travel: no other pair can fill a task
+RANGE = 1 << 16  # numbers whose tables are added up together
 BUCKET = 2 << 20  # pairs of numbered words seated together, about (50 MB)
 FREQUENT_PAIRS = 1_000_000  # pairs looked up inside tasks, at most (16 MB)
 SWEEPS = 3  # over all pairs
@@ -327,7 +328,7 @@ class Contexts:
         contexts, words = np.divmod(np.cumsum(_unpack(row["pairs"], row["distinct"], np.int64)), NUMBERED)
         n = _unpack(row["n"], row["distinct"], np.uint32).astype(np.int64)
         mass, tables = self.openings[contexts] * self.chances[words], np.ones(len(n))
-        several = np.flatnonzero(n > 1)  # a single customer has a single table
+        several = np.flatnonzero((n > 1) & (mass > 0))  # a single customer has a single table
         keys = pair_hashes(self.hashes[contexts[several]].view(np.uint64), self.hashes[words[several]].view(np.uint64)).view(np.uint64)
         tables[several] = average_tables(keys, n[several], mass[several], CONTEXT_DISCOUNT)
         return contexts, words, n, tables, mass
@@ -343,12 +344,35 @@ def _count_tables(known: Broadcast[Contexts]) -> Callable[[Iterator[pa.RecordBat
             for row in batch.to_pylist():
                 contexts, words, _, tables, _ = known.value.seat(row)
                 sums += np.bincount(contexts, tables, size), np.bincount(words, tables, size)
-        some = np.flatnonzero(sums.any(axis=0))
-        yield pa.record_batch({"hash": known.value.hashes[some], "opened": sums[0, some], "served": sums[1, some]})
+        for start in range(0, size, RANGE):
+            yield pa.record_batch({"start": pa.array([start], pa.int64()), "sums": pa.array([_pack(sums[:, start : start + RANGE])], pa.binary())})
 
     return run
 
 
+def _total_tables(numbers: Broadcast[Numbers]) -> Callable[[pa.Table], pa.Table]:
+    def run(parts: pa.Table) -> pa.Table:
+        start = parts["start"][0].as_py()
+        hashes = numbers.value.hashes[start : start + RANGE]
+        opened, served = sum(_unpack(s.as_py(), 2 * len(hashes), np.float64) for s in parts["sums"]).reshape(2, -1)
+        return pa.table({"hash": hashes, "opened": opened, "served": served})
+
+    return run
+
+
+def _sum_tables(pairs: DataFrame) -> DataFrame:
+    """Tables that each context has opened, and those that serve each word."""
+    opened = pairs.groupBy(F.col("context").alias("hash")).agg(F.sum("tables").alias("opened"), F.lit(0.0).alias("served"))
+    return opened.union(pairs.groupBy("word").agg(F.lit(0.0), F.sum("tables")))
+
+
+def _add_tables(words: DataFrame, tables: DataFrame) -> DataFrame:
+    """Add ``tables`` to the words' ``opened`` and ``served``."""
+    tables = tables.groupBy("hash").agg(F.sum("opened").alias("more_opened"), F.sum("served").alias("more_served"))
+    more = {c: F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0)) for c in ("opened", "served")}
+    return words.join(tables, "hash", "left").withColumns(more).drop("more_opened", "more_served")
+
+
 def _text_gains(known: Broadcast[Contexts]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """What the pairs of numbered words add to each text's score, by bucket."""
 
@@ -516,18 +540,19 @@ def score_texts(docs: DataFrame, training: Column, work: WorkFolder | None = Non
     counted = texts.where("training").select("text").mapInArrow(_count_pairs(numbers), "context long, word long, n long")
     counted = counted.groupBy("context", "word").agg(F.sum("n").alias("n"))
     pairs = work.save(counted.withColumn("tables", F.lit(1.0)), "pairs")
+    single, several = pairs.where("n = 1"), pairs.where("n > 1")  # a single customer always has a single table
+    spelled = spelled.withColumns({"opened": F.lit(0.0), "served": F.lit(0.0)})
+    spelled = work.save(_add_tables(spelled, _sum_tables(single)), "spelled")
+    work.drop("spelled", keep_last=True)
     tables = float(distinct)
     known = spark.sparkContext.broadcast(Contexts(top.hashes, *np.zeros((2, len(top.hashes)))))  # at first a table for each pair
     for sweep in range(SWEEPS + 1):
-        if sweep:  # a single customer has a single table
-            again = _with_mass(pairs.where("n > 1").drop("tables"), words).mapInArrow(_seat_pairs, pairs.schema)
-            pairs = work.save(pairs.where("n = 1").unionByName(again), "pairs")
-            work.drop("pairs", keep_last=True)
-        opened = packed.select("distinct", "pairs", "n").mapInArrow(_count_tables(known), "hash long, opened double, served double")
-        opened = opened.union(pairs.groupBy("context").agg(F.sum("tables"), F.lit(0.0)))
-        opened = opened.union(pairs.groupBy("word").agg(F.lit(0.0), F.sum("tables")))
-        opened = opened.groupBy("hash").agg(F.sum("opened").alias("opened"), F.sum("served").alias("served"))
-        found = spelled.join(opened, "hash", "left").fillna(0.0, ["opened", "served"])
+        if sweep:
+            several = work.save(_with_mass(several.drop("tables"), words).mapInArrow(_seat_pairs, several.schema), "several")
+            work.drop("several", keep_last=True)
+        sums = packed.select("distinct", "pairs", "n").mapInArrow(_count_tables(known), "start long, sums binary")
+        sums = sums.groupBy("start").applyInArrow(_total_tables(numbers), "hash long, opened double, served double")
+        found = _add_tables(spelled, sums.union(_sum_tables(several)))
         found = work.save(found.withColumnRenamed("served", "customers"), "found")
         seated = found.mapInArrow(seat(tables), "hash long, count long, spelled double, opened double, customers double, tables double, frequent boolean")
         customers, tables = seated.agg(F.coalesce(F.sum("customers"), F.lit(0.0)), F.coalesce(F.sum("tables"), F.lit(0.0))).first()
@@ -541,7 +566,7 @@ def score_texts(docs: DataFrame, training: Column, work: WorkFolder | None = Non
         numbered = Frequent.collect(words.where("frequent"), ["opening", "chance"])
         known = spark.sparkContext.broadcast(Contexts(numbered.hashes, *numbered.values.T.copy()))
 
-    gains = _with_mass(pairs, words).mapInArrow(_pair_gains, "hash long, n long, score double")
+    gains = _with_mass(single.union(several), words).mapInArrow(_pair_gains, "hash long, n long, score double")
     gains = work.save(gains.withColumn("frequent", F.col("n") * FREQUENT_PAIRS >= total), "gains")
     work.drop("pairs")
     # a very long unseen word would underflow as a plain probability
