@@ -27,6 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from costsplit.llm.words import hash_strings, mix, slices, split_words
 from costsplit.llm.work import WorkFolder
@@ -412,17 +413,26 @@ def _pair_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"hash": pair_hashes(context.view(np.uint64), word.view(np.uint64)), "n": n, "score": gains})
 
 
-def _look_up(pairs: DataFrame, key: str, values: DataFrame, value: str) -> DataFrame:
-    """Pairs with a value of the word in column ``key``; frequent words are sent to all tasks instead of shuffled."""
-    values = values.select(F.col("hash").alias(key), value, "frequent")
-    frequent = F.broadcast(values.where("frequent").drop("frequent"))
-    others = pairs.join(frequent.select(key), key, "left_anti").join(values.where("NOT frequent").drop("frequent"), key)
-    return pairs.join(frequent, key).unionByName(others)
+def _with_mass(pairs: DataFrame, words: DataFrame, known: Broadcast[Contexts]) -> DataFrame:
+    """Pairs with ``mass``, that of opening a table for the word in the context's restaurant.
 
+    Tasks know the numbered words. Only rarer ones are joined, so no key is hot.
+    """
 
-def _with_mass(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """Pairs with ``mass``, that of opening a table for the word in the context's restaurant."""
-    found = _look_up(_look_up(pairs, "context", words, "opening"), "word", words, "chance")
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for name, values in (("context", known.value.openings), ("word", known.value.chances)):
+                place, seen = _find(known.value.hashes, batch.column(name).to_numpy())
+                found.append(pa.array(values[place], mask=~seen))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found], [*batch.schema.names, "opening", "chance"])
+
+    found = pairs.mapInArrow(look_up, StructType([*pairs.schema.fields]).add("opening", "double").add("chance", "double"))
+    for key, value in (("context", "opening"), ("word", "chance")):
+        rare = words.where("NOT frequent").select(F.col("hash").alias("key"), F.col(value).alias("rare"))
+        spread = F.xxhash64("context", "word")  # rows that need no other value are dealt evenly
+        found = found.withColumn("key", F.when(F.col(value).isNull(), F.col(key)).otherwise(spread)).join(rare, "key", "left")
+        found = found.withColumn(value, F.coalesce(value, "rare")).drop("key", "rare")
     return found.withColumn("mass", F.col("opening") * F.col("chance")).drop("opening", "chance")
 
 
@@ -548,7 +558,7 @@ def score_texts(docs: DataFrame, training: Column, work: WorkFolder | None = Non
     known = spark.sparkContext.broadcast(Contexts(top.hashes, *np.zeros((2, len(top.hashes)))))  # at first a table for each pair
     for sweep in range(SWEEPS + 1):
         if sweep:
-            several = work.save(_with_mass(several.drop("tables"), words).mapInArrow(_seat_pairs, several.schema), "several")
+            several = work.save(_with_mass(several.drop("tables"), words, known).mapInArrow(_seat_pairs, several.schema), "several")
             work.drop("several", keep_last=True)
         sums = packed.select("distinct", "pairs", "n").mapInArrow(_count_tables(known), "start long, sums binary")
         sums = sums.groupBy("start").applyInArrow(_total_tables(numbers), "hash long, opened double, served double")
@@ -566,7 +576,7 @@ def score_texts(docs: DataFrame, training: Column, work: WorkFolder | None = Non
         numbered = Frequent.collect(words.where("frequent"), ["opening", "chance"])
         known = spark.sparkContext.broadcast(Contexts(numbered.hashes, *numbered.values.T.copy()))
 
-    gains = _with_mass(single.union(several), words).mapInArrow(_pair_gains, "hash long, n long, score double")
+    gains = _with_mass(single.union(several), words, known).mapInArrow(_pair_gains, "hash long, n long, score double")
     gains = work.save(gains.withColumn("frequent", F.col("n") * FREQUENT_PAIRS >= total), "gains")
     work.drop("pairs")
     # a very long unseen word would underflow as a plain probability
