@@ -573,12 +573,19 @@ def score_texts(docs: DataFrame, training: Column, work: WorkFolder | None = Non
         words = work.save(words, "scores")
         work.drop("scores", keep_last=True)
         work.drop("found")
+        work.free_shuffles()
         numbered = Frequent.collect(words.where("frequent"), ["opening", "chance"])
         known = spark.sparkContext.broadcast(Contexts(numbered.hashes, *numbered.values.T.copy()))
 
+    work.drop("spelled")
+    packed = packed.mapInArrow(_text_gains(known), "doc_id long, score double")
+    packed = work.save(packed.groupBy("doc_id").agg(F.sum("score").alias("score")), "packed-gains")
+    work.drop("packed")
     gains = _with_mass(single.union(several), words, known).mapInArrow(_pair_gains, "hash long, n long, score double")
     gains = work.save(gains.withColumn("frequent", F.col("n") * FREQUENT_PAIRS >= total), "gains")
     work.drop("pairs")
+    work.drop("several")
+    work.free_shuffles()
     # a very long unseen word would underflow as a plain probability
     score = F.when(F.col("count") > 0, F.log10("chance")).otherwise(F.lit(float(np.log10(rest))) + F.col("spelled"))
     score += F.log10(F.col("opening") / (CONTEXT_STRENGTH + F.col("count")))  # every token is the context of one other
@@ -616,7 +623,6 @@ def score_texts(docs: DataFrame, training: Column, work: WorkFolder | None = Non
     sums = work.save(texts.select("doc_id", "text").mapInArrow(add_up, schema), "sums")
     values = words.drop("frequent").unionByName(gains.where("NOT frequent").select("hash", F.lit(0.0).alias("known"), F.lit(0.0).alias("base"), "score"))
     rare = sums.select("doc_id", F.explode(F.concat("rare", "rare_pairs")).alias("hash"))  # pairs not seen in training add nothing
-    packed = packed.mapInArrow(_text_gains(known), "doc_id long, score double")
     rare = rare.join(values, "hash").drop("hash").unionByName(packed.withColumns({"known": F.lit(0.0), "base": F.lit(0.0)}))
     rare = rare.groupBy("doc_id").agg(*[F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "score")])
     result = sums.drop("rare", "rare_pairs").join(rare, "doc_id", "left")

@@ -33,3 +33,7 @@ class WorkFolder:
         for i in range(self._made.get(name, 0) - keep_last):
             path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}-{i}")
             path.getFileSystem(conf).delete(path, True)
+
+    def free_shuffles(self) -> None:
+        """Let Spark delete the shuffle files of finished writes, which it does once the driver's JVM has collected their plans."""
+        self.spark.sparkContext._jvm.System.gc()
