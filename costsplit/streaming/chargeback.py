@@ -183,12 +183,9 @@ def start_chargeback(
         waiting.write({d for d in days if d >= now})
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            landing.land(batch, batch_id)
-            touched = [r[0] for r in batch.select("day").distinct().collect() if r[0] is not None]
-        finally:
-            batch.unpersist()
+        # Not persisted: a batch may be large, and reading compressed files again takes less memory than keeping all rows.
+        landing.land(batch, batch_id)
+        touched = [r[0] for r in batch.select("day").distinct().collect() if r[0] is not None]
         allocate_closed(waiting.read() | set(touched))
 
     allocate_closed(waiting.read())

@@ -2,12 +2,16 @@
 
 import datetime as dt
 import os
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
+from costsplit.operators.allocation import cost_agg_day
+from costsplit.plans.store import CostStore
+from costsplit.streaming.chargeback import LandingTables, start_chargeback
 from costsplit.streaming.ingest import StreamPaths, read_history_output, start_history_ingest
 from costsplit.streaming.usage import read_usage_totals, start_usage_daily
-from tests.factories import history, statement, ts, usage, usage_row
+from tests.factories import history, infra_row, inputs, price_row, statement, ts, usage, usage_row
 
 DAY = dt.date(2025, 1, 10)
 
@@ -62,3 +66,27 @@ def test_history_ingest_drops_late_copies_and_quarantines(spark, tmp_path):
     ]
     quarantined = spark.read.parquet(paths.quarantine).collect()
     assert [r.reason for r in quarantined] == ["missing executed_by"]
+
+
+def test_chargeback_restates_late_rows_without_keeping_batches(spark, tmp_path, monkeypatch):
+    kept = []
+    land = LandingTables.land
+
+    def watched(self, batch, batch_id):
+        kept.append(batch.storageLevel.useMemory or batch.storageLevel.useDisk)
+        land(self, batch, batch_id)
+
+    monkeypatch.setattr(LandingTables, "land", watched)
+    early = inputs(spark, [statement("a", "w", "wh", "u", ts(2025, 1, 10), total_task_duration_ms=1)],
+                   [usage_row("a", "w", "wh", DAY, 10)], [price_row("a", "0.5", ts(2024, 1, 1))], [infra_row("a", "w", "wh", DAY, 7)])
+    late = history(spark, [statement("a", "w", "wh", "v", ts(2025, 1, 10), total_task_duration_ms=3)])
+    sources = {n: str(tmp_path / n / "arriving") for n in ("query_history", "billing_usage", "cloud_infra_cost")}
+    store = CostStore(spark, str(tmp_path / "store"))
+    for n, folder in sources.items():
+        _arrive(getattr(early, n), folder, "early")
+    _run([start_chargeback(spark, sources, early.list_prices, store, str(tmp_path / "ckpt"), "2025-02-01")])
+    _arrive(late, sources["query_history"], "late")
+    _run([start_chargeback(spark, sources, early.list_prices, store, str(tmp_path / "ckpt"), "2025-02-01")])
+    expected = cost_agg_day(replace(early, query_history=early.query_history.unionByName(late)), "2025-02-01")
+    assert sorted(store.read_costs().collect()) == sorted(expected.collect())
+    assert kept == [False, False]
