@@ -33,7 +33,7 @@ def history_prepared(
     if after is not None:
         cond = cond & (F.col("end_time") >= F.lit(utc_midnight(day_after(after))))
     if "billing_date" in history.columns:
-        cond = cond & _date_bounds("billing_date", after, as_of)
+        cond = cond & date_bounds("billing_date", after, as_of)
     keep = [c for c in history.columns if c not in HISTORY_DROP]
     return history.where(cond).select(
         *keep,
@@ -47,7 +47,7 @@ def with_billing_date(history: DataFrame) -> DataFrame:
     return history.withColumn("billing_date", utc_date("end_time"))
 
 
-def _date_bounds(col: str, after, before) -> F.Column | None:
+def date_bounds(col: str, after, before) -> F.Column | None:
     cond = None
     if after is not None:
         cond = F.col(col) > F.lit(as_date(after))
@@ -68,7 +68,7 @@ def usage_daily(
     retractions, are summed exactly as decimal(20,4).
     """
     b = billing
-    cond = _date_bounds("usage_date", after, before)
+    cond = date_bounds("usage_date", after, before)
     if cond is not None:
         b = b.where(cond)
     return (
@@ -93,7 +93,7 @@ def infra_cost_daily(
 ) -> DataFrame:
     """Provider cost per warehouse pool, cloud and currency, summed as decimal(38,2)."""
     c = infra
-    cond = _date_bounds("usage_date", after, before)
+    cond = date_bounds("usage_date", after, before)
     if cond is not None:
         c = c.where(cond)
     return (

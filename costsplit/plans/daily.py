@@ -10,20 +10,25 @@ whole days and the checkpoint moves last.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costsplit.functions.dates import as_date
+from costsplit.functions.weights import validate_weights
 from costsplit.operators.allocation import cost_agg_day
-from costsplit.operators.prepare import history_prepared
+from costsplit.operators.prepare import date_bounds, history_prepared, with_billing_date
+from costsplit.plans.partitions import PartitionedTable
 from costsplit.plans.restatement import StatementSums
 from costsplit.plans.store import CostStore
-from costsplit.session import shared_dir
+from costsplit.session import new_work_dir, shared_dir
 from costsplit.sources.readers import Inputs
 
+# Columns of the statement history that an allocation reads besides the metrics.
+HISTORY_NEEDED = ["account_id", "workspace_id", "executed_by", "executed_by_user_id", "compute", "end_time"]
+
 
 @dataclass(frozen=True)
 class RunResult:
@@ -82,6 +87,24 @@ def reprocess(
     return run_daily(store, inputs, as_of, weights)
 
 
+def _copy_by_day(folder: str, inputs: Inputs, metrics: Iterable[str], after: dt.date | None, before: dt.date) -> Inputs:
+    """The rows that allocate the days between ``after`` and ``before``, in tables under ``folder`` partitioned by day."""
+    spark = inputs.query_history.sparkSession
+    history = with_billing_date(inputs.query_history.select(*HISTORY_NEEDED, *metrics))
+
+    def copy(rows: DataFrame, name: str, day: str) -> DataFrame:
+        table = PartitionedTable(spark, f"{folder}/{name}", rows.schema, day)
+        table.add(rows.where(date_bounds(day, after, before)).hint("rebalance", day))
+        return table.read()
+
+    return Inputs(
+        query_history=copy(history, "query_history", "billing_date"),
+        billing_usage=copy(inputs.billing_usage, "billing_usage", "usage_date"),
+        list_prices=inputs.list_prices,
+        cloud_infra_cost=copy(inputs.cloud_infra_cost, "cloud_infra_cost", "usage_date"),
+    )
+
+
 def backfill(
     store: CostStore,
     inputs: Inputs,
@@ -92,12 +115,21 @@ def backfill(
     """Run the daily job once per day, ``as_of`` from ``first_as_of`` to ``last_as_of``.
 
     Each step writes its day before the next starts, exactly as the
-    scheduled job would have on those dates.
+    scheduled job would have on those dates. The inputs are first copied once
+    into tables partitioned by day, so that a step reads its own day and not
+    everything; the copies are deleted at the end.
     """
     results = []
     day = as_date(first_as_of)
     end = as_date(last_as_of)
-    while day <= end:
-        results.append(run_daily(store, inputs, day, weights))
-        day += dt.timedelta(days=1)
+    folder = new_work_dir(store.spark, "backfill-inputs")
+    try:
+        by_day = _copy_by_day(folder, inputs, validate_weights(weights), store.read_checkpoint(), end)
+        while day <= end:
+            results.append(run_daily(store, by_day, day, weights))
+            day += dt.timedelta(days=1)
+    finally:
+        context = store.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
     return results

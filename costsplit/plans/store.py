@@ -130,5 +130,5 @@ class CostStore:
         self._write_checkpoint(as_date(day), self.checkpoint_path)
 
     def _write_checkpoint(self, day: dt.date | None, path: str) -> None:
-        rows = self.spark.createDataFrame([(day,)] if day else [], CHECKPOINT)
-        rows.coalesce(1).write.mode("overwrite").parquet(path)
+        rows = self.spark.range(1 if day else 0, numPartitions=1).select(F.lit(day).cast("date").alias("last_processed_date"))
+        rows.write.mode("overwrite").parquet(path)
