@@ -9,10 +9,12 @@ none. Seating is sampled, and table counts are averaged over samples.
 Every table in a context is a customer of the parent.
 
 Spark counts every word and every pair of neighbours, and seats them inside its
-tasks. Only the model of spelling has a fixed largest size. The most frequent
-words have numbers that all tasks know. Pairs of them travel once, packed
-together with their documents, so that the task which seats a pair also adds up
-what it is worth to each text. Pairs with a rarer word are joined by hash.
+tasks. Only the model of spelling has a fixed largest size. Texts are split once
+and kept in parts of many texts. A part sends each of its different pairs once,
+packed, to the task that counts them, and gets back what the pair's restaurant
+knows of it. So what travels grows with the texts, and not with the number of
+tasks as well. The most frequent words have numbers that all tasks know; the
+values of rarer ones are joined by hash.
 """
 
 from __future__ import annotations
@@ -40,14 +42,13 @@ BURN_IN, SAMPLES = 3, 5
 LETTER_DISCOUNT, LETTER_STRENGTH = 0.5, 1.0
 WORD_DISCOUNT, WORD_STRENGTH = 0.6, 10.0
 NUMBERED = 500_000  # most frequent words, looked up inside tasks (20 MB)
-HEAD = 200  # most frequent words, whose pairs are counted before they travel: no other pair can fill a task
+HEAD = 200  # most frequent words, whose pairs have so many customers that they are seated apart, like those with a word without number
 RANGE = 1 << 16  # numbers whose tables are added up together
-BUCKET = 2 << 20  # pairs of numbered words seated together, about (50 MB)
-FREQUENT_PAIRS = 1_000_000  # pairs looked up inside tasks, at most (16 MB)
+BUCKET = 2 << 20  # tokens whose pairs are counted together, about (50 MB)
+FREQUENT_PAIRS = 1_000_000  # pairs seen more than once that leave a task in one batch, at most (36 MB)
 SWEEPS = 3  # over all pairs
 CONTEXT_DISCOUNT, CONTEXT_STRENGTH = 0.5, 10.0
 END = ""  # the token that ends a text; no word is empty
-END_HASH = hash_strings(pa.array([END]))[0]
 
 
 def sample_tables(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.random.Generator, keys: np.ndarray | None = None) -> np.ndarray:
@@ -201,12 +202,6 @@ class Frequent:
         return np.where(seen[:, None], self.values[place], 0), seen
 
 
-def neighbours(words: np.ndarray, starts: np.ndarray, end: np.generic = END_HASH) -> tuple[np.ndarray, np.ndarray]:
-    """Every token's context and the token itself. Each text has one token more than words, its ``end``."""
-    tokens = np.insert(words, starts[1:], end)
-    return np.concatenate([np.full(1, end), tokens])[: len(tokens)], tokens
-
-
 def pair_hashes(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mix(mix(contexts) + tokens).view(np.int64)
 
@@ -218,31 +213,32 @@ class Numbers:
         self.hashes = counted.hashes
         self.head = counted.values[:, 0] >= np.sort(counted.values[:, 0])[-HEAD:][0]
 
-    def pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Every token's context and the token, as hashes; their joint number, or -1 for pairs joined by hash; where texts start."""
-        words, starts = split_words(texts, lower=True)
-        own = np.append(hash_strings(words.dictionary) if len(words) else np.zeros(0, np.uint64), END_HASH)
+    def pairs(self, own: np.ndarray, tokens: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """A part's different pairs by bucket: their keys and buckets, one place where each occurs, and the pair of every token.
+
+        ``own`` has the hashes of the part's words. A key is the joint number of
+        two numbered words, or negative and a hash. Keys ascend in each bucket.
+        """
         place, seen = _find(self.hashes, own.view(np.int64))
-        numbers = np.where(seen, place, -1)
-        # the end of a text is the dictionary's last entry
-        contexts, tokens = neighbours(words.indices.to_numpy(zero_copy_only=False).astype(np.int64), starts, np.int64(len(own) - 1))
+        numbers, contexts = np.where(seen, place, -1), np.roll(tokens, 1)  # a part ends as a text does
         first, second = numbers[contexts], numbers[tokens]
-        packed = (first >= 0) & (second >= 0) & ~(self.head[first] & self.head[second])
-        return own[contexts], own[tokens], np.where(packed, first * NUMBERED + second, -1), starts + np.arange(len(starts))
-
+        keys = first * NUMBERED + second
+        apart = np.flatnonzero((first < 0) | (second < 0) | (self.head[first] & self.head[second]))
+        keys[apart] = pair_hashes(own[contexts[apart]], own[tokens[apart]]) | np.iinfo(np.int64).min
+        keys, pair = np.unique(keys, return_inverse=True)
+        bucket = (mix(keys.view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")  # linear for small types
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        pair = rank[pair]
+        return keys[order], bucket[order], _one_place(pair, len(keys)), pair
 
-def _count_pairs(numbers: Broadcast[Numbers]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count the pairs that are joined by hash."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, limit=16 << 20):
-                contexts, tokens, joint, _ = numbers.value.pairs(part.column("text"))
-                contexts, tokens = contexts[joint < 0], tokens[joint < 0]
-                _, first, n = np.unique(pair_hashes(contexts, tokens), return_index=True, return_counts=True)
-                yield pa.record_batch({"context": contexts[first].view(np.int64), "word": tokens[first].view(np.int64), "n": n})
 
-    return run
+def _one_place(values: np.ndarray, size: int) -> np.ndarray:
+    """Where each number below ``size`` occurs among ``values``, once."""
+    places = np.zeros(size, np.int64)
+    places[values] = np.arange(len(values))
+    return places
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -253,67 +249,127 @@ def _unpack(data: bytes, size: int, dtype: type) -> np.ndarray:
     return np.frombuffer(pa.decompress(data, size * np.dtype(dtype).itemsize, codec="zstd", asbytes=True), dtype)
 
 
+PARTS = pa.schema(
+    {
+        "docs": pa.list_(pa.int64()),
+        "training": pa.list_(pa.bool_()),
+        "sizes": pa.list_(pa.int64()),  # tokens of each text
+        "size": pa.int64(),
+        "tokens": pa.binary(),  # places in words
+        "words": pa.list_(pa.string()),
+        "counts": pa.list_(pa.int64()),  # in training texts
+    }
+)
 DEALT = pa.schema(
-    {"bucket": pa.int32(), "size": pa.int64(), "pairs": pa.binary(), "owners": pa.binary(), "docs": pa.list_(pa.int64()), "training": pa.list_(pa.bool_())}
+    {"part": pa.int64(), "bucket": pa.int32(), "size": pa.int64(), "pairs": pa.binary(), "n": pa.binary(), "apart": pa.int64(), "hashes": pa.binary()}
 )
-SEATED = pa.schema(
+COUNTED = pa.schema(
     {
-        "distinct": pa.int64(),
+        "bucket": pa.int32(),
+        "distinct": pa.int64(),  # pairs of numbered words that training texts hold more than once
         "pairs": pa.binary(),
-        "n": pa.binary(),  # how often training texts hold each pair
-        "size": pa.int64(),
-        "times": pa.binary(),  # how often all texts do
-        "owners": pa.binary(),  # the text of each occurrence, as its place in docs
-        "docs": pa.list_(pa.int64()),
+        "n": pa.binary(),
+        "apart": pa.int64(),  # and such pairs that are seated apart
+        "hashes": pa.binary(),
+        "apart_n": pa.binary(),
+        "parts": pa.list_(pa.int64()),
+        "sizes": pa.list_(pa.int64()),
+        "codes": pa.list_(pa.binary()),  # for each pair of each part: 0 if training lacks it, 1 if seen once, or its place among the others
     }
 )
+REPLIES = pa.schema({"part": pa.int64(), "bucket": pa.int32(), "size": pa.int64(), "values": pa.binary()})
+VALUES = ["count", "chance", "opening"]  # of a word in training texts; log10 in the parent; of a new table in its restaurant
+APART = ["bucket", "place", "context", "word", "n"]
+WORDS = -1  # in place of a bucket: values of words
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Split texts into tokens, with many texts in a row."""
+    for batch in batches:
+        for part in slices(batch, limit=16 << 20):
+            words, starts = split_words(part.column("text"), lower=True)
+            end = len(words.dictionary)
+            tokens = np.insert(words.indices.to_numpy(zero_copy_only=False).astype(np.uint32), starts[1:], end)
+            sizes = np.diff(starts) + 1
+            learned = np.repeat(part.column("training").to_numpy(zero_copy_only=False), sizes)
+            row = {
+                "docs": part.column("doc_id"),
+                "training": part.column("training"),
+                "sizes": pa.array(sizes, pa.int64()),
+                "words": pa.concat_arrays([words.dictionary.cast(pa.string()), pa.array([END])]),
+                "counts": pa.array(np.bincount(tokens[learned], minlength=end + 1), pa.int64()),
+            }
+            row = {k: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for k, v in row.items()}
+            row |= {"size": pa.array([len(tokens)], pa.int64()), "tokens": pa.array([_pack(tokens)], pa.binary())}
+            yield pa.record_batch([row[name] for name in PARTS.names], schema=PARTS)
 
 
 def _deal(numbers: Broadcast[Numbers], buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pack the pairs of numbered words, with the texts that hold them, by bucket."""
+    """Pack each part's different pairs, with their counts in training texts, by bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, limit=16 << 20):
-                _, _, joint, starts = numbers.value.pairs(part.column("text"))
-                owners = np.repeat(np.arange(part.num_rows, dtype=np.uint32), np.diff(starts))[joint >= 0]
-                joint = joint[joint >= 0]
-                bucket = (mix(joint.view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
-                order = np.lexsort((joint, bucket))
-                joint, owners, bucket = joint[order], owners[order], bucket[order]
-                bounds = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(joint))
-                docs, training = (pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column(c)) for c in ("doc_id", "training"))
+            for k in range(batch.num_rows):
+                row = {name: batch.column(name)[k] for name in batch.schema.names}
+                own, tokens = hash_strings(row["words"].values), _unpack(row["tokens"].as_py(), row["size"].as_py(), np.uint32)
+                keys, bucket, place, pair = numbers.value.pairs(own, tokens, buckets)
+                learned = np.repeat(row["training"].values.to_numpy(zero_copy_only=False), row["sizes"].values.to_numpy())
+                n = np.bincount(pair[learned], minlength=len(keys)).astype(np.uint32)
+                bounds = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(keys))
+                dealt = []
                 for i, j in zip(bounds[:-1], bounds[1:], strict=True):
-                    row = [[bucket[i]], [j - i], [_pack(np.diff(joint[i:j], prepend=0))], [_pack(owners[i:j])], docs, training]
-                    yield pa.record_batch([pa.array(v, f.type) for v, f in zip(row, DEALT, strict=True)], schema=DEALT)
+                    apart = place[i : i + np.searchsorted(keys[i:j], 0)]
+                    hashes = np.stack([own[tokens[apart - 1]], own[tokens[apart]]])
+                    dealt.append([row["part"].as_py(), bucket[i], j - i, _pack(np.diff(keys[i:j], prepend=0)), _pack(n[i:j]), len(apart), _pack(hashes)])
+                yield pa.record_batch([pa.array(v, f.type) for v, f in zip(zip(*dealt, strict=True), DEALT, strict=True)], schema=DEALT)
 
     return run
 
 
-def _gather(parts: pa.Table) -> pa.Table:
-    """One bucket: its distinct pairs with their training counts, and the texts that hold each."""
-    sizes, texts = parts["size"].to_pylist(), pc.list_value_length(parts["docs"]).to_numpy()
-    pairs = np.concatenate([np.cumsum(_unpack(p.as_py(), n, np.int64)) for p, n in zip(parts["pairs"], sizes, strict=True)])
-    before = np.cumsum(texts) - texts
-    owners = np.concatenate([_unpack(o.as_py(), n, np.uint32) + np.uint32(b) for o, n, b in zip(parts["owners"], sizes, before, strict=True)])
-    learned = pc.list_flatten(parts["training"]).to_numpy()[owners].astype(bool)
-    order = np.argsort(pairs, kind="stable")
-    pairs, owners, learned = pairs[order], owners[order], learned[order]
-    first = np.flatnonzero(np.diff(pairs, prepend=-1))
-    times = np.diff(first, append=len(pairs))
-    n = np.add.reduceat(learned.astype(np.int64), first)
-    seen = n > 0  # pairs that training lacks add nothing
-    owners = owners[np.repeat(seen, times)]
+def _count_pairs(parts: pa.Table) -> pa.Table:
+    """One bucket: its pairs seen more than once in training texts, and which of them each part holds."""
+    rows = parts.to_pylist()
+    sizes = [r["size"] for r in rows]
+    keys = np.concatenate([np.cumsum(_unpack(r["pairs"], r["size"], np.int64)) for r in rows])
+    hashes = np.concatenate([_unpack(r["hashes"], 2 * r["apart"], np.uint64).reshape(2, -1) for r in rows], axis=1)
+    apart = keys[keys < 0]
+    keys, pair = np.unique(keys, return_inverse=True)
+    n = np.bincount(pair, np.concatenate([_unpack(r["n"], r["size"], np.uint32) for r in rows])).astype(np.int64)
+    several = n > 1
+    codes = np.minimum(n, 1).astype(np.uint32)
+    codes[several] = np.arange(2, several.sum() + 2)
+    codes = np.split(codes[pair], np.cumsum(sizes)[:-1])
+    first = int(np.searchsorted(keys, 0))
+    hashes = hashes[:, _one_place(np.searchsorted(keys[:first], apart), first)[several[:first]]]
+    numbered = several[first:]
     row = {
-        "distinct": int(seen.sum()),
-        "pairs": _pack(np.diff(pairs[first][seen], prepend=0)),
-        "n": _pack(n[seen].astype(np.uint32)),
-        "size": len(owners),
-        "times": _pack(times[seen].astype(np.uint32)),
-        "owners": _pack(owners),
-        "docs": pc.list_flatten(parts["docs"]).to_pylist(),
+        "bucket": rows[0]["bucket"],
+        "distinct": int(numbered.sum()),
+        "pairs": _pack(np.diff(keys[first:][numbered], prepend=0)),
+        "n": _pack(n[first:][numbered]),
+        "apart": hashes.shape[1],
+        "hashes": _pack(hashes),
+        "apart_n": _pack(n[:first][several[:first]]),
+        "parts": [r["part"] for r in rows],
+        "sizes": sizes,
+        "codes": [_pack(c) for c in codes],
     }
-    return pa.Table.from_pylist([row], schema=SEATED)
+    return pa.Table.from_pylist([row], schema=COUNTED)
+
+
+def _pairs_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs that are seated apart, one in a row, at first with a single table each."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            context, word = _unpack(row["hashes"], 2 * row["apart"], np.int64).reshape(2, -1)
+            n = _unpack(row["apart_n"], row["apart"], np.int64)
+            for i in range(0, len(n), FREQUENT_PAIRS):
+                part = slice(i, i + FREQUENT_PAIRS)
+                place = np.arange(len(n))[part]
+                bucket = np.full(len(place), row["bucket"], np.int32)
+                yield pa.record_batch(
+                    {"bucket": bucket, "place": place, "context": context[part], "word": word[part], "n": n[part], "tables": np.ones(len(place))}
+                )
 
 
 @dataclass
@@ -324,70 +380,61 @@ class Contexts:
     openings: np.ndarray
     chances: np.ndarray
 
-    def seat(self, row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Contexts, words, customers, tables and masses of a bucket's pairs."""
+    def seat(self, row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Contexts, words, customers and tables of a bucket's pairs."""
         contexts, words = np.divmod(np.cumsum(_unpack(row["pairs"], row["distinct"], np.int64)), NUMBERED)
-        n = _unpack(row["n"], row["distinct"], np.uint32).astype(np.int64)
+        n = _unpack(row["n"], row["distinct"], np.int64)
         mass, tables = self.openings[contexts] * self.chances[words], np.ones(len(n))
-        several = np.flatnonzero((n > 1) & (mass > 0))  # a single customer has a single table
-        keys = pair_hashes(self.hashes[contexts[several]].view(np.uint64), self.hashes[words[several]].view(np.uint64)).view(np.uint64)
-        tables[several] = average_tables(keys, n[several], mass[several], CONTEXT_DISCOUNT)
-        return contexts, words, n, tables, mass
+        open_ = np.flatnonzero(mass > 0)
+        keys = pair_hashes(self.hashes[contexts[open_]].view(np.uint64), self.hashes[words[open_]].view(np.uint64)).view(np.uint64)
+        tables[open_] = average_tables(keys, n[open_], mass[open_], CONTEXT_DISCOUNT)
+        return contexts, words, n, tables
 
 
-def _count_tables(known: Broadcast[Contexts]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Tables of numbered words' pairs: how many each context has opened, and how many serve each word."""
+def _count_shared(known: Broadcast[Contexts]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Customers of numbered words' pairs who joined a table, by context and by word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = len(known.value.hashes)
         sums = np.zeros((2, size))
         for batch in batches:
             for row in batch.to_pylist():
-                contexts, words, _, tables, _ = known.value.seat(row)
-                sums += np.bincount(contexts, tables, size), np.bincount(words, tables, size)
+                contexts, words, n, tables = known.value.seat(row)
+                sums += np.bincount(contexts, n - tables, size), np.bincount(words, n - tables, size)
         for start in range(0, size, RANGE):
             yield pa.record_batch({"start": pa.array([start], pa.int64()), "sums": pa.array([_pack(sums[:, start : start + RANGE])], pa.binary())})
 
     return run
 
 
-def _total_tables(numbers: Broadcast[Numbers]) -> Callable[[pa.Table], pa.Table]:
+def _total_shared(numbers: Broadcast[Numbers]) -> Callable[[pa.Table], pa.Table]:
     def run(parts: pa.Table) -> pa.Table:
         start = parts["start"][0].as_py()
         hashes = numbers.value.hashes[start : start + RANGE]
-        opened, served = sum(_unpack(s.as_py(), 2 * len(hashes), np.float64) for s in parts["sums"]).reshape(2, -1)
-        return pa.table({"hash": hashes, "opened": opened, "served": served})
+        after, before = sum(_unpack(s.as_py(), 2 * len(hashes), np.float64) for s in parts["sums"]).reshape(2, -1)
+        return pa.table({"hash": hashes, "after": after, "before": before})
 
     return run
 
 
-def _sum_tables(pairs: DataFrame) -> DataFrame:
-    """Tables that each context has opened, and those that serve each word."""
-    opened = pairs.groupBy(F.col("context").alias("hash")).agg(F.sum("tables").alias("opened"), F.lit(0.0).alias("served"))
-    return opened.union(pairs.groupBy("word").agg(F.lit(0.0), F.sum("tables")))
-
-
-def _add_tables(words: DataFrame, tables: DataFrame) -> DataFrame:
-    """Add ``tables`` to the words' ``opened`` and ``served``."""
-    tables = tables.groupBy("hash").agg(F.sum("opened").alias("more_opened"), F.sum("served").alias("more_served"))
-    more = {c: F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0)) for c in ("opened", "served")}
-    return words.join(tables, "hash", "left").withColumns(more).drop("more_opened", "more_served")
+def _sum_shared(pairs: DataFrame) -> DataFrame:
+    """Customers who joined a table: ``after`` each context, and ``before`` as each word."""
+    shared = F.sum(F.col("n") - F.col("tables"))
+    after = pairs.groupBy(F.col("context").alias("hash")).agg(shared.alias("after"), F.lit(0.0).alias("before"))
+    return after.union(pairs.groupBy("word").agg(F.lit(0.0), shared))
 
 
-def _text_gains(known: Broadcast[Contexts]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """What the pairs of numbered words add to each text's score, by bucket."""
+def _weigh(known: Broadcast[Contexts]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Tell each part what its pairs' customers weigh against the mass of a new table."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                part = batch.slice(i, 1)
-                docs = part.column("docs").flatten()
-                row = part.select([n for n in part.schema.names if n != "docs"]).to_pylist()[0]
-                _, _, n, tables, mass = known.value.seat(row)
-                gains = np.repeat(pair_gain(n, tables, mass), _unpack(row["times"], row["distinct"], np.uint32))
-                sums = np.bincount(_unpack(row["owners"], row["size"], np.uint32), gains, len(docs))
-                some = np.flatnonzero(sums)
-                yield pa.record_batch({"doc_id": docs.take(pa.array(some)), "score": sums[some]})
+    def run(counted: pa.Table, apart: pa.Table) -> pa.Table:
+        row = counted.to_pylist()[0]
+        _, _, n, tables = known.value.seat(row)
+        order = np.argsort(apart["place"].to_numpy())
+        seated = apart["n"].to_numpy()[order] - CONTEXT_DISCOUNT * apart["tables"].to_numpy()[order]
+        weights = np.concatenate([[0, 1 - CONTEXT_DISCOUNT], seated, n - CONTEXT_DISCOUNT * tables]).astype(np.float32)
+        values = [_pack(weights[_unpack(c, size, np.uint32)]) for c, size in zip(row["codes"], row["sizes"], strict=True)]
+        return pa.table([row["parts"], pa.array([row["bucket"]] * len(values), pa.int32()), row["sizes"], values], schema=REPLIES)
 
     return run
 
@@ -398,22 +445,10 @@ def _seat_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         customers, mass = batch.column("n").to_numpy(), batch.column("mass").to_numpy()
         keys = pair_hashes(*(batch.column(c).to_numpy().view(np.uint64) for c in ("context", "word"))).view(np.uint64)
         tables = average_tables(keys, customers, mass, CONTEXT_DISCOUNT)
-        yield pa.record_batch({"context": batch.column("context"), "word": batch.column("word"), "n": batch.column("n"), "tables": tables})
-
-
-def pair_gain(n: np.ndarray, tables: np.ndarray, mass: np.ndarray) -> np.ndarray:
-    """What having been seen in its context adds to the log10 probability of each pair's word."""
-    return np.log10(1 + (n - CONTEXT_DISCOUNT * tables) / mass)
-
-
-def _pair_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        context, word, n, tables, mass = (batch.column(c).to_numpy() for c in ("context", "word", "n", "tables", "mass"))
-        gains = pair_gain(n, tables, mass)
-        yield pa.record_batch({"hash": pair_hashes(context.view(np.uint64), word.view(np.uint64)), "n": n, "score": gains})
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in APART), pa.array(tables)], [*APART, "tables"])
 
 
-def _with_mass(pairs: DataFrame, words: DataFrame, known: Broadcast[Contexts]) -> DataFrame:
+def _with_mass(pairs: DataFrame, rarer: DataFrame, known: Broadcast[Contexts]) -> DataFrame:
     """Pairs with ``mass``, that of opening a table for the word in the context's restaurant.
 
     Tasks know the numbered words. Only rarer ones are joined, so no key is hot.
@@ -429,23 +464,13 @@ def _with_mass(pairs: DataFrame, words: DataFrame, known: Broadcast[Contexts]) -
 
     found = pairs.mapInArrow(look_up, StructType([*pairs.schema.fields]).add("opening", "double").add("chance", "double"))
     for key, value in (("context", "opening"), ("word", "chance")):
-        rare = words.where("NOT frequent").select(F.col("hash").alias("key"), F.col(value).alias("rare"))
+        rare = rarer.select(F.col("hash").alias("key"), (F.pow(F.lit(10.0), value) if value == "chance" else F.col(value)).alias("rare"))
         spread = F.xxhash64("context", "word")  # rows that need no other value are dealt evenly
         found = found.withColumn("key", F.when(F.col(value).isNull(), F.col(key)).otherwise(spread)).join(rare, "key", "left")
         found = found.withColumn(value, F.coalesce(value, "rare")).drop("key", "rare")
     return found.withColumn("mass", F.col("opening") * F.col("chance")).drop("opening", "chance")
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, limit=16 << 20):
-            words, starts = split_words(part.column("text"), lower=True)
-            learned = np.repeat(part.column("training").to_numpy(zero_copy_only=False), np.diff(starts))
-            indices = words.indices.to_numpy(zero_copy_only=False)
-            counts = np.bincount(indices[learned], minlength=len(words.dictionary))
-            yield pa.record_batch({"word": words.dictionary.cast(pa.string()), "count": pa.array(counts, pa.int64())})
-
-
 def _totals(frame: DataFrame, sizes: int, function) -> tuple[np.ndarray, np.ndarray]:
     """Keys below ``sizes`` and their sums over what ``function(words, tables)`` counts in each batch."""
 
@@ -488,14 +513,61 @@ def letter_counts(words: DataFrame, spelling: Spelling) -> dict[int, tuple[np.nd
     return counts
 
 
-def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    sums = np.cumsum(np.vstack([np.zeros(values.shape[1]), values]), axis=0)
-    return sums[starts[1:]] - sums[starts[:-1]]
+def _rare_words(numbers: Broadcast[Numbers]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each part's words without a number."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, words in zip(batch.column("part"), batch.column("words"), strict=True):
+                own = np.unique(hash_strings(words.values).view(np.int64))
+                own = own[~_find(numbers.value.hashes, own)[1]]
+                yield pa.record_batch({"part": np.full(len(own), part.as_py()), "hash": own})
+
+    return run
 
-def _lists(values: np.ndarray, kept: np.ndarray, starts: np.ndarray) -> pa.ListArray:
-    bounds = np.concatenate([[0], np.cumsum(kept)])[starts]
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values[kept], pa.int64()))
+
+def _pack_words(words: pa.Table) -> pa.Table:
+    """The values of a part's words without a number, in one row."""
+    words = words.sort_by("hash")
+    values = np.stack([words["hash"].to_numpy(), *(words[c].to_numpy().view(np.int64) for c in VALUES)])
+    return pa.table([words["part"][:1], pa.array([WORDS], pa.int32()), [len(words)], [_pack(values)]], schema=REPLIES)
+
+
+def _score_part(numbers: Broadcast[Numbers], common: Broadcast[Frequent], buckets: int, size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Add up the scores of a part's texts; ``size`` is what add-one counts are divided by."""
+
+    def run(part: pa.Table, replies: pa.Table) -> pa.Table:
+        row = {name: part[name][0] for name in part.column_names}
+        own, tokens = hash_strings(row["words"].values), _unpack(row["tokens"].as_py(), row["size"].as_py(), np.uint32)
+        values, _ = common.value.find(own.view(np.int64))
+        weights = []
+        for reply in replies.sort_by("bucket").to_pylist():
+            if reply["bucket"] == WORDS:
+                rare = _unpack(reply["values"], (1 + len(VALUES)) * reply["size"], np.int64).reshape(-1, reply["size"])
+                place, seen = _find(rare[0], own.view(np.int64))
+                values[seen] = rare[1:].view(np.float64).T[place[seen]]
+            else:
+                weights.append(_unpack(reply["values"], reply["size"], np.float32))
+        count, chance, opening = values.T
+        _, _, place, pair = numbers.value.pairs(own, tokens, buckets)
+        weights = np.concatenate(weights).astype(np.float64)
+        gains, seen = np.zeros(len(weights)), np.flatnonzero(weights)
+        context, word = tokens[place[seen] - 1], tokens[place[seen]]
+        gains[seen] = np.log10(1 + weights[seen] / (opening[context] * 10 ** chance[word]))
+        score = chance + np.log10(opening / (CONTEXT_STRENGTH + count))  # every token is the context of one other
+        sizes = row["sizes"].values.to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        return pa.table(
+            {
+                "doc_id": row["docs"].values,
+                "n_tokens": sizes,
+                "n_known": np.add.reduceat((count > 0).astype(np.int64)[tokens], starts),
+                "base_score": np.add.reduceat(np.log10((count + 1) / size)[tokens], starts),
+                "score": np.add.reduceat(score[tokens] + gains[pair], starts),
+            }
+        )
+
+    return run
 
 
 def score_texts(docs: DataFrame, training: Column, work: WorkFolder | None = None) -> DataFrame:
@@ -504,17 +576,18 @@ def score_texts(docs: DataFrame, training: Column, work: WorkFolder | None = Non
     Tokens are lower-cased (A-Z) words and one end. Returned are ``n_tokens``,
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
     (log10 probability with add-one unigrams) and ``score`` (the model's). A null
-    text is empty. ``doc_id`` should be unique: rows that repeat one get the sum
-    of their rare words and pairs. Other columns are ignored.
+    text is empty. Rows that share a ``doc_id`` are scored one by one. Other
+    columns are ignored.
     """
     spark = docs.sparkSession
     work = work or WorkFolder(spark, "language-model")
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    counted = texts.select("text", "training").mapInArrow(_count_words, "word string, count long")
-    ends = texts.agg(F.lit(END).alias("word"), F.count_if("training").alias("count"))
-    vocabulary = work.save(counted.union(ends).groupBy("word").agg(F.sum("count").alias("count")), "words")
+    parts = texts.mapInArrow(_split, from_arrow_schema(PARTS)).withColumn("part", F.monotonically_increasing_id())
+    parts = work.save(parts, "parts")
+    counted = parts.select(F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("counts").alias("count"))))
+    vocabulary = work.save(counted.toDF("word", "count").groupBy("word").agg(F.sum("count").alias("count")), "words")
     learned = vocabulary.where("count > 0")
-    total, distinct = learned.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    total, distinct, once = learned.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(F.col("count") == 1)).first()
 
     letters, _ = _totals(learned, SYMBOLS - 2, _characters)
     spelling = Spelling(np.sort(letters).astype(np.uint32))
@@ -530,8 +603,7 @@ def score_texts(docs: DataFrame, training: Column, work: WorkFolder | None = Non
                 spelled = batch.column("spelled").to_numpy()
                 mass = (WORD_STRENGTH + WORD_DISCOUNT * tables) * 10.0**spelled
                 sampled = average_tables(batch.column("hash").to_numpy().view(np.uint64), customers, mass, WORD_DISCOUNT)
-                _, frequent = _find(numbers.value.hashes, batch.column("hash").to_numpy())
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sampled), pa.array(frequent)], [*batch.schema.names, "tables", "frequent"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sampled)], [*batch.schema.names, "tables"])
 
         return run
 
@@ -542,99 +614,64 @@ def score_texts(docs: DataFrame, training: Column, work: WorkFolder | None = Non
 
     spelled = work.save(vocabulary.mapInArrow(spell, "hash long, count long, spelled double"), "spelled")
     work.drop("words")
+    shared.destroy()
     top = Frequent.collect(spelled.where("count > 0").orderBy(F.desc("count"), "hash").limit(NUMBERED), ["count"])
     numbers = spark.sparkContext.broadcast(Numbers(top))
-
-    dealt = texts.mapInArrow(_deal(numbers, max(1, -(-total // BUCKET))), from_arrow_schema(DEALT))
-    packed = work.save(dealt.groupBy("bucket").applyInArrow(_gather, from_arrow_schema(SEATED)), "packed")
-    counted = texts.where("training").select("text").mapInArrow(_count_pairs(numbers), "context long, word long, n long")
-    counted = counted.groupBy("context", "word").agg(F.sum("n").alias("n"))
-    pairs = work.save(counted.withColumn("tables", F.lit(1.0)), "pairs")
-    single, several = pairs.where("n = 1"), pairs.where("n > 1")  # a single customer always has a single table
-    spelled = spelled.withColumns({"opened": F.lit(0.0), "served": F.lit(0.0)})
-    spelled = work.save(_add_tables(spelled, _sum_tables(single)), "spelled")
-    work.drop("spelled", keep_last=True)
+    fewest = top.values.min()
+    last = int(top.hashes[top.values[:, 0] == fewest].max())
+    numbered = (F.col("count") > 0) & ((F.col("count") > float(fewest)) | (F.col("count") == float(fewest)) & (F.col("hash") <= last))
+
+    buckets = max(1, -(-total // BUCKET))
+    dealt = parts.select("part", "training", "sizes", "size", "tokens", "words").mapInArrow(_deal(numbers, buckets), from_arrow_schema(DEALT))
+    packed = work.save(dealt.groupBy("bucket").applyInArrow(_count_pairs, from_arrow_schema(COUNTED)), "packed")
+    schema = "bucket int, place long, context long, word long, n long, tables double"
+    apart = work.save(packed.select("bucket", "apart", "hashes", "apart_n").mapInArrow(_pairs_apart, schema), "apart")
+    work.free_shuffles()
+    # A word seen once has one customer and one table everywhere, and so has a pair seen once. Only the others are seated.
+    repeated = spelled.where("count > 1")
     tables = float(distinct)
     known = spark.sparkContext.broadcast(Contexts(top.hashes, *np.zeros((2, len(top.hashes)))))  # at first a table for each pair
     for sweep in range(SWEEPS + 1):
         if sweep:
-            several = work.save(_with_mass(several.drop("tables"), words, known).mapInArrow(_seat_pairs, several.schema), "several")
-            work.drop("several", keep_last=True)
-        sums = packed.select("distinct", "pairs", "n").mapInArrow(_count_tables(known), "start long, sums binary")
-        sums = sums.groupBy("start").applyInArrow(_total_tables(numbers), "hash long, opened double, served double")
-        found = _add_tables(spelled, sums.union(_sum_tables(several)))
-        found = work.save(found.withColumnRenamed("served", "customers"), "found")
-        seated = found.mapInArrow(seat(tables), "hash long, count long, spelled double, opened double, customers double, tables double, frequent boolean")
-        customers, tables = seated.agg(F.coalesce(F.sum("customers"), F.lit(0.0)), F.coalesce(F.sum("tables"), F.lit(0.0))).first()
+            apart = work.save(_with_mass(apart.drop("tables"), words.where(~numbered), known).mapInArrow(_seat_pairs, schema), "apart")
+            work.drop("apart", keep_last=True)
+        sums = packed.select("distinct", "pairs", "n").mapInArrow(_count_shared(known), "start long, sums binary")
+        sums = sums.groupBy("start").applyInArrow(_total_shared(numbers), "hash long, after double, before double").union(_sum_shared(apart))
+        sums = sums.groupBy("hash").agg(F.sum("after").alias("after"), F.sum("before").alias("before"))
+        found = repeated.join(sums, "hash", "left")
+        opened, served = (F.col("count") - F.coalesce(c, F.lit(0.0)) for c in ("after", "before"))
+        found = found.select("hash", "count", "spelled", opened.alias("opened"), served.alias("customers"))
+        fields = "hash long, count long, spelled double, opened double, customers double, tables double"
+        seated = work.save(found.mapInArrow(seat(tables), fields), "seated")
+        work.drop("seated", keep_last=True)
+        customers, tables = (once + x for x in seated.agg(F.coalesce(F.sum("customers"), F.lit(0.0)), F.coalesce(F.sum("tables"), F.lit(0.0))).first())
         rest = (WORD_STRENGTH + WORD_DISCOUNT * tables) / (WORD_STRENGTH + customers)
-        chance = (F.col("customers") - WORD_DISCOUNT * F.col("tables")) / (WORD_STRENGTH + customers) + rest * F.pow(F.lit(10.0), "spelled")
-        opening = CONTEXT_STRENGTH + CONTEXT_DISCOUNT * F.col("opened")
-        words = seated.select("hash", "count", "spelled", chance.alias("chance"), opening.alias("opening"), "frequent")
-        words = work.save(words, "scores")
-        work.drop("scores", keep_last=True)
-        work.drop("found")
-        work.free_shuffles()
-        numbered = Frequent.collect(words.where("frequent"), ["opening", "chance"])
-        known = spark.sparkContext.broadcast(Contexts(numbered.hashes, *numbered.values.T.copy()))
 
-    work.drop("spelled")
-    packed = packed.mapInArrow(_text_gains(known), "doc_id long, score double")
-    packed = work.save(packed.groupBy("doc_id").agg(F.sum("score").alias("score")), "packed-gains")
+        def values(seated: DataFrame, rest: float = rest, customers: float = customers) -> DataFrame:
+            chance = (F.col("customers") - WORD_DISCOUNT * F.col("tables")) / (WORD_STRENGTH + customers) + rest * F.pow(F.lit(10.0), "spelled")
+            # a very long unseen word would underflow as a plain probability
+            chance = F.when(F.col("count") > 0, F.log10(chance)).otherwise(F.lit(float(np.log10(rest))) + F.col("spelled"))
+            opening = CONTEXT_STRENGTH + CONTEXT_DISCOUNT * F.col("opened")
+            return seated.select("hash", F.col("count").cast("double").alias("count"), chance.alias("chance"), opening.alias("opening"))
+
+        known.destroy()
+        words = values(seated)
+        single = spelled.where("count < 2").withColumns({c: F.col("count").cast("double") for c in ("opened", "customers", "tables")})
+        every = words.union(values(single))
+        common = Frequent.collect(every.where(numbered), VALUES)
+        known = spark.sparkContext.broadcast(Contexts(common.hashes, common.values[:, 2].copy(), 10 ** common.values[:, 1]))
+
+    weighed = packed.groupBy("bucket").cogroup(apart.groupBy("bucket")).applyInArrow(_weigh(known), from_arrow_schema(REPLIES))
+    weighed = work.save(weighed, "weighed")
     work.drop("packed")
-    gains = _with_mass(single.union(several), words, known).mapInArrow(_pair_gains, "hash long, n long, score double")
-    gains = work.save(gains.withColumn("frequent", F.col("n") * FREQUENT_PAIRS >= total), "gains")
-    work.drop("pairs")
-    work.drop("several")
+    work.drop("apart")
+    rare = parts.select("part", "words").mapInArrow(_rare_words(numbers), "part long, hash long").join(every, "hash")
+    rare = work.save(rare.groupBy("part").applyInArrow(_pack_words, from_arrow_schema(REPLIES)), "rare")
+    work.drop("seated")
+    work.drop("spelled")
     work.free_shuffles()
-    # a very long unseen word would underflow as a plain probability
-    score = F.when(F.col("count") > 0, F.log10("chance")).otherwise(F.lit(float(np.log10(rest))) + F.col("spelled"))
-    score += F.log10(F.col("opening") / (CONTEXT_STRENGTH + F.col("count")))  # every token is the context of one other
-    base = F.log10((F.col("count") + 1) / F.lit(float(total + distinct + 1)))
-    words = words.select("hash", (F.col("count") > 0).cast("double").alias("known"), base.alias("base"), score.alias("score"), "frequent")
-    ending = words.where(F.col("hash") == int(END_HASH.view(np.int64))).first()
-    common_words = spark.sparkContext.broadcast(Frequent.collect(words.where("frequent"), ["known", "base", "score"]))
-    common_pairs = spark.sparkContext.broadcast(Frequent.collect(gains.where("frequent"), ["score"]))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                found, starts = split_words(part.column("text"), lower=True)
-                indices = found.indices.to_numpy(zero_copy_only=False)
-                own = hash_strings(found.dictionary) if len(found) else np.zeros(0, np.uint64)
-                values, common = common_words.value.find(own.view(np.int64))
-                contexts, tokens, joint, ends = numbers.value.pairs(part.column("text"))
-                pairs = pair_hashes(contexts, tokens)
-                gained, seen = common_pairs.value.find(pairs)
-                seen |= joint >= 0
-                sums, gained = _sums(values[indices], starts), _sums(gained, ends)
-                yield pa.record_batch(
-                    {
-                        "doc_id": part.column("doc_id"),
-                        "n_tokens": pa.array(np.diff(ends), pa.int64()),
-                        "known": sums[:, 0],
-                        "base": sums[:, 1],
-                        "score": sums[:, 2] + gained[:, 0],
-                        "rare": _lists(own[indices].view(np.int64), ~common[indices], starts),
-                        "rare_pairs": _lists(pairs, ~seen, ends),
-                    }
-                )
-
-    schema = "doc_id long, n_tokens long, known double, base double, score double, rare array<long>, rare_pairs array<long>"
-    sums = work.save(texts.select("doc_id", "text").mapInArrow(add_up, schema), "sums")
-    values = words.drop("frequent").unionByName(gains.where("NOT frequent").select("hash", F.lit(0.0).alias("known"), F.lit(0.0).alias("base"), "score"))
-    rare = sums.select("doc_id", F.explode(F.concat("rare", "rare_pairs")).alias("hash"))  # pairs not seen in training add nothing
-    rare = rare.join(values, "hash").drop("hash").unionByName(packed.withColumns({"known": F.lit(0.0), "base": F.lit(0.0)}))
-    rare = rare.groupBy("doc_id").agg(*[F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "score")])
-    result = sums.drop("rare", "rare_pairs").join(rare, "doc_id", "left")
-
-    def whole(name: str) -> Column:
-        return F.col(name) + F.coalesce(f"rare_{name}", F.lit(0.0)) + F.lit(float(ending[name]))
-
-    return result.select(
-        "doc_id",
-        "n_tokens",
-        F.round(whole("known")).cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        whole("base").alias("base_score"),
-        whole("score").alias("score"),
-    )
+    replies = weighed.union(rare)
+    score = _score_part(numbers, spark.sparkContext.broadcast(common), buckets, total + distinct + 1)
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    scores = parts.drop("training", "counts").groupBy("part").cogroup(replies.groupBy("part")).applyInArrow(score, schema)
+    return scores.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from costsplit.llm import language_model as lm
+from costsplit.llm.work import WorkFolder
 
 
 def tokens(text):
@@ -58,6 +59,18 @@ def test_every_word_is_a_context(spark, monkeypatch):
     assert {r.doc_id: r.score for r in lm.score_texts(docs, F.col("training")).collect()} == pytest.approx(scores, rel=0.03)
 
 
+def test_pairs_of_many_texts_travel_once(spark, monkeypatch):
+    monkeypatch.setattr(lm, "BUCKET", 200)
+    monkeypatch.setattr(lm, "NUMBERED", 10)
+    rows = [(i // 2, f"k{i % 60} v{i % 60}", True) for i in range(300)]  # two texts share each doc_id
+    docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean").coalesce(1)
+    work = WorkFolder(spark, "test")
+    assert [r.n_known for r in lm.score_texts(docs, F.col("training"), work).collect()] == [3] * 300
+    replies = spark.read.parquet(f"{work.root}/weighed-0")
+    assert replies.count() <= 5  # buckets, however many texts hold their pairs
+    assert replies.agg(F.sum("size")).first()[0] == 180  # different pairs
+
+
 def test_odd_texts(spark):
     rows = [(1, None, True), (2, "", True), (3, "A a É é \U0001f600", True), (4, "z" * 3000, False), (5, "a " * 50_000, True)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean").withColumn("score", F.lit("clash"))
