dashboard_refresh: loading a delivery reads its rows in full only once

Symptom: Each load read every delivered and stored row in full twice, once only to sample the ranges by which rows are dealt to write tasks. Later loads also searched the delivery for its days twice.
Evidence: Spark's event log of dashboard_refresh at sf0.01 shows a sampling stage as large as the stage that shuffles the rows for each table and load, and 117124 rows read in total.
Fix: One narrow pass counts the delivery's rows per day. It gives the days to rewrite and the equal parts for the write tasks, so repartitionByRange and its sampling pass are gone. A long day is still split by id.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1664 -> 1528 s, shuffle 7.02 -> 7.16 GB, spill 0.00 -> 0.00 GB, read 8.54 -> 5.12 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 528 -> 208 MB; at 6 GB of input CPU 4797 -> 4552 s, shuffle 43.76 -> 44.85 GB, spill 0.00 -> 0.00 GB, read 50.38 -> 29.45 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 956 -> 856 MB; with hot keys, at 1 GB of input CPU 1651 -> 1409 s, shuffle 7.09 -> 7.23 GB, spill 0.00 -> 0.00 GB, read 8.53 -> 5.12 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 528 -> 208 MB.

@@ -20,7 +20,7 @@ from costsplit.functions.dates import as_date
 from costsplit.operators.allocation import cost_agg_day
 from costsplit.plans.store import CostStore
 from costsplit.session import shared_dir
-from costsplit.sources.ingest import SPECS, ingest, read_ingested, validate
+from costsplit.sources.ingest import SPECS, day_sizes, ingest, read_ingested, validate
 from costsplit.sources.readers import Inputs, path_exists
 
 DELIVERED = ["query_history", "billing_usage", "cloud_infra_cost"]
@@ -32,8 +32,8 @@ def load(spark: SparkSession, delivery: Mapping[str, DataFrame], root: str) -> N
     """Validate the raw rows of each input, add them to its table under ``root`` and log the days that gained rows."""
     for name, rows in delivery.items():
         day = F.col(SPECS[name].day_column)
-        days = [r[0] for r in validate(rows, name)[0].select(day).distinct().collect()]
-        stored = ingest(spark, rows, name, root).where(day.isin(days))
+        sizes = day_sizes(validate(rows, name)[0], name)
+        stored = ingest(spark, rows, name, root, sizes=sizes).where(day.isin(list(sizes)))
         counts = stored.groupBy(day.alias("day")).agg(F.lit(name).alias("input"), F.count("*").alias("rows"))
         _log(counts.join(_latest(spark, f"{root}/changes"), ["day", "input", "rows"], "left_anti"), f"{root}/changes")
 

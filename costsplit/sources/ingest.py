@@ -7,16 +7,22 @@ The valid rows are written partitioned by day. Later loads add to the table:
 they rewrite only the days for which they bring rows, keeping what is stored,
 so loading the same files again gives the same table.
 
-Deduplication needs one shuffle. The rows are range-partitioned by day and
-the row's natural id: every copy of a row shares both, so copies meet in one
+Deduplication needs one shuffle. The rows are dealt to tasks by day and the
+row's natural id: every copy of a row shares both, so copies meet in one
 task, and that partitioning already satisfies the deduplication, which adds
 no second shuffle. Each task then holds a contiguous slice of days, so the
 partitioned write produces few files per day, of even size, and a day with
-far more rows than the others is split across many tasks by id.
+far more rows than the others is split across many tasks by id. The slices
+follow from the number of rows per day, which reads one column or none;
+``repartitionByRange`` would read every column once more to sample them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +33,9 @@ from costsplit.functions.dates import utc_date
 from costsplit.sources import schemas
 from costsplit.sources.readers import path_exists, table_path
 
+# Rows per write task at least, so that a small load makes few files.
+TASK_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class IngestSpec:
@@ -104,16 +113,34 @@ def validate(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
-def deduplicate(valid: DataFrame, name: str, partitions: int | None = None) -> DataFrame:
-    """Keep one of each set of rows equal in every column."""
-    spec = SPECS[name]
+def day_sizes(valid: DataFrame, name: str) -> Counter[dt.date]:
+    """The number of rows of each day."""
+    return Counter({r[0]: r[1] for r in valid.groupBy(SPECS[name].day_column).count().collect()})
+
+
+def _with_task(valid: DataFrame, name: str, sizes: Mapping[dt.date, int], tasks: int) -> DataFrame:
+    """Add ``_task``, from 0 to ``tasks`` - 1: days in order, a day's rows by a hash of their id, the same number of rows for each."""
+    spec, total, before, slices = SPECS[name], sum(sizes.values()), 0, []
+    for day in sorted(sizes):
+        slices.append((day, before / total, sizes[day] / total))
+        before += sizes[day]
+    days = valid.sparkSession.createDataFrame(slices, f"{spec.day_column} date, _start double, _share double")
+    within = F.pmod(F.xxhash64(spec.id_column), F.lit(1 << 30)) / F.lit(1 << 30)
+    task = F.floor((F.col("_start") + F.col("_share") * within) * tasks).cast("int")
+    placed = valid.join(F.broadcast(days), spec.day_column, "left")
+    return placed.select(*valid.columns, F.least(task, F.lit(tasks - 1)).alias("_task"))
+
+
+def deduplicate(valid: DataFrame, name: str, sizes: Mapping[dt.date, int], partitions: int | None = None) -> DataFrame:
+    """Keep one of each set of rows equal in every column; ``sizes`` has the number of rows of each day."""
     schema = schemas.INPUTS[name]
-    keyed = valid.select("*", *_dedupe_key(schema))
+    if partitions is None:
+        most = int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(1, min(most, math.ceil(sum(sizes.values()) / TASK_ROWS)))
+    keyed = _with_task(valid.select("*", *_dedupe_key(schema)), name, sizes, partitions)
     comparable = [c for c in keyed.columns if not isinstance(keyed.schema[c].dataType, T.MapType)]
-    keys = [spec.day_column, spec.id_column]
-    ranged = keyed.repartitionByRange(partitions, *keys) if partitions else keyed.repartitionByRange(*keys)
-    deduped = ranged.dropDuplicates(comparable)
-    return deduped.drop(*[c for c in keyed.columns if c.startswith("_k_")])
+    deduped = keyed.repartitionById(partitions, "_task").dropDuplicates(comparable)
+    return deduped.drop("_task", *[c for c in keyed.columns if c.startswith("_k_")])
 
 
 def output_schema(name: str) -> T.StructType:
@@ -130,22 +157,25 @@ def ingest(
     name: str,
     out_dir: str,
     partitions: int | None = None,
+    sizes: Mapping[dt.date, int] | None = None,
 ) -> DataFrame:
     """Validate, quarantine, deduplicate and add ``raw`` rows of input ``name``.
 
     Writes ``<out_dir>/<name>`` partitioned by day and
     ``<out_dir>/<name>_quarantine``; returns the stored valid rows.
-    ``partitions`` sets the number of write tasks (default: the session's
-    shuffle partitions).
+    ``partitions`` sets the number of write tasks (default: up to the session's
+    shuffle partitions). ``sizes`` are the ``day_sizes`` of the valid rows, when
+    they are known.
     """
     spec = SPECS[name]
     valid, quarantine = validate(raw, name)
     table = f"{out_dir}/{name}"
+    sizes = Counter(day_sizes(valid, name) if sizes is None else sizes)
     if path_exists(spark, table):
-        days = [r[0] for r in valid.select(spec.day_column).distinct().collect()]
-        stored = read_ingested(spark, out_dir, name).where(F.col(spec.day_column).isin(days))
+        stored = read_ingested(spark, out_dir, name).where(F.col(spec.day_column).isin(list(sizes)))
+        sizes += day_sizes(stored, name)
         valid = valid.unionByName(stored)
-    writer = deduplicate(valid, name, partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = deduplicate(valid, name, sizes, partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(spec.day_column).parquet(table)
     rejected = f"{table}_quarantine"
     if path_exists(spark, rejected):

@@ -1,10 +1,12 @@
 """Validated ingestion: declared types, quarantine, exact-copy removal, day partitions."""
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from costsplit.plans import deliveries
 from costsplit.sources import ingest, schemas
 from costsplit.sources.readers import read_optional_input
 from tests.factories import history, statement, ts, usage, usage_row
@@ -57,3 +59,30 @@ def test_missing_infra_source_is_an_empty_table(spark, tmp_path):
     out = ingest.ingest(spark, raw, "cloud_infra_cost", str(tmp_path / "out"))
     assert out.count() == 0
     assert out.columns == [f.name for f in schemas.CLOUD_INFRA_COST.fields]
+
+
+def test_a_delivery_is_read_once_in_full(spark, tmp_path):
+    """Besides finding its days and its invalid rows; later deliveries too."""
+    read = spark.sparkContext.accumulator(0)
+    rows = [usage_row("a", "w", "wh", dt.date(2025, 1, 1 + i % 20), i, record=f"r{i:03}") for i in range(400)]
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    raw = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), schemas.BILLING_USAGE)
+    for loads in (1, 2):
+        deliveries.load(spark, {"billing_usage": raw}, str(tmp_path))
+        assert read.value == loads * 3 * len(rows)
+    assert ingest.read_ingested(spark, str(tmp_path), "billing_usage").count() == len(rows)
+
+
+def test_write_tasks_get_equal_parts_of_long_and_short_days(spark, tmp_path):
+    days = [1] * 6000 + [2 + i % 20 for i in range(4000)]  # one day has most of the rows
+    rows = spark.createDataFrame([usage_row("a", "w", "wh", dt.date(2025, 1, d), 1, record=f"r{i}") for i, d in enumerate(days)], schemas.BILLING_USAGE)
+    sizes = ingest.day_sizes(rows, "billing_usage")
+    assert sizes == Counter(dt.date(2025, 1, d) for d in days)
+    dealt = ingest.deduplicate(rows.union(rows), "billing_usage", sizes, 10).groupBy(F.spark_partition_id()).count().collect()
+    assert len(dealt) == 10 and all(850 <= r["count"] <= 1150 for r in dealt)
+    ingest.ingest(spark, rows, "billing_usage", str(tmp_path), 10)
+    assert len(list(tmp_path.glob("billing_usage/*/*.parquet"))) <= 10 + len(sizes)
