chargeback_from_deliveries: replaced days are not read back from the cost table

Symptom: After each allocation the cost rows just written were read again, to find stored days that the new costs no longer have.
Evidence: Spark's event log on 64419 statements shows two such scans, of 17296 and 24616 rows, among 825021 rows read.
Fix: Only listed days without new rows can be stale, so only those are looked up; usually there are none and no job runs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1350 -> 1319 s, shuffle 6.58 -> 6.72 GB, spill 0.00 -> 0.00 GB, read 8.40 -> 4.98 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 528 -> 208 MB; at 6 GB of input CPU 5006 -> 4041 s, shuffle 40.88 -> 41.96 GB, spill 0.00 -> 0.00 GB, read 49.82 -> 28.89 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 956 -> 856 MB; with hot keys, at 1 GB of input CPU 1490 -> 1284 s, shuffle 6.64 -> 6.78 GB, spill 0.00 -> 0.00 GB, read 8.38 -> 4.97 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 528 -> 208 MB.

@@ -88,10 +88,7 @@ class CostStore:
         """Replace exactly ``days`` with ``rows``; listed days without rows are emptied."""
         if written_days:
             self._writer(rows).parquet(self.table_path)
-        stored = set(self.stored_days_in(days))
-        stale = [d for d in days if d not in set(written_days) and d in stored]
-        if stale:
-            self.empty_days(stale)
+        self.empty_days(self.stored_days_in(sorted(set(days) - set(written_days))))
 
     def stored_days_in(self, days: list[dt.date]) -> list[dt.date]:
         if not days:

@@ -68,6 +68,17 @@ def test_days_are_allocated_when_the_clock_passes_them(spark, sf0001, tmp_path):
     assert sorted(map(str, store.read_costs().collect())) == sorted(map(str, expected.select(*store.read_costs().columns).collect()))
 
 
+def test_replaced_days_are_not_read_back(spark, sf0001, tmp_path, monkeypatch):
+    store = CostStore(spark, str(tmp_path))
+    costs = cost_agg_day(read_allocation_inputs(spark, sf0001), "2025-02-01").checkpoint()
+    days = sorted(r[0] for r in costs.select("billing_date").distinct().collect())
+    with monkeypatch.context() as patched:
+        patched.setattr(CostStore, "read_costs", lambda self: pytest.fail("the stored costs were read"))
+        store.replace_listed_days(costs, days, days)
+    store.replace_listed_days(costs.where(F.col("billing_date") == days[0]), days[:2], days[:1])
+    assert store.stored_days() == [days[0], *days[2:]]
+
+
 def test_a_stop_while_saving_leaves_a_readable_checkpoint(spark, tmp_path, monkeypatch):
     store = CostStore(spark, str(tmp_path))
     assert store.read_checkpoint() is None
