streaming_budget_alerts: each micro-batch reads its arriving files in full only once

Symptom: Every micro-batch read all three sources in full four times: once per landing table and once more to find the days.
Evidence: Spark's event log at sf0.01 shows four scans of 4306 and four of 4253 rows for the two micro-batches, among 72243 rows read.
Fix: The stream now carries only the names of the arriving files. Each landing table reads its own files once and notes their days while writing. The stored layout is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1085 -> 815 s, shuffle 3.00 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 8.72 -> 4.00 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 252 -> 243 MB; at 6 GB of input CPU 3128 -> 2837 s, shuffle 18.84 -> 18.87 GB, spill 0.00 -> 0.00 GB, read 53.72 -> 24.27 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 503 -> 487 MB; with hot keys, at 1 GB of input CPU 992 -> 912 s, shuffle 3.04 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 8.70 -> 3.99 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 252 -> 243 MB.

@@ -1,14 +1,14 @@
 """Allocation of each warehouse-day as soon as it closes, from streams of inputs.
 
 Statements, metering records and infrastructure charges arrive as three file
-streams. They are unioned into one stream of tagged rows (one struct column
-per source), so a single query, and therefore a single writer, processes
-them in order. Each micro-batch:
-
-1. lands its rows in per-source landing tables partitioned by day and
-   micro-batch id (rewriting the batch's own partitions, so a replayed batch
-   does not land twice);
-2. collects the closed days it touched (days before the clock, ``as_of``);
+streams. They are unioned into one stream that tells each row's source and
+file, so a single query, and therefore a single writer, processes them in
+order. The stream itself reads no other column. Each micro-batch:
+
+1. reads its files once and lands their rows in per-source landing tables
+   partitioned by day and micro-batch id (rewriting the batch's own
+   partitions, so a replayed batch does not land twice);
+2. notes the closed days it touched (days before the clock, ``as_of``);
 3. recomputes the full allocation of exactly those days from the landing
    tables and the price list, and replaces those days in the cost table.
 
@@ -25,7 +25,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -39,29 +39,17 @@ from costsplit.sources import schemas
 from costsplit.sources.readers import Inputs, path_exists
 from costsplit.streaming.ingest import read_stream, state_partitions
 
-# Source table, its struct column in the tagged stream, and the column giving its day.
-SOURCES = {
-    "query_history": ("history", "end_time"),
-    "billing_usage": ("usage", "usage_date"),
-    "cloud_infra_cost": ("infra", "usage_date"),
-}
+# Source table and the column giving its day.
+SOURCES = {"query_history": "end_time", "billing_usage": "usage_date", "cloud_infra_cost": "usage_date"}
+FILE = "_metadata.file_path"
 
 
 def tagged_stream(spark: SparkSession, sources: Mapping[str, str], max_files_per_trigger: int = 1) -> DataFrame:
-    """The three input streams as one stream of (source, day, history, usage, infra)."""
-    parts = []
-    for name, folder in sources.items():
-        tag, when = SOURCES[name]
-        stream = read_stream(spark, folder, name, max_files_per_trigger)
-        day = utc_date(when) if name == "query_history" else F.col(when)
-        cols = [F.lit(name).alias("source"), day.alias("day")]
-        for other, (other_tag, _) in SOURCES.items():
-            struct_type = schemas.INPUTS[other]
-            if other == name:
-                cols.append(F.struct(*[F.col(f.name) for f in struct_type.fields]).alias(other_tag))
-            else:
-                cols.append(F.lit(None).cast(struct_type).alias(other_tag))
-        parts.append(stream.select(*cols))
+    """The three input streams as one stream of each row's (source, file)."""
+    parts = [
+        read_stream(spark, folder, name, max_files_per_trigger).select(F.lit(name).alias("source"), F.col(FILE).alias("file"))
+        for name, folder in sources.items()
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -73,24 +61,38 @@ class LandingTables:
 
     Reading a set of days lists only those days' folders, so restating a day
     costs in proportion to that day's data, not to everything received.
+    ``sources`` are the folders in which the files arrive, and ``landed_days``
+    the days of the rows landed last.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, sources: Mapping[str, str]):
         self.spark = spark
         self.root = root
+        self.sources = sources
+        self.landed_days: set[dt.date] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def land(self, batch: DataFrame, batch_id: int) -> None:
-        for name, (tag, _) in SOURCES.items():
-            rows = batch.where(F.col("source") == name).select(f"{tag}.*", "day", F.lit(batch_id).alias("batch"))
+        """Land the rows of the files that ``batch`` names."""
+        files, self.landed_days = batch.distinct().collect(), set()
+        for name, folder in self.sources.items():
+            arrived = [r.file for r in files if r.source == name]
+            if not arrived:
+                continue
+            rows = self.spark.read.schema(schemas.INPUTS[name]).parquet(folder).where(F.col(FILE).isin(arrived))
+            when, seen = SOURCES[name], Observation()
+            day = utc_date(when) if name == "query_history" else F.col(when)
+            rows = rows.select("*", day.alias("day"), F.lit(batch_id).alias("batch"))
             (
-                rows.write.mode("overwrite")
+                rows.observe(seen, F.collect_set("day").alias("days"))
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("day", "batch")
                 .parquet(self.path(name))
             )
+            self.landed_days.update(seen.get["days"] or [])
 
     def read(self, name: str, days: list[dt.date]) -> DataFrame:
         schema = schemas.INPUTS[name]
@@ -170,7 +172,7 @@ def start_chargeback(
     weights = validate_weights(weights)
     today = clock if callable(clock) else lambda: as_date(clock)
     shared_dir(spark)  # a local session without a checkpoint folder gets one
-    landing = LandingTables(spark, f"{store.root}/landing")
+    landing = LandingTables(spark, f"{store.root}/landing", sources)
     waiting = OpenDays(spark, f"{store.root}/open_days")
 
     def allocate_closed(days: set[dt.date]) -> None:
@@ -183,10 +185,8 @@ def start_chargeback(
         waiting.write({d for d in days if d >= now})
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # Not persisted: a batch may be large, and reading compressed files again takes less memory than keeping all rows.
         landing.land(batch, batch_id)
-        touched = [r[0] for r in batch.select("day").distinct().collect() if r[0] is not None]
-        allocate_closed(waiting.read() | set(touched))
+        allocate_closed(waiting.read() | landing.landed_days)
 
     allocate_closed(waiting.read())
     writer = (

@@ -90,3 +90,20 @@ def test_chargeback_restates_late_rows_without_keeping_batches(spark, tmp_path,
     expected = cost_agg_day(replace(early, query_history=early.query_history.unionByName(late)), "2025-02-01")
     assert sorted(store.read_costs().collect()) == sorted(expected.collect())
     assert kept == [False, False]
+
+
+def test_a_batch_names_its_files_and_each_is_landed_once(spark, tmp_path, monkeypatch):
+    columns, land = [], LandingTables.land
+    monkeypatch.setattr(LandingTables, "land", lambda self, batch, batch_id: (columns.append(batch.columns), land(self, batch, batch_id)))
+    days = [DAY, dt.date(2025, 3, 1)]
+    arriving = inputs(spark, [statement("a", "w", "wh", "u", ts(2025, d.month, d.day), total_task_duration_ms=1) for d in days],
+                      [usage_row("a", "w", "wh", d, 10) for d in days], [price_row("a", "0.5", ts(2024, 1, 1))], [])
+    sources = {n: str(tmp_path / n / "arriving") for n in ("query_history", "billing_usage", "cloud_infra_cost")}
+    store = CostStore(spark, str(tmp_path / "store"))
+    for part in ("first 5% [a]", "copy {b}"):  # rows that arrive again count again
+        for n, folder in sources.items():
+            _arrive(getattr(arriving, n), folder, part)
+        _run([start_chargeback(spark, sources, arriving.list_prices, store, str(tmp_path / "ckpt"), "2025-02-01")])
+    assert columns == [["source", "file"]] * 2
+    assert [(r.billing_date, r.dbu) for r in store.read_costs().collect()] == [(DAY, Decimal("20.00"))]
+    assert LandingTables(spark, f"{store.root}/landing", sources).read("query_history", days).count() == 4
